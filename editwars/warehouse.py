@@ -55,14 +55,15 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def stored(self, name: str, build: Callable[[], DataFrame], rebuild: bool = False,
-               partition_by: list[str] | None = None) -> DataFrame:
-        """Table ``name``: built and written on first use (or when asked), then read back."""
+    def ensure(self, name: str, write: Callable[[str], None], rebuild: bool = False) -> str:
+        """Run ``write(path)`` for table ``name`` unless it was built in this application."""
         key = (self._app, self.path(name))
         if rebuild or key not in _BUILT:
-            writer = build().write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(self.path(name))
+            write(self.path(name))
             _BUILT.add(key)
+        return self.path(name)
+
+    def stored(self, name: str, build: Callable[[], DataFrame], rebuild: bool = False) -> DataFrame:
+        """Table ``name``: built and written on first use (or when asked), then read back."""
+        self.ensure(name, lambda path: build().write.mode("overwrite").parquet(path), rebuild)
         return self.read(name)
