@@ -24,16 +24,20 @@ def history_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
             .parquet(landing))
 
 
-def distinct_edits(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
+def distinct_edits(stream: DataFrame, lateness: str | None = ALLOWED_LATENESS) -> DataFrame:
     """Article edits after 2002 without exact repeats, with their counts.
 
-    A repeat arriving while its original is still within the lateness bound
-    is matched against state; one arriving later is older than the watermark
-    and discarded, so it is never counted twice. The watermark lets the
-    deduplication state expire instead of growing with the whole history.
+    With a ``lateness`` bound, a repeat arriving while its original is still
+    within the bound is matched against state, and one arriving later is
+    older than the watermark and discarded, so it is never counted twice;
+    the state expires with the watermark. Without a bound (None) no row is
+    ever dropped for lateness and the state keeps every distinct row, which
+    a disk-backed (RocksDB) state store holds at scale.
     """
     rows = edits_since(main_namespace(stream), DEFAULT_SINCE)
-    rows = rows.withWatermark("rev_timestamp", lateness).dropDuplicates()
+    if lateness is not None:
+        rows = rows.withWatermark("rev_timestamp", lateness)
+    rows = rows.dropDuplicates()
     return rows.select(
         F.col("page_id").alias("entity_id"), F.col("page_title").alias("entity_title"),
         F.col("rev_id"), F.col("rev_timestamp").alias("time_stamp"),
@@ -50,8 +54,12 @@ def _run(query_df: DataFrame, out: str, checkpoint: str, mode: str, available_no
 
 def start_page_totals(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1,
                       available_now: bool = True):
-    """Start the page-totals stream; each batch logs the new totals of pages it touched."""
-    edits = distinct_edits(history_stream(spark, landing, files_per_batch))
+    """Start the page-totals stream; each batch logs the new totals of pages it touched.
+
+    Totals must count every row however late it arrives, so repeats are
+    removed without a lateness bound.
+    """
+    edits = distinct_edits(history_stream(spark, landing, files_per_batch), lateness=None)
     totals = edits.groupBy("entity_id").agg(
         F.max(F.struct("time_stamp", "rev_id", "entity_title")).alias("_latest"),
         F.sum("reverts_ind").cast("long").alias("reverts"), F.sum("bots_ind").cast("long").alias("bots"),
