@@ -53,10 +53,9 @@ def latest_version(versions: DataFrame, key: str = "entity_id") -> DataFrame:
     return versions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def is_content(ns: Column = F.col("ns"), is_redirect: Column = F.col("is_redirect"),
-               has_text: Column = F.col("has_text")) -> Column:
+def is_content() -> Column:
     """Article namespace, not a redirect, non-empty text."""
-    return (ns == 0) & ~is_redirect & has_text
+    return (F.col("ns") == 0) & ~F.col("is_redirect") & F.col("has_text")
 
 
 def content_pages(article_xml: DataFrame, name_part: str | None = CURRENT_DUMP) -> DataFrame:

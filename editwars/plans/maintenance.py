@@ -93,8 +93,9 @@ def article_versions(article_xml: DataFrame) -> DataFrame:
         dump_listing.shard_dump_date(F.col("file_name")).alias("dump_date"))
 
 
-_NEWEST_FIRST = [F.col("time_stamp").desc_nulls_last(), F.col("rev_id").desc_nulls_last(),
-                 F.col("dump_date").desc(), F.xxhash64(*LATEST_COLUMNS[:-1]).desc()]
+def _newest_first() -> list:
+    return [F.col("time_stamp").desc_nulls_last(), F.col("rev_id").desc_nulls_last(),
+            F.col("dump_date").desc(), F.xxhash64(*LATEST_COLUMNS[:-1]).desc()]
 
 
 def article_latest_upsert(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
@@ -111,7 +112,7 @@ def article_latest_upsert(spark: SparkSession, source_dir: str, table_path: str
     current = table.current()
     for date in dates:
         batch = versions.where(F.col("dump_date") == F.lit(date))
-        current = upsert(table, batch.select(*LATEST_COLUMNS), "entity_id", _NEWEST_FIRST)
+        current = upsert(table, batch.select(*LATEST_COLUMNS), "entity_id", _newest_first())
     if current is None:
         return spark.createDataFrame([], versions.select(*LATEST_COLUMNS).schema)
     return current
