@@ -74,8 +74,8 @@ def resumable_history_ingest(spark: SparkSession, source_dir: str, state_dir: st
         F.max("latest").alias("latest"), F.sum("reverts").cast("long").alias("reverts"),
         F.sum("bots").cast("long").alias("bots"), F.sum("nofedits").cast("long").alias("nofedits"))
     out = totals.select("entity_id", F.col("latest.entity_title").alias("entity_title"), "reverts", "bots", "nofedits")
-    out.write.mode("overwrite").parquet(os.path.join(state, "page_totals"))
-    return spark.read.parquet(os.path.join(state, "page_totals"))
+    # A new version per run: readers of an earlier result keep their files.
+    return VersionedTable(spark, os.path.join(state, "page_totals")).write(out)
 
 
 LATEST_COLUMNS = ["entity_id", "entity_title", "ns", "rev_id", "time_stamp", "is_redirect", "len_text", "dump_date"]

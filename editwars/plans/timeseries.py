@@ -70,8 +70,8 @@ def rollups(wh: Warehouse, rebuild: bool = False) -> dict[str, DataFrame]:
     daily = wh.stored("daily_activity", lambda: ts.activity(_events(wh), "day"), rebuild)
     monthly = wh.stored("monthly_activity", lambda: ts.coarser_activity(daily, "day", "month"), rebuild)
     yearly = wh.stored("yearly_activity", lambda: ts.coarser_activity(monthly, "month", "year"), rebuild)
-    wh.ensure("monthly_by_month", lambda path: write_time_partitioned(monthly, path, "month"), rebuild)
-    return {"day": daily, "month": monthly, "year": yearly}
+    by_month = wh.ensure("monthly_by_month", lambda path: write_time_partitioned(monthly, path, "month"), rebuild)
+    return {"day": daily, "month": monthly, "year": yearly, "by_month": by_month}
 
 
 def titled_monthly(wh: Warehouse, monthly: DataFrame) -> DataFrame:
@@ -102,6 +102,6 @@ def top_articles_by_month(spark: SparkSession, source_dir: str, by: str = "rever
 def one_month_activity(spark: SparkSession, source_dir: str, month: dt.datetime = DEFAULT_MONTH) -> DataFrame:
     """Every page's edits and reverts in one month, read from that month's partition only."""
     wh = t.warehouse(spark, source_dir)
-    rollups(wh)
-    return read_time_partition(spark, wh.path("monthly_by_month"), month).select(
+    folder = rollups(wh)["by_month"]
+    return read_time_partition(spark, folder, month).select(
         "entity_id", "month", "edits", "reverts")

@@ -17,8 +17,10 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from editwars.sources import tables as raw
+from editwars.sources.sinks import VersionedTable
 
-_BUILT: set[tuple[str, str]] = set()
+# (application id, table folder) -> folder of the version built in that application.
+_BUILT: dict[tuple[str, str], str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -52,18 +54,22 @@ class Warehouse:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
     def ensure(self, name: str, write: Callable[[str], None], rebuild: bool = False) -> str:
-        """Run ``write(path)`` for table ``name`` unless it was built in this application."""
+        """Build table ``name`` with ``write(folder)`` unless built in this application.
+
+        Every build writes a new version folder (``v=N``) of the table, so a
+        rebuild never deletes files that an earlier, still lazy, result reads;
+        readers of the table see the newest version. Returns its folder.
+        """
         key = (self._app, self.path(name))
         if rebuild or key not in _BUILT:
-            write(self.path(name))
-            _BUILT.add(key)
-        return self.path(name)
+            versions = VersionedTable(self.spark, self.path(name)).versions()
+            target = os.path.join(self.path(name), f"v={versions[-1] + 1 if versions else 0}")
+            write(target)
+            _BUILT[key] = target
+        return _BUILT[key]
 
     def stored(self, name: str, build: Callable[[], DataFrame], rebuild: bool = False) -> DataFrame:
         """Table ``name``: built and written on first use (or when asked), then read back."""
-        self.ensure(name, lambda path: build().write.mode("overwrite").parquet(path), rebuild)
-        return self.read(name)
+        folder = self.ensure(name, lambda path: build().write.mode("overwrite").parquet(path), rebuild)
+        return self.spark.read.parquet(folder)
