@@ -42,7 +42,10 @@ def parse_pages(rows: DataFrame, xml_col: str = "page_xml") -> DataFrame:
     null for a readable page.
     """
     body = page_element(F.col(xml_col))
-    parsed = rows.withColumn("_body", body).withColumn("page", F.from_xml("_body", PAGE_XML, XML_OPTIONS))
+    # The parse sits under a one-element explode so that filters on its result
+    # cannot be pushed below it, which would parse every row a second time.
+    parsed = rows.withColumn("_body", body).select(
+        "*", F.explode(F.array(F.from_xml("_body", PAGE_XML, XML_OPTIONS))).alias("page"))
     single = (F.regexp_count(F.col("_body"), F.lit(_OPEN)) == 1) & \
              (F.regexp_count(F.col("_body"), F.lit(_CLOSE)) == 1)
     well_formed = F.col("_body").isNotNull() & single & F.col("page").isNotNull() & \
