@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import PCA, CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from editwars.operators.ordering import desc_then_asc, global_index, top_n_per_group
@@ -35,7 +36,13 @@ def fit_topics(docs: DataFrame, k: int = 5, passes: int = 10, seed: int = 1) ->
         return None
     lda = LDA(k=k, maxIter=passes, optimizer="online", subsamplingRate=1.0, seed=seed,
               featuresCol="features", topicDistributionCol="topic_weights")
-    return lda.fit(docs)
+    # Every pass reads all documents; keep their vectors (memory, then disk)
+    # for the duration of the fit instead of re-reading them per pass.
+    cached = docs.select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return lda.fit(cached)
+    finally:
+        cached.unpersist()
 
 
 def topic_terms(model: LDAModel | None, vocabulary: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC calendar buckets, adaptive execution
-# (coalesced shuffle partitions, skew-join splitting) and exact decimal-free
-# arithmetic on doubles.
+# Settings every job relies on: UTC calendar buckets (day, month and year
+# rollups truncate in the session time zone), adaptive execution (coalesced
+# shuffle partitions, skew-join splitting), partition-wise overwrites and a
+# disk-backed streaming state store.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
