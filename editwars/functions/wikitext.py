@@ -39,24 +39,41 @@ def article_length(text: Column) -> Column:
     return F.length(text).cast("long")
 
 
-def extract_categories(text: Column) -> Column:
-    """All category tags of the raw text, in order, repeats kept."""
-    return F.regexp_extract_all(text, F.lit(CATEGORY_PATTERN), 1)
+# Comments of any length, including those spanning lines.
+MULTILINE_COMMENT_PATTERN = r"(?s)<!--.*?-->"
 
 
-def extract_infoboxes(text: Column) -> Column:
-    """First word of every lower-case infobox template of the raw text."""
-    return F.regexp_extract_all(text, F.lit(INFOBOX_PATTERN), 1)
+def extract_categories(text: Column, ignore_case: bool = False, strip_sort_key: bool = False) -> Column:
+    """All category tags of the raw text, in order, repeats kept.
+
+    By default the tag name is case-sensitive and a sort key ("A|key") stays
+    part of the value. ``ignore_case`` also accepts "[[category:" and
+    ``strip_sort_key`` drops everything from the first "|"; both suit real
+    dumps better.
+    """
+    pattern = ("(?i)" if ignore_case else "") + CATEGORY_PATTERN
+    tags = F.regexp_extract_all(text, F.lit(pattern), 1)
+    return F.transform(tags, lambda t: F.substring_index(t, "|", 1)) if strip_sort_key else tags
+
+
+def extract_infoboxes(text: Column, ignore_case: bool = False) -> Column:
+    """First word of every infobox template of the raw text.
+
+    By default only lower-case "{{infobox" matches; ``ignore_case`` also
+    accepts "{{Infobox" (the usual spelling in real dumps).
+    """
+    pattern = INFOBOX_PATTERN.replace("(?U)", "(?U)(?i)") if ignore_case else INFOBOX_PATTERN
+    return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 
-def strip_comments(text: Column) -> Column:
-    """Delete single-line HTML comments."""
-    return F.regexp_replace(text, COMMENT_PATTERN, "")
+def strip_comments(text: Column, multiline: bool = False) -> Column:
+    """Delete single-line HTML comments (all comments with ``multiline``)."""
+    return F.regexp_replace(text, MULTILINE_COMMENT_PATTERN if multiline else COMMENT_PATTERN, "")
 
 
-def citation_bodies(text: Column) -> Column:
+def citation_bodies(text: Column, multiline_comments: bool = False) -> Column:
     """Template bodies of the citations in comment-stripped text, in order."""
-    return F.regexp_extract_all(strip_comments(text), F.lit(CITATION_PATTERN), 1)
+    return F.regexp_extract_all(strip_comments(text, multiline_comments), F.lit(CITATION_PATTERN), 1)
 
 
 def _named_params(body: Column) -> Column:

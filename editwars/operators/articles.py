@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from editwars.functions import wikitext as wt
@@ -18,7 +20,24 @@ def dump_rows(article_xml: DataFrame, name_part: str | None = CURRENT_DUMP) -> D
     return article_xml.where(F.col("file_name").contains(name_part))
 
 
-def page_versions(article_xml: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class ExtractionRules:
+    """Switches of the wikitext rules; the defaults keep the original job's behaviour.
+
+    ``ignore_case`` accepts "[[category:" and "{{Infobox", ``strip_sort_key``
+    drops category sort keys and ``multiline_comments`` removes comments that
+    span lines before citations are searched. All three are advisable for
+    real dumps.
+    """
+    ignore_case: bool = False
+    strip_sort_key: bool = False
+    multiline_comments: bool = False
+
+
+DEFAULT_RULES = ExtractionRules()
+
+
+def page_versions(article_xml: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
     """One row per readable page row, reduced to the facts later steps need.
 
     Extraction runs here, on every row and before any shuffle, so that the
@@ -32,9 +51,9 @@ def page_versions(article_xml: DataFrame) -> DataFrame:
         (F.coalesce(F.length(text), F.lit(0)) > 0).alias("has_text"),
         F.when(F.col("text_deleted"), F.lit(None).cast("long"))
          .otherwise(F.coalesce(wt.article_length(text), F.lit(0).cast("long"))).alias("len_text"),
-        wt.extract_categories(text).alias("categories"),
-        wt.extract_infoboxes(text).alias("infoboxes"),
-        wt.citation_bodies(text).alias("citation_bodies"),
+        wt.extract_categories(text, rules.ignore_case, rules.strip_sort_key).alias("categories"),
+        wt.extract_infoboxes(text, rules.ignore_case).alias("infoboxes"),
+        wt.citation_bodies(text, rules.multiline_comments).alias("citation_bodies"),
         F.xxhash64("page_xml").alias("_version_hash"),
     )
 
@@ -58,9 +77,10 @@ def is_content() -> Column:
     return (F.col("ns") == 0) & ~F.col("is_redirect") & F.col("has_text")
 
 
-def content_pages(article_xml: DataFrame, name_part: str | None = CURRENT_DUMP) -> DataFrame:
+def content_pages(article_xml: DataFrame, name_part: str | None = CURRENT_DUMP,
+                  rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
     """Current content articles with their facts and citation bodies."""
-    latest = latest_version(page_versions(dump_rows(article_xml, name_part)))
+    latest = latest_version(page_versions(dump_rows(article_xml, name_part), rules))
     return latest.where(is_content()).select(
         "entity_id", "entity_title", "time_stamp", "len_text", "categories", "infoboxes", "citation_bodies")
 

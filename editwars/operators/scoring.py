@@ -85,29 +85,38 @@ def relevant_articles(scores: DataFrame) -> DataFrame:
     return above_mean(scores, "reverts")
 
 
-def band(value: Column, mean: Column, sd: Column) -> Column:
+def band(value: Column, mean: Column, sd: Column, top_sd: Column | None = None) -> Column:
     """Level 1-5 cut at mean - sd, mean, mean + sd, mean + 2 sd.
 
     A value on a cut takes the higher level; an undefined or zero deviation
-    puts everything at level 3.
+    puts everything at level 3. ``top_sd`` replaces sd in the top cut only.
     """
+    top = sd if top_sd is None else top_sd
     return (F.when(sd.isNull() | (sd == 0), F.lit(3))
             .when(value < mean - sd, F.lit(1))
             .when(value < mean, F.lit(2))
             .when(value < mean + sd, F.lit(3))
-            .when(value < mean + F.lit(2.0) * sd, F.lit(4))
+            .when(value < mean + F.lit(2.0) * top, F.lit(4))
             .otherwise(F.lit(5))).cast("int")
 
 
-def rate(df: DataFrame, col: str, rating_col: str = "rating") -> DataFrame:
-    """Add a 1-5 rating of ``col`` against its mean and sample sd over all rows."""
-    out = with_stats(df, F.avg(col).alias("_m"), F.stddev_samp(col).alias("_s"))
-    return out.withColumn(rating_col, band(F.col(col), F.col("_m"), F.col("_s"))).drop("_m", "_s")
+def rate(df: DataFrame, col: str, rating_col: str = "rating", top_sd_col: str | None = None) -> DataFrame:
+    """Add a 1-5 rating of ``col`` against its mean and sample sd over all rows.
+
+    With ``top_sd_col`` the top cut uses the sd of that column instead, as
+    the original analytics script did (its cuts can then cross).
+    """
+    aggs = [F.avg(col).alias("_m"), F.stddev_samp(col).alias("_s")]
+    if top_sd_col:
+        aggs.append(F.stddev_samp(top_sd_col).alias("_ts"))
+    out = with_stats(df, *aggs)
+    level = band(F.col(col), F.col("_m"), F.col("_s"), F.col("_ts") if top_sd_col else None)
+    return out.withColumn(rating_col, level).drop("_m", "_s", "_ts")
 
 
-def article_ratings(relevant: DataFrame) -> DataFrame:
+def article_ratings(relevant: DataFrame, top_sd_col: str | None = None) -> DataFrame:
     """Rate relevant articles by conflict score."""
-    return rate(relevant, "conflict_score").select(
+    return rate(relevant, "conflict_score", top_sd_col=top_sd_col).select(
         "entity_id", "entity_title", "reverts", "nofedits", "ratio", "conflict_score", "rating")
 
 

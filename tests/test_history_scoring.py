@@ -109,3 +109,11 @@ def test_minmax_constant_and_zero_divisor(spark):
 def test_ratio_levels(spark):
     df = spark.createDataFrame([(v,) for v in [0.0, 0.009, 0.01, 0.05, 0.1, 0.2, 0.3, 1.7, None]], "r double")
     assert [r.l for r in df.select(scoring.ratio_level(F.col("r")).alias("l")).collect()] == [0, 0, 1, 2, 3, 4, 5, 5, None]
+
+
+def test_top_cut_may_use_another_deviation(spark):
+    df = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 0.0), (3, 2.0, 0.0), (4, 2.9, 10.0)],
+                               "id long, conflict_score double, ratio double")
+    plain = [r.rating for r in scoring.rate(df, "conflict_score").orderBy("id").collect()]
+    other = [r.rating for r in scoring.rate(df, "conflict_score", top_sd_col="ratio").orderBy("id").collect()]
+    assert plain[-1] == 4 and other[-1] == 4 and other[:3] == plain[:3]

@@ -106,3 +106,15 @@ def test_content_pages_keep_latest_content_article(spark):
     df = spark.createDataFrame(rows, "file_name string, stream_offset long, page_xml string")
     out = art.articles(art.content_pages(df)).collect()
     assert [(r.entity_id, r.entity_title, r.infoboxes) for r in out] == [(1, "New", ["b"])]
+
+
+def test_optional_rules_for_real_dumps(spark):
+    text = ("[[category:Low|k]][[Category:Up|key]]{{Infobox person}}{{infobox film}}"
+            "<!--\n<ref>{{cite web|title=Hidden}}</ref>\n--><ref>{{cite web|title=Shown}}</ref>")
+    df = spark.createDataFrame([(text,)], "t string")
+    row = df.select(wt.extract_categories(F.col("t"), ignore_case=True, strip_sort_key=True).alias("c"),
+                    wt.extract_infoboxes(F.col("t"), ignore_case=True).alias("i"),
+                    wt.citation_bodies(F.col("t"), multiline_comments=True).alias("b")).first()
+    assert row.c == ["Low", "Up"]
+    assert row.i == ["person", "film"]
+    assert row.b == ["cite web|title=Shown"]
