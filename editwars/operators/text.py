@@ -3,7 +3,7 @@ phrases, vocabulary and bags of words."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from editwars.functions.text import PLACEHOLDER_WORDS, adjacent_pairs, host_words, title_tokens
 from editwars.functions.wikitext import has_host
@@ -69,10 +69,10 @@ def fold_plurals(counts: DataFrame, group: str = "host") -> DataFrame:
 def rank_words(counts: DataFrame, group: str = "host", n: int = 100) -> DataFrame:
     """Top n words per group with count and frequency relative to the group's top word."""
     top = top_n_per_group(counts, [group], desc_then_asc("count", ["word"]), n)
-    first = top.where(F.col("rank") == 1).select(group, F.col("count").alias("_top"))
-    return top.join(first, group).select(
-        group, F.col("rank").cast("int").alias("rank"), "word", "count",
-        (F.col("count") / F.col("_top")).alias("frequency"))
+    # Over the at most n kept rows of each group, already partitioned by it.
+    best = F.max("count").over(Window.partitionBy(group))
+    return top.select(group, F.col("rank").cast("int").alias("rank"), "word", "count",
+                      (F.col("count") / best).alias("frequency"))
 
 
 def word_frequencies(tokens: DataFrame, group: str = "host", n: int = 100, fold: bool = False) -> DataFrame:
@@ -86,9 +86,9 @@ def overall_word_frequencies(tokens: DataFrame, n: int = 100) -> DataFrame:
     """Top n words over all rows with count and frequency relative to the top word."""
     counts = tokens.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     top = top_n(counts, desc_then_asc("count", ["word"]), n)
-    first = top.where(F.col("rank") == 1).select(F.col("count").alias("_top"))
-    return top.crossJoin(F.broadcast(first)).select(
-        F.col("rank").cast("int").alias("rank"), "word", "count", (F.col("count") / F.col("_top")).alias("frequency"))
+    best = F.max("count").over(Window.partitionBy())  # over the n kept rows only
+    return top.select(F.col("rank").cast("int").alias("rank"), "word", "count",
+                      (F.col("count") / best).alias("frequency"))
 
 
 def _xlogx_terms(o, e):
