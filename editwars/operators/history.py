@@ -108,3 +108,31 @@ def explode_revisions(pages: DataFrame) -> DataFrame:
         F.col("rev.comment").alias("comment"),
         F.col("rev.text._bytes").try_cast("bigint").alias("text_bytes"),
         "file_name")
+
+
+def nested_page_totals(pages: DataFrame, since=DEFAULT_SINCE, revert_pattern: str = REVERT_PATTERN,
+                       bot_pattern: str = BOT_PATTERN) -> DataFrame:
+    """Page totals computed on each parsed history page's revision array.
+
+    The counts are folded over the array inside the row, so no shuffle is
+    needed when every page arrives as one record (as in the XML history
+    dump). Revisions repeated within a page are counted once; only article
+    pages (namespace 0) and revisions strictly after ``since`` count.
+    """
+    cutoff = F.lit(since).cast("timestamp") if since is not None else None
+
+    def kept(r):
+        return r["timestamp"].try_cast("timestamp") > cutoff if cutoff is not None else F.lit(True)
+
+    revs = F.array_distinct(F.filter("page.revision", kept))
+    zero = F.lit(0).cast("long")
+    return (pages.where(F.col("page.ns").try_cast("int") == 0)
+            .select(F.col("page.id").try_cast("bigint").alias("entity_id"),
+                    F.col("page.title").alias("entity_title"), revs.alias("_revs"))
+            .where(F.size("_revs") > 0)
+            .select("entity_id", "entity_title",
+                    F.aggregate("_revs", zero, lambda acc, r: acc + revert_count(r["comment"]["_VALUE"], revert_pattern))
+                    .alias("reverts"),
+                    F.aggregate("_revs", zero, lambda acc, r: acc + bot_count(r["contributor"]["username"], bot_pattern))
+                    .alias("bots"),
+                    F.size("_revs").cast("long").alias("nofedits")))

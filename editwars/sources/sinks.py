@@ -10,6 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 PARTITION_COL = "month_start"
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as Parquet at ``path`` (replacing it) and return the stored table.
+
+    Reading the stored copy back cuts the lineage, so later jobs start from
+    the files instead of recomputing the plan.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_time_partitioned(df: DataFrame, path: str, col: str = "month", partition_col: str = PARTITION_COL) -> None:
     """Store a rollup partitioned by its period, rewriting only the periods present.
 

@@ -54,3 +54,29 @@ def test_history_dump_explodes_revisions(spark, tmp_path):
              r.comment._deleted, r.text_bytes, r.file_name) for r in rows] == [
         (10, 1, None, "CleanBot", None, "Reverted edits", None, 12, name),
         (11, 1, 10, None, "10.0.0.1", None, "deleted", 14, name)]
+
+
+def test_nested_and_flat_page_totals_agree(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from editwars.operators import history as hist
+    from editwars.sources.page_xml import XML_OPTIONS
+
+    revs = "".join(
+        f"<revision><id>{i}</id><timestamp>20{10 + i % 9:02d}-0{1 + i % 8}-01T00:00:00Z</timestamp>"
+        f"<contributor><username>{'Bot' if i % 3 else 'Ann'}{i}</username></contributor>"
+        f"<comment>{'revert the revert' if i % 4 == 0 else 'edit'}</comment><text bytes=\"1\" /></revision>"
+        for i in range(1, 30))
+    old = "<revision><id>99</id><timestamp>2001-05-01T00:00:00Z</timestamp><comment>revert</comment></revision>"
+    page = f"  <page>\n    <title>Alpha</title>\n    <ns>0</ns>\n    <id>1</id>\n    {revs}{old}\n  </page>\n"
+    talk = "  <page><title>Talk:A</title><ns>1</ns><id>2</id><revision><id>5</id>" \
+           "<timestamp>2015-01-01T00:00:00Z</timestamp><comment>revert</comment></revision></page>\n"
+    (tmp_path / "enwiki-20190901-stub-meta-history1.xml").write_text(HEADER + page + talk + "</mediawiki>\n")
+    flat = hist.page_totals(hist.kept_edits(xml_dump.read_history_dump(spark, str(tmp_path)))).collect()
+    recs = xml_dump.read_page_records(spark, str(tmp_path))
+    body = F.regexp_extract(F.col("page_xml"), r"(?s)(<page>.*</page>)", 1)
+    pages = recs.select(F.from_xml(body, xml_dump.HISTORY_PAGE_XML, XML_OPTIONS).alias("page"))
+    nested = hist.nested_page_totals(pages).collect()
+    assert [(r.entity_id, r.reverts, r.bots, r.nofedits) for r in nested] == \
+        [(r.entity_id, r.reverts, r.bots, r.nofedits) for r in flat]
+    assert flat[0].nofedits == 29
