@@ -22,7 +22,7 @@ def dump_rows(article_xml: DataFrame, name_part: str | None = CURRENT_DUMP) -> D
 
 @dataclass(frozen=True)
 class ExtractionRules:
-    """Switches of the wikitext rules; the defaults keep the original job's behaviour.
+    """Switches of the wikitext rules; the defaults define the articles and citations tables.
 
     ``ignore_case`` accepts "[[category:" and "{{Infobox", ``strip_sort_key``
     drops category sort keys and ``multiline_comments`` removes comments that

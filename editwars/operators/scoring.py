@@ -104,7 +104,7 @@ def rate(df: DataFrame, col: str, rating_col: str = "rating", top_sd_col: str |
     """Add a 1-5 rating of ``col`` against its mean and sample sd over all rows.
 
     With ``top_sd_col`` the top cut uses the sd of that column instead, as
-    the original analytics script did (its cuts can then cross).
+    when the top band is measured in ratio spreads (the cuts can then cross).
     """
     aggs = [F.avg(col).alias("_m"), F.stddev_samp(col).alias("_s")]
     if top_sd_col:

@@ -118,3 +118,22 @@ def test_zscore_order_matches_ratio_order(spark, data_dir):
     z = scores.zscore_conflict_scores(spark, os.path.join(data_dir, "sf0.01")).where(F.col("ratio").isNotNull())
     rows = z.orderBy("ratio").collect()
     assert all(a.ratio_z <= b.ratio_z for a, b in zip(rows, rows[1:]))
+
+
+def test_quarantine_and_parsed_rows_partition_the_table(spark, data_dir):
+    from editwars.sources.page_xml import parse_pages
+    from editwars.sources.tables import article_xml
+    source = os.path.join(data_dir, "odd")
+    rows = article_xml(spark, source).dropDuplicates()
+    bad = ingest.page_xml_quarantine(spark, source).drop("reason")
+    good = parse_pages(rows).where(F.col("bad_reason").isNull()).select(*rows.columns)
+    assert bad.join(good, rows.columns, "inner").count() == 0
+    assert bad.count() + good.count() == rows.count()
+
+
+def test_dashboard_tables_are_all_built(spark, data_dir):
+    from editwars.plans import dashboard
+    manifest = dashboard.dashboard_tables_build(spark, os.path.join(data_dir, "sf0.001")).collect()
+    assert [r.table for r in manifest] == dashboard.DASHBOARD_TABLES
+    assert all(spark.read.parquet(r.path).count() == r.rows for r in manifest)
+    assert {r.table for r in manifest if r.rows > 0} >= {"source_score_ratio", "rate_month_chunks", "timescale_ts22"}

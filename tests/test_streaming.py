@@ -75,3 +75,23 @@ def test_citation_stream_quarantines_bad_rows(spark, data_dir, tmp_path):
     # A restart with nothing new changes nothing.
     again = citation_stream.streaming_citation_extraction(spark, str(landing / "chunk_*"), root)
     assert rows_of(again) == rows_of(got)
+
+
+def test_daily_stream_counts_late_rows_once(spark, tmp_path):
+    from editwars.schemas import HISTORY_STUBS
+    from tests.builders import stub
+    # Made-up arrivals: a late first copy (40 days behind) and a repeat arriving after its lateness passed.
+    batches = [
+        [stub(1, 1, "2019-03-01T10:00:00", "A", "revert"), stub(2, 1, "2019-05-01T10:00:00", "B", "x")],
+        [stub(3, 1, "2019-03-22T10:00:00", "C", "revert")],
+        [stub(4, 2, "2019-09-01T10:00:00", "D", "x")],
+        [stub(1, 1, "2019-03-01T10:00:00", "A", "revert"), stub(5, 2, "2019-08-01T10:00:00", "E", "rv")],
+    ]
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, HISTORY_STUBS).coalesce(1).write.parquet(str(tmp_path / f"in/chunk_{k}"))
+    got = history_streams.streaming_daily_activity(spark, str(tmp_path / "in/chunk_*"), str(tmp_path / "run"))
+    days = sorted((r.entity_id, r.day.date().isoformat(), r.edits, r.reverts) for r in got.collect())
+    assert days == [(1, "2019-03-01", 1, 1), (1, "2019-03-22", 1, 1), (1, "2019-05-01", 1, 0),
+                    (2, "2019-08-01", 1, 0), (2, "2019-09-01", 1, 0)]
+    totals = history_streams.streaming_page_totals(spark, str(tmp_path / "in/chunk_*"), str(tmp_path / "run2"))
+    assert sorted(tuple(r)[2:] for r in totals.collect()) == [(0, 0, 2), (2, 0, 3)]
