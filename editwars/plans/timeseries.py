@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from editwars.operators import scoring
 from editwars.operators import timeseries as ts
 from editwars.plans import tables as t
-from editwars.sources.sinks import read_time_partition, write_time_partitioned
+from editwars.sources.sinks import read_time_partition, write_changed_periods
 from editwars.warehouse import Warehouse
 
 DEFAULT_MONTH = dt.datetime(2019, 8, 1, tzinfo=dt.timezone.utc)
@@ -70,7 +70,11 @@ def rollups(wh: Warehouse, rebuild: bool = False) -> dict[str, DataFrame]:
     daily = wh.stored("daily_activity", lambda: ts.activity(_events(wh), "day"), rebuild)
     monthly = wh.stored("monthly_activity", lambda: ts.coarser_activity(daily, "day", "month"), rebuild)
     yearly = wh.stored("yearly_activity", lambda: ts.coarser_activity(monthly, "month", "year"), rebuild)
-    by_month = wh.ensure("monthly_by_month", lambda path: write_time_partitioned(monthly, path, "month"), rebuild)
+    # One fixed table, brought up to date once per application by rewriting
+    # only the months whose rows changed.
+    by_month = wh.ensure("monthly_by_month",
+                         lambda path: write_changed_periods(monthly, path, ["entity_id", "month"], "month"),
+                         rebuild, versioned=False)
     return {"day": daily, "month": monthly, "year": yearly, "by_month": by_month}
 
 

@@ -54,17 +54,22 @@ class Warehouse:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def ensure(self, name: str, write: Callable[[str], None], rebuild: bool = False) -> str:
+    def ensure(self, name: str, write: Callable[[str], None], rebuild: bool = False,
+               versioned: bool = True) -> str:
         """Build table ``name`` with ``write(folder)`` unless built in this application.
 
         Every build writes a new version folder (``v=N``) of the table, so a
         rebuild never deletes files that an earlier, still lazy, result reads;
-        readers of the table see the newest version. Returns its folder.
+        readers of the table see the newest version. Returns its folder. With
+        ``versioned=False`` the table keeps one folder that ``write`` updates
+        in place.
         """
         key = (self._app, self.path(name))
         if rebuild or key not in _BUILT:
-            versions = VersionedTable(self.spark, self.path(name)).versions()
-            target = os.path.join(self.path(name), f"v={versions[-1] + 1 if versions else 0}")
+            target = self.path(name)
+            if versioned:
+                versions = VersionedTable(self.spark, self.path(name)).versions()
+                target = os.path.join(self.path(name), f"v={versions[-1] + 1 if versions else 0}")
             write(target)
             _BUILT[key] = target
         return _BUILT[key]

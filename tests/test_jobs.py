@@ -137,3 +137,29 @@ def test_dashboard_tables_are_all_built(spark, data_dir):
     assert [r.table for r in manifest] == dashboard.DASHBOARD_TABLES
     assert all(spark.read.parquet(r.path).count() == r.rows for r in manifest)
     assert {r.table for r in manifest if r.rows > 0} >= {"source_score_ratio", "rate_month_chunks", "timescale_ts22"}
+
+
+def test_only_changed_months_are_rewritten(spark, tmp_path):
+    import datetime as dt
+
+    from editwars.sources.sinks import write_changed_periods
+    m = [dt.datetime(2019, k, 1, tzinfo=dt.timezone.utc) for k in (6, 7, 8)]
+    rows = [(1, m[0], 3, 1), (2, m[0], 1, 0), (1, m[1], 2, 2), (1, m[2], 5, 0)]
+    schema = "entity_id long, month timestamp, edits long, reverts long"
+    path = str(tmp_path / "monthly")
+    assert len(write_changed_periods(spark.createDataFrame(rows, schema), path, ["entity_id", "month"])) == 3
+
+    def files():
+        return {p.name: sorted(f.name for f in p.iterdir() if f.suffix == ".parquet")
+                for p in (tmp_path / "monthly").iterdir() if p.is_dir()}
+
+    before = files()
+    changed = [(1, m[0], 3, 1), (2, m[0], 1, 0), (1, m[1], 4, 2), (1, m[2], 5, 0), (3, m[2], 1, 1)]
+    got = write_changed_periods(spark.createDataFrame(changed, schema), path, ["entity_id", "month"])
+    assert [g.month for g in got] == [7, 8]
+    after = files()
+    assert after["month_start=2019-06-01"] == before["month_start=2019-06-01"]
+    assert after["month_start=2019-07-01"] != before["month_start=2019-07-01"]
+    stored = spark.read.parquet(path).drop("month_start")
+    assert sorted(tuple(r) for r in stored.select("entity_id", "edits").collect()) == \
+        sorted((r[0], r[2]) for r in changed)
