@@ -37,6 +37,28 @@ class ExtractionRules:
 DEFAULT_RULES = ExtractionRules()
 
 
+def _fact_columns(rules: ExtractionRules) -> dict:
+    """Named expressions of the page facts kept after parsing."""
+    text = F.col("text")
+    return {
+        "entity_id": F.col("entity_id"), "entity_title": F.col("entity_title"), "ns": F.col("ns"),
+        "is_redirect": F.col("is_redirect"), "rev_id": F.col("rev_id"), "time_stamp": F.col("time_stamp"),
+        "file_name": F.col("file_name"),
+        "has_text": F.coalesce(F.length(text), F.lit(0)) > 0,
+        "len_text": F.when(F.col("text_deleted"), F.lit(None).cast("long"))
+                     .otherwise(F.coalesce(wt.article_length(text), F.lit(0).cast("long"))),
+        "categories": wt.extract_categories(text, rules.ignore_case, rules.strip_sort_key),
+        "infoboxes": wt.extract_infoboxes(text, rules.ignore_case),
+        "citation_bodies": wt.citation_bodies(text, rules.multiline_comments),
+        "_version_hash": F.xxhash64("page_xml"),
+    }
+
+
+VERSION_COLUMNS = [
+    "entity_id", "entity_title", "ns", "is_redirect", "rev_id", "time_stamp", "file_name",
+    "has_text", "len_text", "categories", "infoboxes", "citation_bodies", "_version_hash"]
+
+
 def page_versions(article_xml: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
     """One row per readable page row, reduced to the facts later steps need.
 
@@ -45,17 +67,44 @@ def page_versions(article_xml: DataFrame, rules: ExtractionRules = DEFAULT_RULES
     network: only lengths, tag lists and citation bodies do.
     """
     pages = page_fields(parse_pages(article_xml))
-    text = F.col("text")
-    return pages.select(
-        "entity_id", "entity_title", "ns", "is_redirect", "rev_id", "time_stamp", "file_name",
-        (F.coalesce(F.length(text), F.lit(0)) > 0).alias("has_text"),
-        F.when(F.col("text_deleted"), F.lit(None).cast("long"))
-         .otherwise(F.coalesce(wt.article_length(text), F.lit(0).cast("long"))).alias("len_text"),
-        wt.extract_categories(text, rules.ignore_case, rules.strip_sort_key).alias("categories"),
-        wt.extract_infoboxes(text, rules.ignore_case).alias("infoboxes"),
-        wt.citation_bodies(text, rules.multiline_comments).alias("citation_bodies"),
-        F.xxhash64("page_xml").alias("_version_hash"),
-    )
+    return pages.select(*[c.alias(n) for n, c in _fact_columns(rules).items()])
+
+
+OK, BAD = "ok", "bad"
+
+
+def page_rows(article_xml: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
+    """Every dump row classified in one parse, without a shuffle.
+
+    Readable pages keep only their facts (as ``page_versions``); rows that
+    are not a readable page keep their raw columns and the reason. ``status``
+    ('ok' or 'bad') tells them apart, so that one stored copy partitioned by
+    it serves both the article jobs and the quarantine.
+    """
+    pages = page_fields(parse_pages(article_xml), keep_bad=True)
+    ok = F.col("bad_reason").isNull()
+    facts = [F.when(ok, c).alias(n) for n, c in _fact_columns(rules).items() if n != "file_name"]
+    # One projection over the single parse: facts for readable pages, the raw
+    # row and its reason for the others.
+    return pages.select(F.col("file_name"), *facts,
+                        F.when(~ok, F.col("stream_offset")).alias("stream_offset"),
+                        F.col("bad_reason").alias("reason"),
+                        F.when(~ok, F.col("page_xml")).alias("page_xml"),
+                        F.when(ok, F.lit(OK)).otherwise(F.lit(BAD)).alias("status"))
+
+
+def content_from_rows(rows: DataFrame, name_part: str | None = CURRENT_DUMP) -> DataFrame:
+    """Current content articles from classified rows (see ``page_rows``)."""
+    ok = rows.where(F.col("status") == OK)
+    latest = latest_version(dump_rows(ok, name_part).select(*VERSION_COLUMNS))
+    return latest.where(is_content()).select(
+        "entity_id", "entity_title", "time_stamp", "len_text", "categories", "infoboxes", "citation_bodies")
+
+
+def quarantine_from_rows(rows: DataFrame) -> DataFrame:
+    """Distinct bad rows with their reason, from classified rows."""
+    return rows.where(F.col("status") == BAD).select("file_name", "stream_offset", "reason", "page_xml") \
+        .dropDuplicates()
 
 
 def latest_version(versions: DataFrame, key: str = "entity_id") -> DataFrame:
@@ -107,10 +156,8 @@ def citations(content: DataFrame) -> DataFrame:
 
 def quarantine(article_xml: DataFrame) -> DataFrame:
     """Distinct rows that are not a readable page, with the reason."""
-    bad = parse_pages(article_xml).where(F.col("bad_reason").isNotNull())
     # Parsing is per row; only the few bad rows are shuffled to drop repeats.
-    return bad.select("file_name", "stream_offset", F.col("bad_reason").alias("reason"), "page_xml") \
-        .dropDuplicates()
+    return quarantine_from_rows(page_rows(article_xml))
 
 
 def explode_categories(articles_df: DataFrame) -> DataFrame:

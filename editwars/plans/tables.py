@@ -35,9 +35,25 @@ def edit_facts(wh: Warehouse, rebuild: bool = False) -> DataFrame:
     return wh.stored("edit_facts", lambda: hist.edit_facts(revisions(wh), page_totals(wh)), rebuild)
 
 
+def page_rows(wh: Warehouse, rebuild: bool = False) -> DataFrame:
+    """Every article dump row parsed once: page facts, or the raw row and why it is bad.
+
+    Stored partitioned by status, so the article jobs read only readable
+    pages and the quarantine only bad rows.
+    """
+    folder = wh.ensure("page_rows", lambda path: art.page_rows(wh.raw("article_xml")).write.mode("overwrite")
+                       .partitionBy("status").parquet(path), rebuild)
+    return wh.spark.read.parquet(folder)
+
+
 def content_pages(wh: Warehouse, rebuild: bool = False) -> DataFrame:
-    """Content articles of the current dump with facts and citation bodies (one XML parse)."""
-    return wh.stored("content_pages", lambda: art.content_pages(wh.raw("article_xml")), rebuild)
+    """Content articles of the current dump with facts and citation bodies."""
+    return wh.stored("content_pages", lambda: art.content_from_rows(page_rows(wh)), rebuild)
+
+
+def quarantine(wh: Warehouse, rebuild: bool = False) -> DataFrame:
+    """Distinct article dump rows that are not a readable page, with the reason."""
+    return wh.stored("page_xml_quarantine", lambda: art.quarantine_from_rows(page_rows(wh)), rebuild)
 
 
 def articles(wh: Warehouse, rebuild: bool = False) -> DataFrame:

@@ -55,15 +55,17 @@ def parse_pages(rows: DataFrame, xml_col: str = "page_xml") -> DataFrame:
     return parsed.withColumn("bad_reason", reason)
 
 
-def page_fields(parsed: DataFrame) -> DataFrame:
+def page_fields(parsed: DataFrame, keep_bad: bool = False) -> DataFrame:
     """Typed page-level columns of readable pages (``bad_reason`` is null).
 
     Keeps the input's other columns and adds entity_id, entity_title, ns,
     is_redirect, rev_id, time_stamp, text and text_deleted. The article dump
-    carries one revision per page; the last one is used.
+    carries one revision per page; the last one is used. With ``keep_bad``
+    bad rows stay too, with their ``bad_reason``.
     """
     rev = F.try_element_at(F.col("page.revision"), F.lit(-1))
-    return (parsed.where(F.col("bad_reason").isNull())
+    rows = parsed if keep_bad else parsed.where(F.col("bad_reason").isNull())
+    return (rows
             .withColumn("entity_id", F.col("page.id").try_cast("bigint"))
             .withColumn("entity_title", F.col("page.title"))
             .withColumn("ns", F.col("page.ns").try_cast("int"))
@@ -73,4 +75,4 @@ def page_fields(parsed: DataFrame) -> DataFrame:
             .withColumn("time_stamp", rev["timestamp"].try_cast("timestamp"))
             .withColumn("text", rev["text"]["_VALUE"])
             .withColumn("text_deleted", rev["text"]["_deleted"].isNotNull())
-            .drop("page", "_body", "bad_reason"))
+            .drop(*(["page", "_body"] if keep_bad else ["page", "_body", "bad_reason"])))

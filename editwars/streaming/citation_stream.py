@@ -4,26 +4,24 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from editwars.operators import articles as art
 from editwars.schemas import ARTICLE_XML
-from editwars.sources.page_xml import parse_pages
 from editwars.sources.sinks import path_exists
 
-VERSION_COLUMNS = ["entity_id", "entity_title", "ns", "is_redirect", "rev_id", "time_stamp", "file_name",
-                   "has_text", "len_text", "categories", "infoboxes", "citation_bodies", "_version_hash"]
-
 
 def write_batch(root: str, name_part: str | None = art.CURRENT_DUMP):
     """Per batch: bad rows to the quarantine log, page versions to the version log."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = art.dump_rows(batch, name_part)
-        bad = parse_pages(rows).where(F.col("bad_reason").isNotNull()).select(
-            "file_name", "stream_offset", F.col("bad_reason").alias("reason"), "page_xml")
-        bad.write.mode("overwrite").parquet(os.path.join(root, "quarantine", f"batch={batch_id}"))
-        art.page_versions(rows).select(*VERSION_COLUMNS).write.mode("overwrite") \
+        # One parse per batch, kept while both logs take their part of it.
+        rows = art.page_rows(art.dump_rows(batch, name_part)).persist(StorageLevel.MEMORY_AND_DISK)
+        rows.where(F.col("status") == art.BAD).select("file_name", "stream_offset", "reason", "page_xml") \
+            .write.mode("overwrite").parquet(os.path.join(root, "quarantine", f"batch={batch_id}"))
+        rows.where(F.col("status") == art.OK).select(*art.VERSION_COLUMNS).write.mode("overwrite") \
             .parquet(os.path.join(root, "versions", f"batch={batch_id}"))
+        rows.unpersist()
     return write
 
 
