@@ -32,19 +32,19 @@ def normalize(df: DataFrame, cols: list[str], method: str = "minmax", suffix: st
 
     'minmax': (x - min) / (max - min), 0.0 when max = min.
     'zscore': (x - mean) / sample sd, 0.0 when sd is 0 or null.
-    Statistics cover the non-null values; null stays null. They form a single
-    row joined to every row by broadcast, never an unpartitioned window.
+    Statistics cover the non-null values; null stays null. They are one
+    scalar subquery, never an unpartitioned window.
     """
     suffix = suffix or ("_minmax" if method == "minmax" else "_z")
-    aggs = []
+    aggs = {}
     for c in cols:
         if method == "minmax":
-            aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}")]
+            aggs.update({f"_lo_{c}": F.min(c), f"_hi_{c}": F.max(c)})
         elif method == "zscore":
-            aggs += [F.avg(c).alias(f"_lo_{c}"), F.stddev_samp(c).alias(f"_hi_{c}")]
+            aggs.update({f"_lo_{c}": F.avg(c), f"_hi_{c}": F.stddev_samp(c)})
         else:
             raise ValueError(f"unknown method {method!r}")
-    out = with_stats(df, *aggs)
+    out = with_stats(df, **aggs)
     for c in cols:
         x, a, b = F.col(c), F.col(f"_lo_{c}"), F.col(f"_hi_{c}")
         if method == "minmax":
@@ -74,9 +74,9 @@ def above_mean(df: DataFrame, col: str, k: float = 0.0) -> DataFrame:
     With k = 0 the deviation is not needed; with k != 0 and an undefined
     deviation (one row) nothing is kept.
     """
-    stats = [F.avg(col).alias("_m")] + ([F.stddev_samp(col).alias("_s")] if k else [])
+    stats = {"_m": F.avg(col), **({"_s": F.stddev_samp(col)} if k else {})}
     cut = F.col("_m") + F.lit(float(k)) * F.col("_s") if k else F.col("_m")
-    out = with_stats(df, *stats).where(F.col(col) > cut)
+    out = with_stats(df, **stats).where(F.col(col) > cut)
     return out.drop("_m", "_s") if k else out.drop("_m")
 
 
@@ -106,10 +106,10 @@ def rate(df: DataFrame, col: str, rating_col: str = "rating", top_sd_col: str |
     With ``top_sd_col`` the top cut uses the sd of that column instead, as
     when the top band is measured in ratio spreads (the cuts can then cross).
     """
-    aggs = [F.avg(col).alias("_m"), F.stddev_samp(col).alias("_s")]
+    aggs = {"_m": F.avg(col), "_s": F.stddev_samp(col)}
     if top_sd_col:
-        aggs.append(F.stddev_samp(top_sd_col).alias("_ts"))
-    out = with_stats(df, *aggs)
+        aggs["_ts"] = F.stddev_samp(top_sd_col)
+    out = with_stats(df, **aggs)
     level = band(F.col(col), F.col("_m"), F.col("_s"), F.col("_ts") if top_sd_col else None)
     return out.withColumn(rating_col, level).drop("_m", "_s", "_ts")
 

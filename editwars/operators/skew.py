@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_stats(df: DataFrame, *aggs) -> DataFrame:
-    """Append whole-table aggregates to every row.
+def stats_of(df: DataFrame, **aggs) -> Column:
+    """Whole-table aggregates of ``df`` as one struct, as a scalar subquery.
 
-    The aggregates form one row, so broadcasting it is always safe; the join
-    is a map-side nested loop with no shuffle of ``df``.
+    Spark computes the subquery once and hands every task its value, so no
+    join and no shuffle of the rows is needed.
     """
-    return df.crossJoin(F.broadcast(df.agg(*aggs)))
+    return df.agg(F.struct(*[c.alias(n) for n, c in aggs.items()]).alias("_stats")).scalar()
+
+
+def with_stats(df: DataFrame, **aggs) -> DataFrame:
+    """Append whole-table aggregates (named by the keywords) to every row."""
+    stats = stats_of(df, **aggs)
+    return df.select("*", *[stats[n].alias(n) for n in aggs])
 
 
 def join_key_totals(rows: DataFrame, totals: DataFrame, key: str, size_col: str,
@@ -31,7 +37,7 @@ def join_key_totals(rows: DataFrame, totals: DataFrame, key: str, size_col: str,
     most ``partitions`` rows.
     """
     parts = partitions or shuffle_partitions(rows)
-    salted = with_stats(totals, F.sum(size_col).alias("_grand")).withColumn(
+    salted = with_stats(totals, _grand=F.sum(size_col)).withColumn(
         "_salts", F.greatest(F.lit(1), F.ceil(F.col(size_col) * F.lit(parts) / F.col("_grand")).cast("int")))
     hot = salted.where(F.col("_salts") > 1).select(key, "_salts")
     row_cols = [F.col(c) for c in rows.columns]

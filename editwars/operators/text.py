@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 from editwars.functions.text import PLACEHOLDER_WORDS, adjacent_pairs, host_words, title_tokens
 from editwars.functions.wikitext import has_host
 from editwars.operators.ordering import desc_then_asc, global_index, top_n, top_n_per_group
+from editwars.operators.skew import stats_of
 
-# Stop-word lists up to this size are shipped to tasks as one broadcast row;
+# Stop-word lists up to this size are shipped to tasks as one subquery value;
 # longer lists are applied with a join instead.
 MAX_INLINE_STOPWORDS = 10_000
 
@@ -30,11 +31,11 @@ def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, extra: tuple = ())
     own = host_words(F.col("host"))
     size = words.limit(MAX_INLINE_STOPWORDS + 1).count()
     if size <= MAX_INLINE_STOPWORDS:
-        stop_row = words.agg(F.collect_set("word").alias("_stop"))
-        out = tokens.crossJoin(F.broadcast(stop_row)).withColumn(
+        # The list is projected first: a lambda may reference a column but not a subquery.
+        stop = stats_of(words, stop=F.collect_set("word"))["stop"]
+        return tokens.withColumn("_stop", stop).withColumn(
             "tokens", F.filter("tokens", lambda t: ~F.array_contains(F.col("_stop"), t)
-                               & ~F.array_contains(own, t)))
-        return out.drop("_stop")
+                               & ~F.array_contains(own, t))).drop("_stop")
     # Large lists: explode, anti-join, and regroup tokens in their original order.
     keyed = tokens.withColumn("_own", own)
     exploded = keyed.select("entity_id", "pos", "host", "_own", F.posexplode("tokens").alias("_i", "t"))
@@ -102,8 +103,8 @@ def bigram_phrases(tokens: DataFrame, min_count: int = 5, n: int = 100) -> DataF
     n11 = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n11"))
     n1 = n11.groupBy("a").agg(F.sum("n11").alias("n1"))
     n2 = n11.groupBy("b").agg(F.sum("n11").alias("n2"))
-    total = n11.agg(F.sum("n11").alias("N"))
-    t = n11.where(F.col("n11") >= min_count).join(n1, "a").join(n2, "b").crossJoin(F.broadcast(total))
+    total = stats_of(n11, N=F.sum("n11"))
+    t = n11.where(F.col("n11") >= min_count).join(n1, "a").join(n2, "b").withColumn("N", total["N"])
     c = {k: F.col(k).cast("double") for k in ("n11", "n1", "n2", "N")}
     o = [c["n11"], c["n1"] - c["n11"], c["n2"] - c["n11"], c["N"] - c["n1"] - c["n2"] + c["n11"]]
     r1, r2, k1, k2 = c["n1"], c["N"] - c["n1"], c["n2"], c["N"] - c["n2"]
@@ -120,11 +121,10 @@ def build_vocabulary(tokens: DataFrame, min_df: int = 10, max_df: float = 0.95,
 
     Columns: index (0-based position), term, df.
     """
-    docs = tokens.agg(F.count(F.lit(1)).alias("_D"))
+    docs = stats_of(tokens, D=F.count(F.lit(1)))["D"]
     df_ = tokens.select(F.explode(F.array_distinct("tokens")).alias("term")).groupBy("term") \
         .agg(F.count(F.lit(1)).alias("df"))
-    kept = df_.crossJoin(F.broadcast(docs)).where(
-        (F.col("df") >= min_df) & (F.col("df") <= F.lit(float(max_df)) * F.col("_D"))).drop("_D")
+    kept = df_.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(float(max_df)) * docs))
     order = desc_then_asc("df", ["term"])
     head = top_n(kept, order, size).drop("rank")
     return global_index(head, order).select(F.col("index").cast("int").alias("index"), "term", "df")

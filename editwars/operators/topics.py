@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from editwars.operators.ordering import desc_then_asc, global_index, top_n_per_group
+from editwars.operators.skew import stats_of
 
 # Topic models are not fitted to corpora of this many documents or fewer.
 MIN_DOCUMENTS = 10
@@ -91,10 +92,10 @@ def topic_map(weights: DataFrame, dominant: DataFrame) -> DataFrame:
     if k_row is None:
         return weights.sparkSession.createDataFrame([], "entity_id bigint, pos int, x double, y double, topic int")
     k = k_row["k"]
-    means = weights.agg(*[F.avg(F.col("weights")[i]).alias(f"_m{i}") for i in range(k)])
-    centred = weights.crossJoin(F.broadcast(means)).select(
+    means = stats_of(weights, **{f"m{i}": F.avg(F.col("weights")[i]) for i in range(k)})
+    centred = weights.select(
         "entity_id", "pos",
-        array_to_vector(F.array(*[F.col("weights")[i] - F.col(f"_m{i}") for i in range(k)])).alias("centred"))
+        array_to_vector(F.array(*[F.col("weights")[i] - means[f"m{i}"] for i in range(k)])).alias("centred"))
     pca = PCA(k=2, inputCol="centred", outputCol="_xy").fit(centred)
     xy = pca.transform(centred).select("entity_id", "pos", vector_to_array("_xy").alias("_xy"))
     return xy.join(dominant.select("entity_id", "pos", F.col("dominant_topic").alias("topic")), ["entity_id", "pos"]) \

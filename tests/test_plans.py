@@ -31,12 +31,13 @@ def test_history_filters_reach_the_scan(spark, source):
     assert "PushedFilters: [IsNotNull(page_ns), IsNotNull(rev_timestamp), EqualTo(page_ns,0)" in plan
 
 
-def test_scaling_uses_broadcast_statistics_not_a_global_window(spark, source):
+def test_scaling_uses_a_scalar_subquery_not_a_join_or_window(spark, source):
     from editwars.operators.scoring import conflict_scores
     from editwars.plans import tables as t
     wh = t.warehouse(spark, source)
     plan = plan_text(conflict_scores(t.articles(wh), t.page_totals(wh)))
-    assert "BroadcastNestedLoopJoin" in plan or "CartesianProduct" not in plan
+    assert "Subquery" in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "Window" not in plan
 
 
