@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from editwars.operators.ordering import desc_then_asc, top_n_per_group
+from editwars.operators.skew import shuffle_partitions, with_stats
 
 GRAINS = ("day", "month", "year")
 
@@ -42,27 +43,44 @@ def revision_frequency(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("count_u"))
 
 
-def cumulative_activity(events: DataFrame) -> DataFrame:
+# Hot pages are split into at most this many time ranges for running totals.
+MAX_CHUNKS = 256
+
+
+def cumulative_activity(events: DataFrame, partitions: int | None = None) -> DataFrame:
     """Running reverts, bot hits and edits per page, in (date_holder, rev_id) order.
 
     Rows tied on (entity_id, date_holder, rev_id) share totals that include
     all of them. A running sum over a page's whole history would put the most
-    edited page in one task, so the sum is taken in two levels: the page's
-    daily totals (at most one row per day) give each day's starting offset,
-    and the window within a (page, day) chunk adds the running part.
+    edited page in one task, so the sum is taken in two levels. Pages holding
+    more than 1/partitions of all events (at most ``partitions`` of them) are
+    cut into time ranges at approximate quantiles of their edit times; every
+    other page is one range. Each range's totals give its starting offset
+    (a window over at most MAX_CHUNKS rows per page), and a window within the
+    range adds the running part. Range boundaries are edit times, so ties
+    never straddle two ranges and the result is exact whatever the quantiles.
     """
-    e = events.withColumn("_day", F.date_trunc("day", "date_holder"))
-    daily = e.groupBy("entity_id", "_day").agg(
+    parts = partitions or shuffle_partitions(events)
+    chunks = max(2, min(parts, MAX_CHUNKS))
+    t = F.unix_micros("date_holder")
+    sizes = events.groupBy("entity_id").agg(F.count(F.lit(1)).alias("_n"))
+    hot = with_stats(sizes, _total=F.sum("_n")).where(F.col("_n") * F.lit(parts) > F.col("_total")).select("entity_id")
+    cuts = [i / chunks for i in range(1, chunks)]
+    bounds = (events.join(F.broadcast(hot), "entity_id", "left_semi")
+              .groupBy("entity_id").agg(F.percentile_approx(t, cuts, 1000).alias("_bounds")))
+    e = events.join(F.broadcast(bounds), "entity_id", "left").withColumn(
+        "_chunk", F.coalesce(F.size(F.filter("_bounds", lambda b: b < t)), F.lit(0))).drop("_bounds")
+    per_chunk = e.groupBy("entity_id", "_chunk").agg(
         F.sum("reverts_ind").alias("_dr"), F.sum("bots_ind").alias("_db"), F.count(F.lit(1)).alias("_de"))
-    before = Window.partitionBy("entity_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = daily.select(
-        "entity_id", "_day",
+    before = Window.partitionBy("entity_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_chunk.select(
+        "entity_id", "_chunk",
         F.coalesce(F.sum("_dr").over(before), F.lit(0)).alias("_r0"),
         F.coalesce(F.sum("_db").over(before), F.lit(0)).alias("_b0"),
         F.coalesce(F.sum("_de").over(before), F.lit(0)).alias("_e0"))
-    within = Window.partitionBy("entity_id", "_day").orderBy("date_holder", "rev_id") \
+    within = Window.partitionBy("entity_id", "_chunk").orderBy("date_holder", "rev_id") \
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    out = e.join(offsets, ["entity_id", "_day"])
+    out = e.join(offsets, ["entity_id", "_chunk"])
     return out.select(
         "entity_id", "rev_id", "date_holder", "reverts_ind", "bots_ind",
         (F.col("_r0") + F.sum("reverts_ind").over(within)).cast("long").alias("cum_reverts"),

@@ -163,3 +163,11 @@ def test_only_changed_months_are_rewritten(spark, tmp_path):
     stored = spark.read.parquet(path).drop("month_start")
     assert sorted(tuple(r) for r in stored.select("entity_id", "edits").collect()) == \
         sorted((r[0], r[2]) for r in changed)
+
+
+def test_running_totals_same_with_and_without_hot_page_splitting(spark, data_dir):
+    from editwars.operators import timeseries as ts
+    events = timeseries.edit_events(spark, os.path.join(data_dir, "sf0.01"))
+    split = ts.cumulative_activity(events, partitions=64)   # the most edited page counts as hot
+    whole = ts.cumulative_activity(events, partitions=1)    # no page is hot
+    assert rows_of(split) == rows_of(whole)
