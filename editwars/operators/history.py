@@ -103,8 +103,9 @@ def explode_revisions(pages: DataFrame) -> DataFrame:
         F.struct(F.col("rev.contributor.username").alias("username"),
                  F.col("rev.contributor.id").try_cast("bigint").alias("id"),
                  F.col("rev.contributor.ip").alias("ip"),
-                 F.lit(None).cast("string").alias("_deleted")).alias("contributor"),
-        F.lit(None).cast("boolean").alias("minor"),
+                 F.col("rev.contributor._deleted").alias("_deleted")).alias("contributor"),
+        # An empty <minor /> element marks a minor edit.
+        F.col("rev.minor").isNotNull().alias("minor"),
         F.col("rev.comment").alias("comment"),
         F.col("rev.text._bytes").try_cast("bigint").alias("text_bytes"),
         "file_name")

@@ -80,7 +80,9 @@ PAGE_XML = T.StructType([
             T.StructField("username", T.StringType()),
             T.StructField("id", T.StringType()),
             T.StructField("ip", T.StringType()),
+            T.StructField("_deleted", T.StringType()),
         ])),
+        T.StructField("minor", T.StringType()),
         T.StructField("comment", COMMENT),
         T.StructField("text", T.StructType([
             T.StructField("_VALUE", T.StringType()),

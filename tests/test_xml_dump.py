@@ -44,16 +44,16 @@ def test_history_dump_explodes_revisions(spark, tmp_path):
             "<contributor><username>CleanBot</username><id>5</id></contributor><comment>Reverted edits</comment>"
             "<text bytes=\"12\" /></revision>\n"
             "    <revision><id>11</id><parentid>10</parentid><timestamp>2019-08-02T00:00:00Z</timestamp>"
-            "<contributor><ip>10.0.0.1</ip></contributor><comment deleted=\"deleted\" /><text bytes=\"14\" />"
+            "<minor /><contributor><ip>10.0.0.1</ip></contributor><comment deleted=\"deleted\" /><text bytes=\"14\" />"
             "</revision>\n  </page>\n")
     name = "enwiki-20190901-stub-meta-history1.xml.gz"
     with gzip.open(tmp_path / name, "wt") as f:
         f.write(HEADER + page + "</mediawiki>\n")
     rows = sorted(xml_dump.read_dump_shards(spark, str(tmp_path), "history").collect(), key=lambda r: r.rev_id)
     assert [(r.rev_id, r.page_id, r.parent_id, r.contributor.username, r.contributor.ip, r.comment._VALUE,
-             r.comment._deleted, r.text_bytes, r.file_name) for r in rows] == [
-        (10, 1, None, "CleanBot", None, "Reverted edits", None, 12, name),
-        (11, 1, 10, None, "10.0.0.1", None, "deleted", 14, name)]
+             r.comment._deleted, r.text_bytes, r.minor, r.file_name) for r in rows] == [
+        (10, 1, None, "CleanBot", None, "Reverted edits", None, 12, False, name),
+        (11, 1, 10, None, "10.0.0.1", None, "deleted", 14, True, name)]
 
 
 def test_nested_and_flat_page_totals_agree(spark, tmp_path):
