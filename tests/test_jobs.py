@@ -70,6 +70,7 @@ def test_jdbc_export_replaces_contents(spark, data_dir):
     url = "jdbc:derby:memory:editwars_test;create=true"
     maintenance.database_export(spark, source, url=url, table="scores_test")
     back = maintenance.database_export(spark, source, url=url, table="scores_test")
+    assert back.rdd.getNumPartitions() == 4  # read back in ranges of entity_id
     expected = tables.scores(tables.warehouse(spark, source))
     assert back.columns == expected.columns
     assert rows_of(back) == rows_of(expected)
@@ -171,3 +172,16 @@ def test_running_totals_same_with_and_without_hot_page_splitting(spark, data_dir
     split = ts.cumulative_activity(events, partitions=64)   # the most edited page counts as hot
     whole = ts.cumulative_activity(events, partitions=1)    # no page is hot
     assert rows_of(split) == rows_of(whole)
+
+
+def test_resume_overwrites_an_unrecorded_partial(spark, sharded_source, tmp_path):
+    state = str(tmp_path / "state")
+    maintenance.resumable_history_ingest(spark, sharded_source, state, max_shards=1)
+    # A crash mid-shard: the second shard's output exists (wrong) but was never recorded.
+    junk = spark.createDataFrame([(1, (None, None, "x"), 100, 100, 100)],
+                                 "entity_id long, latest struct<time_stamp:timestamp,rev_id:long,entity_title:string>, "
+                                 "reverts long, bots long, nofedits long")
+    junk.write.mode("overwrite").parquet(os.path.join(state, "partials",
+                                                      "shard=enwiki-20190901-stub-meta-history2.xml.gz"))
+    final = maintenance.resumable_history_ingest(spark, sharded_source, state)
+    assert rows_of(final) == [(1, "Renamed", 1, 1, 2), (2, "Page 2", 0, 0, 1)]
