@@ -185,3 +185,12 @@ def test_resume_overwrites_an_unrecorded_partial(spark, sharded_source, tmp_path
                                                       "shard=enwiki-20190901-stub-meta-history2.xml.gz"))
     final = maintenance.resumable_history_ingest(spark, sharded_source, state)
     assert rows_of(final) == [(1, "Renamed", 1, 1, 2), (2, "Page 2", 0, 0, 1)]
+
+
+def test_salted_edit_facts_equal_a_plain_join_on_real_data(spark, data_dir):
+    from editwars.operators.skew import join_key_totals
+    wh = tables.warehouse(spark, os.path.join(data_dir, "sf0.01"))
+    edits, totals = tables.revisions(wh), tables.page_totals(wh).select("entity_id", "reverts", "bots", "nofedits")
+    salted = join_key_totals(edits, totals, "entity_id", "nofedits", partitions=64)  # the busiest page is hot
+    plain = edits.join(totals, "entity_id").select(*salted.columns)
+    assert rows_of(salted) == rows_of(plain)
