@@ -194,3 +194,12 @@ def test_salted_edit_facts_equal_a_plain_join_on_real_data(spark, data_dir):
     salted = join_key_totals(edits, totals, "entity_id", "nofedits", partitions=64)  # the busiest page is hot
     plain = edits.join(totals, "entity_id").select(*salted.columns)
     assert rows_of(salted) == rows_of(plain)
+
+
+def test_top_infoboxes_with_offset_match_brute_force(spark, data_dir):
+    from editwars.plans import infoboxes
+    source = os.path.join(data_dir, "sf0.01")
+    stats = infoboxes.infobox_stats(spark, source).collect()
+    ranked = sorted(stats, key=lambda r: (-r["count"], r.infobox))
+    got = infoboxes.top_infoboxes(spark, source, by="count", n=5, offset=1).orderBy("rank").collect()
+    assert [(r["rank"], r.infobox) for r in got] == [(i + 2, r.infobox) for i, r in enumerate(ranked[1:6])]
