@@ -203,3 +203,12 @@ def test_top_infoboxes_with_offset_match_brute_force(spark, data_dir):
     ranked = sorted(stats, key=lambda r: (-r["count"], r.infobox))
     got = infoboxes.top_infoboxes(spark, source, by="count", n=5, offset=1).orderBy("rank").collect()
     assert [(r["rank"], r.infobox) for r in got] == [(i + 2, r.infobox) for i, r in enumerate(ranked[1:6])]
+
+
+def test_host_lookup_is_exact(spark, data_dir):
+    from editwars.plans import citations
+    source = os.path.join(data_dir, "sf0.01")
+    host = citations.host_ratings(spark, source).orderBy("host").first().host
+    assert citations.host_lookup(spark, source, host).count() == 1
+    assert citations.host_lookup(spark, source, f" {host} ").count() == 0
+    assert citations.host_lookup(spark, source, host.upper()).count() == (1 if host == host.upper() else 0)
