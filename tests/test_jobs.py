@@ -212,3 +212,13 @@ def test_host_lookup_is_exact(spark, data_dir):
     assert citations.host_lookup(spark, source, host).count() == 1
     assert citations.host_lookup(spark, source, f" {host} ").count() == 0
     assert citations.host_lookup(spark, source, host.upper()).count() == (1 if host == host.upper() else 0)
+
+
+def test_metric_range_on_reverts_is_inclusive(spark, data_dir):
+    from editwars.plans import citations
+    source = os.path.join(data_dir, "sf0.01")
+    scored = citations.scored_citations(spark, source).collect()
+    lo, hi = sorted({r.reverts for r in scored})[1], sorted({r.reverts for r in scored})[-2]
+    got = citations.metric_range_citations(spark, source, col="reverts", lo=lo, hi=hi)
+    expected = sorted((r.entity_id, r.pos) for r in scored if r.reverts is not None and lo <= r.reverts <= hi)
+    assert sorted((r.entity_id, r.pos) for r in got.collect()) == expected
