@@ -222,3 +222,16 @@ def test_metric_range_on_reverts_is_inclusive(spark, data_dir):
     got = citations.metric_range_citations(spark, source, col="reverts", lo=lo, hi=hi)
     expected = sorted((r.entity_id, r.pos) for r in scored if r.reverts is not None and lo <= r.reverts <= hi)
     assert sorted((r.entity_id, r.pos) for r in got.collect()) == expected
+
+
+def test_relevant_citations_with_one_deviation(spark, data_dir):
+    import statistics
+
+    from editwars.plans import citations
+    source = os.path.join(data_dir, "sf0.01")
+    scored = citations.scored_citations(spark, source).collect()
+    vals = [r.reverts for r in scored if r.reverts is not None]
+    cut = statistics.mean(vals) + statistics.stdev(vals)
+    got = citations.relevant_citations(spark, source, k=1.0)
+    assert sorted((r.entity_id, r.pos) for r in got.collect()) == \
+        sorted((r.entity_id, r.pos) for r in scored if r.reverts is not None and r.reverts > cut)
