@@ -235,3 +235,14 @@ def test_relevant_citations_with_one_deviation(spark, data_dir):
     got = citations.relevant_citations(spark, source, k=1.0)
     assert sorted((r.entity_id, r.pos) for r in got.collect()) == \
         sorted((r.entity_id, r.pos) for r in scored if r.reverts is not None and r.reverts > cut)
+
+
+def test_top_articles_of_one_month_by_edits(spark, data_dir):
+    import datetime as dt
+
+    source = os.path.join(data_dir, "sf0.01")
+    month = dt.datetime(2019, 8, 1, tzinfo=dt.timezone.utc)
+    titled = timeseries.titled_monthly_activity(spark, source).where(F.col("month") == F.lit(month)).collect()
+    expected = sorted(titled, key=lambda r: (-r.edits, r.entity_id))[:3]
+    got = timeseries.top_articles_by_month(spark, source, by="edits", n=3, month=month).orderBy("rank").collect()
+    assert [(r["rank"], r.entity_id, r.edits) for r in got] == [(i + 1, r.entity_id, r.edits) for i, r in enumerate(expected)]
