@@ -246,3 +246,25 @@ def test_top_articles_of_one_month_by_edits(spark, data_dir):
     expected = sorted(titled, key=lambda r: (-r.edits, r.entity_id))[:3]
     got = timeseries.top_articles_by_month(spark, source, by="edits", n=3, month=month).orderBy("rank").collect()
     assert [(r["rank"], r.entity_id, r.edits) for r in got] == [(i + 1, r.entity_id, r.edits) for i, r in enumerate(expected)]
+
+
+@pytest.mark.parametrize("grain", ["day", "year"])
+def test_activity_change_other_grains(spark, data_dir, grain):
+    import datetime as dt
+
+    source = os.path.join(data_dir, "sf0.001")
+    rollup = {"day": timeseries.daily_activity, "year": timeseries.yearly_activity}[grain](spark, source).collect()
+    by_page = {}
+    for r in rollup:
+        by_page.setdefault(r.entity_id, {})[r[grain]] = r.edits
+
+    def previous(b):
+        return b - dt.timedelta(days=1) if grain == "day" else b.replace(year=b.year - 1)
+
+    expected = set()
+    for page, buckets in by_page.items():
+        first = min(buckets)
+        for b, e in buckets.items():
+            expected.add((page, b, None if b == first else e - buckets.get(previous(b), 0)))
+    got = {(r.entity_id, r.bucket, r.edits_change) for r in timeseries.activity_change(spark, source, grain).collect()}
+    assert got == expected
