@@ -268,3 +268,14 @@ def test_activity_change_other_grains(spark, data_dir, grain):
             expected.add((page, b, None if b == first else e - buckets.get(previous(b), 0)))
     got = {(r.entity_id, r.bucket, r.edits_change) for r in timeseries.activity_change(spark, source, grain).collect()}
     assert got == expected
+
+
+def test_entity_history_year_bounds(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.01")
+    events = timeseries.edit_events(spark, source).collect()
+    ids = sorted({r.entity_id for r in events})[:3]
+    got = timeseries.entity_history(spark, source, ids=ids, after_year=2005, before_year=2012).collect()
+    expected = sorted((r.entity_id, r.rev_id) for r in events
+                      if r.entity_id in ids and 2005 < r.date_holder.year < 2012)
+    assert sorted((r.entity_id, r.rev_id) for r in got) == expected
+    assert timeseries.entity_history(spark, source, ids=[-1]).count() == 0
