@@ -279,3 +279,21 @@ def test_entity_history_year_bounds(spark, data_dir):
                       if r.entity_id in ids and 2005 < r.date_holder.year < 2012)
     assert sorted((r.entity_id, r.rev_id) for r in got) == expected
     assert timeseries.entity_history(spark, source, ids=[-1]).count() == 0
+
+
+def test_category_stats_min_count(spark, data_dir):
+    from collections import defaultdict
+
+    from editwars.plans import infoboxes
+    source = os.path.join(data_dir, "sf0.01")
+    wh = tables.warehouse(spark, source)
+    scores = {r.entity_id: r for r in tables.scores(wh).collect()}
+    members = defaultdict(list)
+    for a in tables.articles(wh).collect():
+        if a.entity_id in scores:
+            for c in set(a.categories):
+                members[c].append(scores[a.entity_id])
+    expected = {c: (len(v), sum(s.reverts for s in v) / len(v)) for c, v in members.items() if len(v) >= 3}
+    got = {r.category: (r["count"], r.reverts_av) for r in infoboxes.category_stats(spark, source, min_count=3).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[c][0] == expected[c][0] and abs(got[c][1] - expected[c][1]) < 1e-9 for c in got)
