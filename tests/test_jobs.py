@@ -297,3 +297,18 @@ def test_category_stats_min_count(spark, data_dir):
     got = {r.category: (r["count"], r.reverts_av) for r in infoboxes.category_stats(spark, source, min_count=3).collect()}
     assert got.keys() == expected.keys()
     assert all(got[c][0] == expected[c][0] and abs(got[c][1] - expected[c][1]) < 1e-9 for c in got)
+
+
+def test_shard_selection_other_date(spark, data_dir):
+    import re
+
+    import pandas as pd
+    source = os.path.join(data_dir, "sf0.01")
+    names = pd.read_parquet(os.path.join(source, "dump_files.parquet")).file_name
+    hist_re = re.compile(r"enwiki-20190801-stub-meta-history(\d+)\.xml\.gz")
+    art_re = re.compile(r"enwiki-20190801-pages-articles-multistream(\d+)\.xml-p[^/]*\.bz2")
+    expected = sorted([(n, "history", int(m.group(1))) for n in names if (m := hist_re.fullmatch(n))]
+                      + [(n, "articles", int(m.group(1))) for n in names if (m := art_re.fullmatch(n))])
+    got = ingest.dump_shard_selection(spark, source, dump_date="20190801").collect()
+    assert sorted((r.file_name, r.kind, r.shard) for r in got) == expected
+    assert expected
