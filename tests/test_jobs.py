@@ -312,3 +312,13 @@ def test_shard_selection_other_date(spark, data_dir):
     got = ingest.dump_shard_selection(spark, source, dump_date="20190801").collect()
     assert sorted((r.file_name, r.kind, r.shard) for r in got) == expected
     assert expected
+
+
+@pytest.mark.parametrize("by", ["host_count", "reverts_av"])
+def test_top_hosts_other_orders(spark, data_dir, by):
+    from editwars.plans import citations
+    source = os.path.join(data_dir, "sf0.01")
+    stats = citations.host_stats(spark, source).collect()
+    expected = [r.host for r in sorted(stats, key=lambda r: (-r[by], r.host))[:10]]
+    got = citations.top_hosts(spark, source, by=by, n=10).orderBy("rank").collect()
+    assert [r.host for r in got] == expected and [r["rank"] for r in got] == list(range(1, 11))
