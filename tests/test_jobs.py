@@ -322,3 +322,15 @@ def test_top_hosts_other_orders(spark, data_dir, by):
     expected = [r.host for r in sorted(stats, key=lambda r: (-r[by], r.host))[:10]]
     got = citations.top_hosts(spark, source, by=by, n=10).orderBy("rank").collect()
     assert [r.host for r in got] == expected and [r["rank"] for r in got] == list(range(1, 11))
+
+
+def test_sample_other_fraction_and_seed(spark, data_dir):
+    import hashlib
+
+    from editwars.plans import citations
+    source = os.path.join(data_dir, "sf0.01")
+    scored = citations.scored_citations(spark, source).collect()
+    expected = sorted((r.entity_id, r.pos) for r in scored
+                      if int(hashlib.md5(f"7:{r.entity_id}:{r.pos}".encode()).hexdigest()[:8], 16) / 2 ** 32 < 0.35)
+    got = citations.sample_citations(spark, source, fraction=0.35, seed=7).collect()
+    assert sorted((r.entity_id, r.pos) for r in got) == expected
