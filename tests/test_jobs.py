@@ -334,3 +334,19 @@ def test_sample_other_fraction_and_seed(spark, data_dir):
                       if int(hashlib.md5(f"7:{r.entity_id}:{r.pos}".encode()).hexdigest()[:8], 16) / 2 ** 32 < 0.35)
     got = citations.sample_citations(spark, source, fraction=0.35, seed=7).collect()
     assert sorted((r.entity_id, r.pos) for r in got) == expected
+
+
+def test_histogram_five_bins_on_real_data(spark, data_dir):
+    import statistics
+
+    from editwars.plans import citations
+    source = os.path.join(data_dir, "sf0.01")
+    scored = citations.scored_citations(spark, source).collect()
+    mean = statistics.mean(r.reverts for r in scored)
+    vals = [r.ratio for r in scored if r.reverts > mean and r.title is not None and r.ratio is not None]
+    lo, hi = min(vals), max(vals)
+    w = (hi - lo) / 5
+    counts = [sum(1 for v in vals if lo + (b - 1) * w <= v and (v < lo + b * w or (b == 5 and v <= hi)))
+              for b in range(1, 6)]
+    got = citations.ratio_histogram(spark, source, bins=5).orderBy("bin").collect()
+    assert [r["count"] for r in got] == counts and sum(counts) == len(vals)
