@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from editwars.llm import bpe, credentials, embeddings, htmltext, mixing, phrases, quality, sharding
+from editwars.llm import bpe, credentials, embeddings, htmltext, mixing, passages, phrases, quality, sharding, shingles
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -66,3 +66,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and component of every embedding."""
     return embeddings.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document by its word shingles."""
+    return shingles.near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of every document without its repeated passages."""
+    kept = passages.remove_repeats(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
