@@ -77,30 +77,34 @@ def repeated_spans(suffixes: DataFrame, window: int) -> DataFrame:
     """Stretches of words (doc_id, start, end) covered by suffixes that share a deep node with another."""
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
+        # Of the group that the last batch ended in: one suffix per node, and whether it has been reported.
+        open_group, seen = None, [np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, bool)]
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = (pa.concat_tables([kept, rows]) if kept else rows).combine_chunks()
-            if not rows.num_rows:
+            if not batch.num_rows:
                 continue
-            group = rows["group"].to_numpy()
-            paths = rows["paths"].combine_chunks()
-            paths = paths.chunk(0) if isinstance(paths, pa.ChunkedArray) else paths
-            sizes = paths.value_lengths().to_numpy()
-            node = scramble(np.repeat(group, sizes).view(np.uint64)) ^ paths.flatten().to_numpy().view(np.uint32)
-            order = np.argsort(node)
+            group, ids, first, paths = batch.columns
+            group, sizes = group.to_numpy(), paths.value_lengths().to_numpy()
+            if group[0] != open_group:
+                seen = [column[:0] for column in seen]
+            path = paths.flatten().to_numpy().view(np.uint32)
+            place = np.arange(len(path)) + np.repeat(first.to_numpy() - np.cumsum(sizes) + sizes, sizes)
+            node, doc, place, told = map(np.concatenate, zip(seen, (
+                scramble(np.repeat(group, sizes).view(np.uint64)) ^ path, np.repeat(ids.to_numpy(), sizes), place,
+                np.zeros(len(path), bool))))
+            order = np.argsort(node, kind="stable")
             same = node[order][1:] == node[order][:-1]
             repeated = np.zeros(len(node), bool)
             repeated[order] = np.r_[False, same] | np.r_[same, False]
-            row = np.repeat(np.arange(len(group)), sizes)
-            place = np.arange(len(node)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(rows["first"].to_numpy(), sizes)
-            hit = np.flatnonzero(repeated)
+            hit = np.flatnonzero(repeated & ~told)
             if len(hit):
-                new = np.r_[True, (row[hit][1:] != row[hit][:-1]) | (hit[1:] != hit[:-1] + 1)]
-                begins, ends = hit[new], hit[np.r_[new[1:], True]]
-                yield pa.RecordBatch.from_arrays([pa.array(rows["doc_id"].to_numpy()[row[begins]]), pa.array(place[begins].astype(np.int32)),
-                                                  pa.array((place[ends] + window).astype(np.int32))], ["doc_id", "start", "end"])
-            kept = rows.filter(pa.array(group == group[-1]))
+                new = np.r_[True, (doc[hit][1:] != doc[hit][:-1]) | (place[hit][1:] != place[hit][:-1] + 1)]
+                yield pa.RecordBatch.from_arrays([pa.array(doc[hit][new]), pa.array(place[hit][new].astype(np.int32)),
+                                                  pa.array((place[hit][np.r_[new[1:], True]] + window).astype(np.int32))],
+                                                 ["doc_id", "start", "end"])
+            last = np.r_[np.full(len(seen[0]), group[0] == group[-1]), np.repeat(group == group[-1], sizes)]
+            firsts = order[np.r_[True, ~same]]
+            firsts = firsts[last[firsts]]
+            open_group, seen = group[-1], [node[firsts], doc[firsts], place[firsts], (repeated | told)[firsts]]
 
     return (suffixes.repartition(shuffle_partitions(suffixes), "group").sortWithinPartitions("group")
             .mapInArrow(spans, "doc_id long, start int, end int"))

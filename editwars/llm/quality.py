@@ -16,7 +16,6 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StringType
 
@@ -84,21 +83,21 @@ def voted(texts: pa.Array) -> pa.Array:
     return pa.array([votes(text.as_py() or "") for text in texts], pa.string())
 
 
-def estimate(patterns: dict[str, int], prior: float = 0.8, trust: float = 0.2, steps: int = 100) -> dict[str, float]:
+def estimate(patterns: dict[str, int], prior: float = 0.8, trust: float = 0.5, steps: int = 100) -> dict[str, float]:
     """Probability of being good for every vote pattern, by expectation-maximisation.
 
-    Each labeller has its own rates of good, bad and no votes among good and
-    among bad documents. They start from the belief that a vote is right four
-    times out of five, which also counts as much as ``trust`` times the
-    documents, so that the two groups cannot drift to another meaning. Texts
+    Each labeller has its own rates of good and bad votes among good and among
+    bad documents; having no opinion tells nothing. They start from the belief that good documents rarely get
+    a bad vote and bad ones often do, which also counts as much as ``trust``
+    times the documents, so that the two groups cannot swap their meaning. Texts
     without words are bad beyond doubt and take no part.
     """
     names = sorted(set(patterns) - {BAD * LABELLERS})
     if not names:
         return dict.fromkeys(patterns, 0.0)
     counts = np.array([patterns[p] for p in names], float)
-    cast = np.array([[[v == kind for kind in (GOOD, BAD, NONE)] for v in p] for p in names], float)
-    rates = belief = np.array([[0.6, 0.15, 0.25], [0.15, 0.6, 0.25]])[:, None, :].repeat(cast.shape[1], 1)
+    cast = np.array([[[v == kind for kind in (GOOD, BAD)] for v in p] for p in names], float)
+    rates = belief = np.array([[0.999, 0.001], [0.85, 0.15]])[:, None, :].repeat(cast.shape[1], 1)
     share = np.array([prior, 1 - prior])
     for _ in range(steps):
         likely = np.log(share) + np.einsum("plk,clk->pc", cast, np.log(rates))
@@ -110,11 +109,20 @@ def estimate(patterns: dict[str, int], prior: float = 0.8, trust: float = 0.2, s
     return dict.fromkeys(patterns, 0.0) | dict(zip(names, good.tolist()))
 
 
-def word_features(word: str) -> tuple[int, int, int]:
-    """Hashed features of one word: the word itself, its shape, and its ending."""
-    shape = regex.sub(r"\p{N}+", "0", regex.sub(r"\p{Lu}?\p{Ll}+|\p{Lo}+", "a", regex.sub(r"\p{Lu}{2,}", "A", word)))
-    return tuple(1 + crc32(kind + part.encode()) % (BUCKETS - 1) for kind, part in
-                 ((b"w", word.lower()), (b"s", shape[:12]), (b"e", word[-2:] if not word[-1].isalpha() else "a")))
+class WordFeatures(dict):
+    """Hashed features of every word met: the word itself, its letter case, and how it ends."""
+
+    def __missing__(self, word: str) -> tuple[int, int, int]:
+        if len(self) > 300_000:
+            self.clear()
+        case = "upper" if word.isupper() and len(word) > 2 else "letters" if word[:1].isalpha() else word[:2]
+        ending = "letter" if word[-1].isalpha() else word[-2:]
+        found = self[word] = tuple(1 + crc32((kind + part).encode()) % (BUCKETS - 1)
+                                   for kind, part in (("w", word.lower()), ("c", case), ("e", ending)))
+        return found
+
+
+FEATURES = WordFeatures()
 
 
 def featurised(text: Column) -> Column:
@@ -125,7 +133,7 @@ def featurised(text: Column) -> Column:
         rows = []
         for text in texts:
             words = (text.as_py() or "").split()
-            found = [f for w in words for f in word_features(w)] + [REPEATED] * sum(map(eq, words, words[1:]))
+            found = [f for w in words for f in FEATURES[w]] + [REPEATED] * sum(map(eq, words, words[1:]))
             at, count = np.unique(np.array(found, np.int32), return_counts=True)
             rows.append({"at": at.tolist(), "value": (count / (len(words) + PADDING)).tolist()})
         return pa.array(rows, pa.struct([("at", pa.list_(pa.int32())), ("value", pa.list_(pa.float32()))]))
@@ -133,7 +141,7 @@ def featurised(text: Column) -> Column:
     return features(text)
 
 
-def fit(at: list[np.ndarray], value: list[np.ndarray], good: np.ndarray, steps: int = 100, rate: float = 0.5) -> np.ndarray:
+def fit(at: list[np.ndarray], value: list[np.ndarray], good: np.ndarray, steps: int = 300, rate: float = 1.0) -> np.ndarray:
     """Weights of a logistic scorer for soft labels; the last one is the bias."""
     weights = np.zeros(BUCKETS + 1)
     if not len(good):
@@ -160,7 +168,7 @@ class WordScores(dict):
     def __missing__(self, word: str) -> float:
         if len(self) > 500_000:
             self.clear()
-        score = self[word] = float(sum(self.weights[f] for f in word_features(word)))
+        score = self[word] = float(sum(self.weights[f] for f in FEATURES[word]))
         return score
 
 
@@ -199,7 +207,7 @@ def scored(text: Column, weights: np.ndarray) -> Column:
     return score(text)
 
 
-def classify(docs: DataFrame, threshold: float = 0.5, sample: int = 2000, seed: int = 0) -> DataFrame:
+def classify(docs: DataFrame, threshold: float = 0.75, sample: int = 2000, seed: int = 0) -> DataFrame:
     """``docs`` with ``quality`` (0 to 1) and ``keep`` (quality of at least ``threshold``).
 
     Trains on the same documents. Equal texts get equal scores. Extra columns

@@ -2,8 +2,8 @@
 
 Two sets as similar as asked must share one of their first few tokens under
 any common order of all tokens. Documents are indexed under one order; pairs
-that meet there must also share a first token under two further orders, and a
-parity sketch bounds how much their sets can differ. Shingles that very many
+that meet there must also share a first token under two further orders, and
+counters of their tokens bound how much the sets can differ. Shingles that very many
 documents share come last in every order. Pairs that pass all
 filters form clusters, and within each the sets are compared exactly.
 """
@@ -25,7 +25,7 @@ from editwars.operators.skew import shuffle_partitions
 WORDS = 3
 PERCENT = 90
 ORDERS = tuple(map(np.uint64, (0x2545F4914F6CDD1D, 0xD1342543DE82EF95, 0xAF251AF3B0F025B5)))
-SKETCH = 4  # 64-bit numbers in the sketch that travels with the index
+SKETCH = 4  # 64-bit numbers, of 16 counters each, in the sketch that travels with the index
 LATE = np.uint64(1 << 63)
 
 
@@ -44,10 +44,17 @@ def needed(total: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * total // (100 + percent))
 
 
-def parity(tokens: np.ndarray, width: int) -> np.ndarray:
-    """Which of ``64 * width`` buckets hold an odd number of tokens. Each token by which two sets differ flips one."""
-    odd = np.bincount((tokens % np.uint64(64 * width)).astype(np.int64), minlength=64 * width) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+def counters(tokens: np.ndarray, width: int) -> np.ndarray:
+    """Tokens per bucket, modulo 16, packed into ``width`` 64-bit numbers. Each token by which two sets differ moves one by 1."""
+    counts = np.bincount((tokens % np.uint64(16 * width)).astype(np.int64), minlength=16 * width) & 15
+    return (counts[::2] | counts[1::2] << 4).astype(np.uint8).view(np.uint64)
+
+
+def least_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """By how many tokens two sets differ at least, from their counters."""
+    x, y = a.view(np.uint8), b.view(np.uint8)
+    low, high = (x - y) & 15, ((x >> 4) - (y >> 4)) & 15
+    return (np.minimum(low, 16 - low) + np.minimum(high, 16 - high)).sum(1, dtype=np.int64)
 
 
 def profiles(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -70,7 +77,7 @@ def profiles(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) ->
                                   for order in ORDERS)
                 masks = [np.bitwise_or.reduce(np.uint64(1) << (o & np.uint64(63))) for o in others]
                 out.append((doc_id, n, hashlib.blake2b(s.tobytes(), digest_size=16).digest(), first.view(np.int64),
-                            np.r_[parity(s, SKETCH), np.array(masks, np.uint64)].view(np.int64)))
+                            np.r_[counters(s, SKETCH), np.array(masks, np.uint64)].view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)] if out
                                              else [pa.array([], f.type) for f in schema], schema=schema)
 
@@ -91,8 +98,7 @@ def close_pairs(token: np.ndarray, n: np.ndarray, sketch: np.ndarray, percent: i
         near = (token[row] == token[other]) & (percent * n[other] <= 100 * n[row])
         row, other = row[near], other[near]
         total = n[row] + n[other]
-        apart = np.bitwise_count(sketch[row] ^ sketch[other]).sum(1, dtype=np.int64)
-        passed = apart <= total - 2 * needed(total, percent)
+        passed = least_apart(sketch[row], sketch[other]) <= total - 2 * needed(total, percent)
         if masks is not None:
             passed &= (masks[row] & masks[other]).all(1)
         pairs.append((row[passed], other[passed]))
@@ -138,7 +144,7 @@ def verified(percent: int, words: int):
         order = np.lexsort((ids, n))
         ids, n, sets = ids[order], n[order], [sets[i] for i in order]
         width = int(min(64, 2 ** np.ceil(np.log2(max(1, n.max() / 32)))))
-        a, b = close_pairs(np.zeros(len(n)), n, np.stack([parity(s, width) for s in sets]), percent)
+        a, b = close_pairs(np.zeros(len(n)), n, np.stack([counters(s, width) for s in sets]), percent)
         parent = list(range(len(n)))
 
         def top(x: int) -> int:
