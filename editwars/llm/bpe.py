@@ -22,7 +22,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 # The split pattern published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 
 
 def read_ranks(path: str) -> list[bytes]:

@@ -44,7 +44,7 @@ class WordTraits(dict):
     """What the labellers look for in a word, worked out once per word."""
 
     def __missing__(self, word: str) -> np.ndarray:
-        if len(self) > 300_000:
+        if len(self) > 30_000:
             self.clear()
         bare = word.rstrip(MARKS)
         traits = self[word] = np.array([
@@ -113,7 +113,7 @@ class WordFeatures(dict):
     """Hashed features of every word met: the word itself, its letter case, and how it ends."""
 
     def __missing__(self, word: str) -> tuple[int, int, int]:
-        if len(self) > 300_000:
+        if len(self) > 30_000:
             self.clear()
         case = "upper" if word.isupper() and len(word) > 2 else "letters" if word[:1].isalpha() else word[:2]
         ending = "letter" if word[-1].isalpha() else word[-2:]
@@ -166,7 +166,7 @@ class WordScores(dict):
         self.weights = weights
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         score = self[word] = float(sum(self.weights[f] for f in FEATURES[word]))
         return score
