@@ -10,10 +10,6 @@ from editwars.functions.wikitext import has_host
 from editwars.operators.ordering import desc_then_asc, global_index, top_n, top_n_per_group
 from editwars.operators.skew import stats_of
 
-# Stop-word lists up to this size are shipped to tasks as one subquery value;
-# longer lists are applied with a join instead.
-MAX_INLINE_STOPWORDS = 10_000
-
 
 def tokenize_titles(scored: DataFrame) -> DataFrame:
     """Word tokens of every non-null citation title."""
@@ -24,26 +20,19 @@ def tokenize_titles(scored: DataFrame) -> DataFrame:
 def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, extra: tuple = ()) -> DataFrame:
     """Drop stop words, placeholder words, ``extra`` words and the row's host words.
 
-    Order and repeats of the remaining tokens are kept.
+    Order and repeats of the remaining tokens are kept. Tokens are exploded,
+    anti-joined with the list and put together again, whatever its length.
     """
     words = stopwords.select("word").union(
         tokens.sparkSession.createDataFrame([(w,) for w in (*PLACEHOLDER_WORDS, *extra)], "word string"))
     own = host_words(F.col("host"))
-    size = words.limit(MAX_INLINE_STOPWORDS + 1).count()
-    if size <= MAX_INLINE_STOPWORDS:
-        # The list is projected first: a lambda may reference a column but not a subquery.
-        stop = stats_of(words, stop=F.collect_set("word"))["stop"]
-        return tokens.withColumn("_stop", stop).withColumn(
-            "tokens", F.filter("tokens", lambda t: ~F.array_contains(F.col("_stop"), t)
-                               & ~F.array_contains(own, t))).drop("_stop")
-    # Large lists: explode, anti-join, and regroup tokens in their original order.
     keyed = tokens.withColumn("_own", own)
     exploded = keyed.select("entity_id", "pos", "host", "_own", F.posexplode("tokens").alias("_i", "t"))
     kept = exploded.join(words.withColumnRenamed("word", "t"), "t", "left_anti") \
         .where(~F.array_contains(F.col("_own"), F.col("t")))
     regrouped = kept.groupBy("entity_id", "pos").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_i", "t"))), lambda s: s["t"]).alias("tokens"))
-    return tokens.select("entity_id", "pos", "host").join(regrouped, ["entity_id", "pos"], "left") \
+    return tokens.drop("tokens").join(regrouped, ["entity_id", "pos"], "left") \
         .withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>")))
 
 

@@ -43,10 +43,6 @@ def revision_frequency(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("count_u"))
 
 
-# Hot pages are split into at most this many time ranges for running totals.
-MAX_CHUNKS = 256
-
-
 def cumulative_activity(events: DataFrame, partitions: int | None = None) -> DataFrame:
     """Running reverts, bot hits and edits per page, in (date_holder, rev_id) order.
 
@@ -54,22 +50,26 @@ def cumulative_activity(events: DataFrame, partitions: int | None = None) -> Dat
     all of them. A running sum over a page's whole history would put the most
     edited page in one task, so the sum is taken in two levels. Pages holding
     more than 1/partitions of all events (at most ``partitions`` of them) are
-    cut into time ranges at approximate quantiles of their edit times; every
-    other page is one range. Each range's totals give its starting offset
-    (a window over at most MAX_CHUNKS rows per page), and a window within the
+    cut into time ranges at approximate quantiles of their edit times, as many
+    as their share of the events fills partitions; every other page is one
+    range. Each range's totals give its starting offset
+    (a window over at most ``partitions`` + 1 rows per page), and a window within the
     range adds the running part. Range boundaries are edit times, so ties
     never straddle two ranges and the result is exact whatever the quantiles.
     """
     parts = partitions or shuffle_partitions(events)
-    chunks = max(2, min(parts, MAX_CHUNKS))
+    chunks = max(2, parts)
     t = F.unix_micros("date_holder")
     sizes = events.groupBy("entity_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = with_stats(sizes, _total=F.sum("_n")).where(F.col("_n") * F.lit(parts) > F.col("_total")).select("entity_id")
+    hot = with_stats(sizes, _total=F.sum("_n")).where(F.col("_n") * F.lit(parts) > F.col("_total")).select(
+        "entity_id", F.ceil(F.col("_n") * F.lit(parts) / F.col("_total")).alias("_ranges"))
     cuts = [i / chunks for i in range(1, chunks)]
-    bounds = (events.join(F.broadcast(hot), "entity_id", "left_semi")
-              .groupBy("entity_id").agg(F.percentile_approx(t, cuts, 1000).alias("_bounds")))
+    bounds = (events.join(F.broadcast(hot), "entity_id")
+              .groupBy("entity_id").agg(F.percentile_approx(t, cuts, max(1000, 10 * chunks)).alias("_bounds"),
+                                        F.max("_ranges").alias("_ranges")))
     e = events.join(F.broadcast(bounds), "entity_id", "left").withColumn(
-        "_chunk", F.coalesce(F.size(F.filter("_bounds", lambda b: b < t)), F.lit(0))).drop("_bounds")
+        "_chunk", F.when(F.col("_bounds").isNull(), 0).otherwise(
+            F.floor(F.size(F.filter("_bounds", lambda b: b < t)) * F.col("_ranges") / chunks))).drop("_bounds", "_ranges")
     per_chunk = e.groupBy("entity_id", "_chunk").agg(
         F.sum("reverts_ind").alias("_dr"), F.sum("bots_ind").alias("_db"), F.count(F.lit(1)).alias("_de"))
     before = Window.partitionBy("entity_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

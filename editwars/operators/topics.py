@@ -27,7 +27,8 @@ def topic_documents(tokens: DataFrame, bow: DataFrame, vocabulary: DataFrame) ->
     terms = [r["term"] for r in vocabulary.orderBy("index").select("term").collect()]
     nonempty = bow.where(F.size("indices") > 0).select("entity_id", "pos")
     docs = tokens.join(nonempty, ["entity_id", "pos"], "left_semi")
-    model = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
+    # A model needs a term even when the vocabulary, and so the document table, is empty.
+    model = CountVectorizerModel.from_vocabulary(terms or [""], inputCol="tokens", outputCol="features")
     return model.transform(docs)
 
 

@@ -82,6 +82,18 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def folder_state(spark: SparkSession, path: str) -> frozenset[tuple[str, int, int]]:
+    """Name, size and modification time of every file below a folder."""
+    fs, p = _hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return frozenset()
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return frozenset(found)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _hadoop_fs(spark, path)
     return fs.exists(p)

@@ -3,9 +3,10 @@
 Jobs write their tables under one root folder. By default the root lies in
 the cluster's shared scratch folder, the one named by ``spark.checkpoint.dir``,
 so that every executor can read what another wrote and a lost executor never
-takes a table with it. A ``Warehouse`` builds each derived table at most once
-per Spark application and source folder, then serves it by reading the stored
-Parquet back, which also cuts the lineage of long plans.
+takes a table with it. A ``Warehouse`` builds each derived table once per Spark
+application and state of the source folder, then serves it by reading the
+stored Parquet back, which also cuts the lineage of long plans. When a file of
+the source folder is added, removed or rewritten, tables are built anew.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from editwars.sources import tables as raw
-from editwars.sources.sinks import VersionedTable
+from editwars.sources.sinks import VersionedTable, folder_state
 
-# (application id, table folder) -> folder of the version built in that application.
-_BUILT: dict[tuple[str, str], str] = {}
+# (application id, table folder) -> source files it was built from, and folder of that version.
+_BUILT: dict[tuple[str, str], tuple[frozenset, str]] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -56,7 +57,7 @@ class Warehouse:
 
     def ensure(self, name: str, write: Callable[[str], None], rebuild: bool = False,
                versioned: bool = True) -> str:
-        """Build table ``name`` with ``write(folder)`` unless built in this application.
+        """Build table ``name`` with ``write(folder)`` unless built in this application from the same source files.
 
         Every build writes a new version folder (``v=N``) of the table, so a
         rebuild never deletes files that an earlier, still lazy, result reads;
@@ -65,14 +66,15 @@ class Warehouse:
         in place.
         """
         key = (self._app, self.path(name))
-        if rebuild or key not in _BUILT:
+        state = folder_state(self.spark, self.source_dir)
+        if rebuild or key not in _BUILT or _BUILT[key][0] != state:
             target = self.path(name)
             if versioned:
                 versions = VersionedTable(self.spark, self.path(name)).versions()
                 target = os.path.join(self.path(name), f"v={versions[-1] + 1 if versions else 0}")
             write(target)
-            _BUILT[key] = target
-        return _BUILT[key]
+            _BUILT[key] = state, target
+        return _BUILT[key][1]
 
     def stored(self, name: str, build: Callable[[], DataFrame], rebuild: bool = False) -> DataFrame:
         """Table ``name``: built and written on first use (or when asked), then read back."""
