@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,38 +24,48 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
-def phrase_ends(codes: np.ndarray) -> np.ndarray:
-    """End positions of the dictionary phrases of a text given as code points.
+Parsed = tuple[np.ndarray, dict[int, int]]
+
+
+def parse(codes: np.ndarray, like: Parsed | None = None, common: int = 0) -> Parsed:
+    """End positions of the dictionary phrases of a text given as code points, and the dictionary.
 
     The dictionary is a trie of numbered nodes; a step takes constant time
     whatever the length of the phrase. A phrase cut off by the end of the
-    text is left out: it has occurred before.
+    text is left out: it has occurred before. When ``like`` is the result for
+    a text with the same first ``common`` code points, its phrases up to there
+    are taken over; the trie holds them in their order.
     """
-    children: dict[int, int] = {}
+    kept = int(np.searchsorted(like[0], common, "right")) if like else 0
+    ends = like[0][:kept].tolist() if like else []
+    children = dict(islice(like[1].items(), kept)) if like else {}
     child = children.get
-    node, nodes, ends = 0, 0, []
-    for end, code in enumerate(codes.tolist(), 1):
+    start = ends[-1] if ends else 0
+    node, nodes = 0, kept << 21
+    for end, code in enumerate(codes[start:].tolist(), start + 1):
         step = node | code
         node = child(step, 0)
         if not node:
             nodes += 1 << 21
             children[step] = nodes
             ends.append(end)
-    return np.array(ends, dtype=np.int64)
+    return np.array(ends, dtype=np.int64), children
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))
 
 
-def signature(text: str, size: int = SIZE) -> np.ndarray:
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def signature(codes: np.ndarray, ends: np.ndarray, size: int = SIZE) -> np.ndarray:
     """The ``size`` smallest 32-bit hashes of the text's phrases, ascending.
 
     Phrase hashes come from running sums of a polynomial over the whole text:
     the difference of two sums, divided by the power at the phrase's start.
     """
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    ends = phrase_ends(codes)
     if not len(ends):
         return np.zeros(0, np.uint32)
     starts = np.concatenate([[0], ends[:-1]])
@@ -79,7 +90,8 @@ def spelled(sig: np.ndarray) -> str:
 
 def fingerprint(text: str | None, size: int = SIZE) -> str:
     """Fingerprint of one text as base64; empty for a null or empty text."""
-    return spelled(signature(text or "", size))
+    codes = code_points(text or "")
+    return spelled(signature(codes, parse(codes)[0], size))
 
 
 def neighbours(docs: DataFrame) -> DataFrame:
@@ -142,14 +154,17 @@ def fingerprint_documents(docs: DataFrame, size: int = SIZE) -> DataFrame:
                     if before[3] == block:
                         continue
                     before = None
-                sig = signature(text, size)
+                codes = code_points(text)
+                parsed = parse(codes)
+                sig = signature(codes, parsed[0], size)
                 if before:
                     other = edited(before[1], text)
-                    changed = signature(other, size)
+                    codes = code_points(other)
+                    changed = signature(codes, parse(codes, before[5], len(before[1]) - len(before[1]) // 2)[0], size)
                     out.append((before[0], len(before[1]), hashlib.sha256(other.encode()).hexdigest(),
                                 spelled(before[4]), spelled(changed),
                                 likeness(before[4], changed, size), likeness(before[4], sig, size)))
-                before = (doc_id, text, lent, block, sig)
+                before = (doc_id, text, lent, block, sig, parsed)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)] if out
                                              else [pa.array([], f.type) for f in schema], schema=schema)
 
