@@ -5,17 +5,18 @@ any common order of all tokens. Documents are indexed under one order; pairs
 that meet there must also share a first token under two further orders, and
 counters of their tokens bound how much the sets can differ. Shingles that very many
 documents share come last in every order. Pairs that pass all
-filters form clusters, and within each the sets are compared exactly.
+filters form clusters. Full sketches, whose size follows the text's, split the
+clusters further, and within what is left the sets are compared exactly.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from editwars.llm.components import components
 from editwars.llm.embeddings import smallest_reachable
@@ -27,6 +28,8 @@ PERCENT = 90
 ORDERS = tuple(map(np.uint64, (0x2545F4914F6CDD1D, 0xD1342543DE82EF95, 0xAF251AF3B0F025B5)))
 SKETCH = 4  # 64-bit numbers, of 16 counters each, in the sketch that travels with the index
 LATE = np.uint64(1 << 63)
+TILE = 2_000_000  # tokens of the documents that are compared as one tile
+ROW_COST = 500  # what a document adds to its tile besides its tokens
 
 
 def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -44,6 +47,11 @@ def needed(total: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * total // (100 + percent))
 
 
+def most_apart(total: np.ndarray, percent: int) -> np.ndarray:
+    """By how many tokens two sets with ``total`` tokens together may differ."""
+    return total - 2 * needed(total, percent)
+
+
 def counters(tokens: np.ndarray, width: int) -> np.ndarray:
     """Tokens per bucket, modulo 16, packed into ``width`` 64-bit numbers. Each token by which two sets differ moves one by 1."""
     counts = np.bincount((tokens % np.uint64(16 * width)).astype(np.int64), minlength=16 * width) & 15
@@ -58,18 +66,18 @@ def least_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def profiles(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Per document: size and digest of its set, index tokens, sketch, and first tokens under the further orders."""
+    """Per document: size and digest of its set, index tokens, sketch with first tokens under the further orders, and full sketch."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("digest", pa.binary()),
-                            ("first", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
+                            ("first", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())), ("full", pa.binary())])
         for batch in batches:
             out: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 s = shingle_set(text.as_py(), words)
                 n = len(s)
                 if not n:
-                    out.append((doc_id, 0, None, [], []))
+                    out.append((doc_id, 0, None, [], [], None))
                     continue
                 late = LATE * contains(frequent, s)
                 length = n - -(-percent * n // 100) + 1
@@ -77,33 +85,61 @@ def profiles(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) ->
                                   for order in ORDERS)
                 masks = [np.bitwise_or.reduce(np.uint64(1) << (o & np.uint64(63))) for o in others]
                 out.append((doc_id, n, hashlib.blake2b(s.tobytes(), digest_size=16).digest(), first.view(np.int64),
-                            np.r_[counters(s, SKETCH), np.array(masks, np.uint64)].view(np.int64)))
+                            np.r_[counters(s, SKETCH), np.array(masks, np.uint64)].view(np.int64),
+                            counters(s, sketch_width(n)).tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)] if out
                                              else [pa.array([], f.type) for f in schema], schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(
-        rows, "doc_id long, n long, digest binary, first array<long>, sketch array<long>")
+        rows, "doc_id long, n long, digest binary, first array<long>, sketch array<long>, full binary")
 
 
-def close_pairs(token: np.ndarray, n: np.ndarray, sketch: np.ndarray, percent: int,
-                masks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of one token that pass the filters. Rows are sorted by token and size.
+def linked(token: np.ndarray, n: np.ndarray, percent: int, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Smallest position every row reaches over links between rows of one token.
 
-    Rows are compared with the one after them, then the second after, and so
-    on; a row drops out once the other is of another token or too large.
+    Rows are sorted by token and size. They are compared with the one after
+    them, then the second after, and so on; a row drops out once the other is
+    of another token or too large. ``near`` says which pairs link, and is only
+    asked about rows not connected yet, so a large group of copies costs
+    little and no list of pairs is ever held.
     """
-    row, lag, pairs = np.arange(len(n)), 1, []
+    every = root = row = np.arange(len(n))
+    lag = 1
     while len(row := row[row + lag < len(n)]):
-        other = row + lag
-        near = (token[row] == token[other]) & (percent * n[other] <= 100 * n[row])
-        row, other = row[near], other[near]
-        total = n[row] + n[other]
-        passed = least_apart(sketch[row], sketch[other]) <= total - 2 * needed(total, percent)
-        if masks is not None:
-            passed &= (masks[row] & masks[other]).all(1)
-        pairs.append((row[passed], other[passed]))
+        row = row[(token[row] == token[row + lag]) & (percent * n[row + lag] <= 100 * n[row])]
+        apart = row[root[row] != root[row + lag]]
+        if len(apart) and len(apart := apart[near(apart, apart + lag)]):
+            root = smallest_reachable(len(n), np.r_[every, apart], np.r_[root, apart + lag])
         lag += 1
-    return tuple(np.concatenate([p[k] for p in pairs] or [np.zeros(0, np.int64)]) for k in (0, 1))
+    return root
+
+
+def sketch_width(n: int) -> int:
+    """Numbers in the full sketch of ``n`` tokens: a power of two, so that sketches can be folded to the same width."""
+    return max(SKETCH, 1 << (max(1, n - 1) // 256).bit_length())
+
+
+def folded(sketch: np.ndarray, width: int) -> np.ndarray:
+    """Counters given as bytes, added up to ``width`` bytes."""
+    while len(sketch) > width:
+        x, y = np.split(sketch, 2)
+        sketch = (x + y & 15) | ((x >> 4) + (y >> 4) & 15) << 4
+    return sketch
+
+
+def distances(sketches: list[np.ndarray]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """``least_apart`` for positions in a list of sketches of different widths."""
+    width = np.array([len(s) for s in sketches])
+    tables = {w: (np.cumsum(width >= w) - 1, np.stack([folded(s, w) for s in sketches if len(s) >= w])) for w in set(width.tolist())}
+
+    def apart(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        common, out = np.minimum(width[i], width[j]), np.zeros(len(i), np.int64)
+        for w in np.unique(common).tolist():
+            at, (place, table) = common == w, tables[w]
+            out[at] = least_apart(table[place[i[at]]], table[place[j[at]]])
+        return out
+
+    return apart
 
 
 def candidate_links(index: DataFrame, percent: int) -> DataFrame:
@@ -123,10 +159,14 @@ def candidate_links(index: DataFrame, percent: int) -> DataFrame:
             token, n, ids, marks = rows[:, 0], rows[:, 1], rows[:, 2], rows[:, 3:].view(np.uint64)
             shared = token[1:] == token[:-1]
             multiple = np.flatnonzero(np.r_[False, shared] | np.r_[shared, False])
-            a, b = close_pairs(token[multiple], n[multiple], marks[multiple, :SKETCH], percent, marks[multiple, SKETCH:])
-            root = smallest_reachable(len(multiple), a, b)
-            linked = np.flatnonzero(root != np.arange(len(multiple)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[multiple[linked]]), pa.array(ids[multiple[root[linked]]])], ["a", "b"])
+            size, sketch, masks = n[multiple], marks[multiple, :SKETCH], marks[multiple, SKETCH:]
+
+            def near(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+                return (least_apart(sketch[i], sketch[j]) <= most_apart(size[i] + size[j], percent)) & (masks[i] & masks[j]).all(1)
+
+            root = linked(token[multiple], size, percent, near)
+            below = np.flatnonzero(root != np.arange(len(multiple)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[multiple[below]]), pa.array(ids[multiple[root[below]]])], ["a", "b"])
             kept = rows[(token == token[-1]) & (100 * n >= percent * n[-1])]
 
     parts = shuffle_partitions(index)
@@ -134,36 +174,80 @@ def candidate_links(index: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(links, "a long, b long").distinct())
 
 
-def verified(percent: int, words: int):
-    """Splits one cluster of documents into its true components."""
-
-    def split(rows: pa.Table) -> pa.Table:
-        ids = rows["doc_id"].to_numpy()
-        sets = [shingle_set(t.as_py(), words) for t in rows["text"]]
-        n = np.array([len(s) for s in sets], np.int64)
-        order = np.lexsort((ids, n))
-        ids, n, sets = ids[order], n[order], [sets[i] for i in order]
-        width = int(min(64, 2 ** np.ceil(np.log2(max(1, n.max() / 32)))))
-        a, b = close_pairs(np.zeros(len(n)), n, np.stack([counters(s, width) for s in sets]), percent)
-        parent = list(range(len(n)))
-
-        def top(x: int) -> int:
-            while parent[x] != x:
-                parent[x] = x = parent[parent[x]]
-            return x
+def tile_links(percent: int, words: int | None):
+    """Links between the documents of one tile, or of two tiles with each other.
 
-        for i, j in zip(a.tolist(), b.tolist()):
-            p, q = top(i), top(j)
-            if p != q:
-                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * common >= percent * (n[i] + n[j] - common):
-                    parent[q] = p
-        root = np.array([top(i) for i in range(len(n))])
-        least = np.full(len(n), np.iinfo(np.int64).max)
-        np.minimum.at(least, root, ids)
-        return pa.table({"first_id": ids, "component": least[root]})
+    Compares the texts' sets exactly, or only their full sketches when ``words`` is None.
+    """
 
-    return split
+    def links(rows: pa.Table) -> pa.Table:
+        rows = rows.take(pa.array(np.lexsort((rows["doc_id"].to_numpy(), rows["n"].to_numpy()))))
+        ids, n, side = (rows[c].to_numpy() for c in ("doc_id", "n", "side"))
+        if words is None:
+            sketches = [np.frombuffer(s.as_py(), np.uint8) for s in rows["content"]]
+        else:
+            sets = [shingle_set(t.as_py(), words) for t in rows["content"]]
+            sketches = [counters(s, sketch_width(len(s))).view(np.uint8) for s in sets]
+        apart, two = distances(sketches), side.min() != side.max()
+
+        def near(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+            total = n[i] + n[j]
+            close = apart(i, j) <= most_apart(total, percent)
+            if two:
+                close &= side[i] != side[j]
+            if words is not None:
+                for k in np.flatnonzero(close):
+                    common = len(np.intersect1d(sets[i[k]], sets[j[k]], assume_unique=True))
+                    close[k] = 100 * common >= percent * (total[k] - common)
+            return close
+
+        root = linked(np.zeros(len(n)), n, percent, near)
+        below = np.flatnonzero(root != np.arange(len(n)))
+        return pa.table({"a": ids[below], "b": ids[root[below]]})
+
+    return links
+
+
+def split_clusters(clusters: DataFrame, contents: DataFrame, percent: int, words: int | None = None) -> DataFrame:
+    """Components (node, component) inside clusters, compared tile by tile.
+
+    ``clusters`` has cluster, doc_id and n, ``contents`` doc_id and content: a
+    sketch, or with ``words`` a text. A cluster is cut into tiles of bounded
+    size along n, and a task holds at most two of them. Each tile is compared
+    with itself and the next one first. That joins a large group of copies, so
+    later only tiles that still hold different components meet.
+    """
+    order = ["cluster", "n", "doc_id"]
+    placed = (clusters.repartitionByRange(shuffle_partitions(clusters), *order)
+              .withColumn("part", F.spark_partition_id().cast("long")).checkpoint())
+    filled = F.sum(F.col("n") + ROW_COST).over(Window.partitionBy("part", "cluster").orderBy("n", "doc_id"))
+    tiled = placed.select(*order, (F.col("part") * (1 << 32) + F.floor(filled / TILE)).alias("tile")).checkpoint()
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        sides = pairs.select("cluster", "one", "two", F.posexplode(F.array_distinct(F.array("one", "two"))).alias("side", "tile"))
+        return (tiled.join(sides, ["cluster", "tile"]).join(contents, "doc_id")
+                .select("cluster", "one", "two", "side", "n", "doc_id", "content").groupBy("cluster", "one", "two")
+                .applyInArrow(tile_links(percent, words), "a long, b long").checkpoint())
+
+    ranges = (tiled.groupBy("cluster", "tile").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+              .withColumn("next", F.lead("tile").over(Window.partitionBy("cluster").orderBy("tile"))))
+    a = ranges.select("cluster", F.col("tile").alias("one"), "high", "next")
+    b = ranges.select("cluster", F.col("tile").alias("two"), "low")
+    meets = a.join(b, "cluster").where((F.col("one") <= F.col("two")) & (percent * F.col("low") <= 100 * F.col("high")))
+    neighbours = (F.col("one") == F.col("two")) | F.coalesce(F.col("two") == F.col("next"), F.lit(False))
+    links = compare(meets.where(neighbours))
+    found = components(links)
+    later = meets.where(~neighbours).select("cluster", "one", "two").checkpoint()
+    if later.isEmpty():
+        return found
+    held = (tiled.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id")).groupBy("cluster", "tile")
+            .agg(F.min("component").alias("least"), F.max("component").alias("most")))
+    one = held.select("cluster", F.col("tile").alias("one"), F.col("least").alias("l1"), F.col("most").alias("m1"))
+    two = held.select("cluster", F.col("tile").alias("two"), F.col("least").alias("l2"), F.col("most").alias("m2"))
+    still_apart = (later.join(one, ["cluster", "one"]).join(two, ["cluster", "two"])
+                   .where(F.least("l1", "l2") != F.greatest("m1", "m2")))
+    return components(links.union(compare(still_apart)))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -173,17 +257,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     cent of the union. Returns doc_id, ``n_shingles`` and ``component_id``, the
     smallest doc_id reachable by links. Null and empty texts have no shingles
     and link with nothing. Equal sets are compared once. Texts are shuffled
-    only to compare the documents of a cluster.
+    only to compare the documents of a cluster, in tiles of bounded size.
     """
     found = profiles(docs, words, percent, frequent_tokens(docs, lambda text: shingle_set(text, words))).checkpoint()
     classes = found.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     firsts = found.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     marks = [F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH + 2)]
     index = firsts.select(F.explode("first").alias("token"), "n", "doc_id", *marks)
-    clusters = components(candidate_links(index, percent))
-    split = (docs.select("doc_id", "text").join(clusters.withColumnRenamed("node", "doc_id"), "doc_id")
-             .withColumnRenamed("component", "cluster").groupBy("cluster")
-             .applyInArrow(verified(percent, words), "first_id long, component long"))
+    sizes = firsts.select(F.col("doc_id").alias("node"), "n")
+
+    def clustered(groups: DataFrame) -> DataFrame:
+        return groups.join(sizes, "node").select(F.col("component").alias("cluster"), F.col("node").alias("doc_id"), "n")
+
+    likely = split_clusters(clustered(components(candidate_links(index, percent))),
+                            found.select("doc_id", F.col("full").alias("content")), percent)
+    split = (split_clusters(clustered(likely), docs.select("doc_id", F.col("text").alias("content")), percent, words)
+             .withColumnRenamed("node", "first_id"))
     named = classes.join(split, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component_id"))
     return (found.select("doc_id", F.col("n").alias("n_shingles"), "digest").join(named, "digest", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
