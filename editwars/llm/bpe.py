@@ -11,10 +11,10 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
-from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import Column, functions as F
@@ -55,6 +55,10 @@ def as_characters(raw: bytes) -> str:
     return raw.decode("latin-1").replace("\0", "\u0100")
 
 
+def packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class Encoder:
     """Encodes texts, remembering the ids of the pre-tokens it has met lately."""
 
@@ -62,10 +66,11 @@ class Encoder:
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(SPLIT).findall
         # A pre-token that is itself a token is never split further.
-        self.whole = {token: (rank,) for rank, token in enumerate(tokens)}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.whole = {token: packed([rank]) for rank, token in enumerate(tokens)}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> chain[int]:
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as packed 32-bit numbers."""
         words = self.split(text)
         new = list(set(words).difference(self.known))
         if len(self.known) + len(new) > CACHED_WORDS:
@@ -75,9 +80,9 @@ class Encoder:
         split = [i for i, word in enumerate(raw) if word not in self.whole]
         ids = [self.whole.get(word) for word in raw]
         for i, pieces in zip(split, self.pieces.encode([as_characters(raw[i]) for i in split], num_threads=1)):
-            ids[i] = tuple(pieces)
+            ids[i] = packed(pieces)
         self.known.update(zip(new, ids))
-        return chain.from_iterable(map(self.known.__getitem__, words))
+        return b"".join(map(self.known.__getitem__, words))
 
 
 def encoded(text: Column, tokens: list[bytes]) -> Column:
@@ -92,11 +97,9 @@ def encoded(text: Column, tokens: list[bytes]) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(tokens, model)
         for texts in batches:
-            ids, ends = array("i"), [0]
-            for text in texts:
-                ids.extend(encoder.encode(text.as_py() or ""))
-                ends.append(len(ids))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+            ids = [encoder.encode(text.as_py() or "") for text in texts]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     return encode(text)
 
@@ -106,10 +109,13 @@ def decoded(ids: Column, tokens: list[bytes]) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = pa.array(tokens, pa.binary())
         for lists in batches:
-            flat, offsets = lists.flatten().to_pylist(), [0, *accumulate(n or 0 for n in lists.value_lengths().to_pylist())]
-            pieces = list(map(tokens.__getitem__, flat))
-            yield pa.array([b"".join(pieces[a:b]) if known else None for a, b, known in
-                            zip(offsets, offsets[1:], lists.is_valid().to_pylist())], pa.binary())
+            # The bytes of all pieces lie one after another, so a text is a range of them.
+            joined = pieces.take(lists.flatten())
+            ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)])
+            at = np.r_[0, np.cumsum(pc.binary_length(joined).to_numpy(zero_copy_only=False))][ends].astype(np.int32)
+            raw = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(at), joined.buffers()[2]])
+            yield pc.if_else(lists.is_valid(), raw, None)
 
     return decode(ids)
