@@ -85,6 +85,22 @@ def edit_facts(edits: DataFrame, totals: DataFrame) -> DataFrame:
                          "reverts_ind", "bots_ind", "reverts", "bots", "nofedits")
 
 
+def editor_activity(edits: DataFrame, contested: DataFrame) -> DataFrame:
+    """Per username: edits, pages, reverts, edits of ``contested`` pages, first and last edit.
+
+    Edits without username share one row. Edits are first summed per editor
+    and page, so the one row of all anonymous editors is no hot spot.
+    """
+    per_page = edits.groupBy("username", "entity_id").agg(
+        F.count(F.lit(1)).alias("edits"), F.sum("reverts_ind").alias("reverts"),
+        F.min("time_stamp").alias("first_edit"), F.max("time_stamp").alias("last_edit"))
+    marked = per_page.join(contested.select("entity_id", F.lit(True).alias("is_contested")), "entity_id", "left")
+    return marked.groupBy("username").agg(
+        F.sum("edits").alias("edits"), F.count(F.lit(1)).alias("pages"), F.sum("reverts").cast("long").alias("reverts"),
+        F.sum(F.when(F.col("is_contested"), F.col("edits")).otherwise(0)).alias("contested_edits"),
+        F.min("first_edit").alias("first_edit"), F.max("last_edit").alias("last_edit"))
+
+
 def explode_revisions(pages: DataFrame) -> DataFrame:
     """Flatten parsed history pages (a ``revision`` array per page) to one row per edit.
 

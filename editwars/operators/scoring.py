@@ -68,6 +68,23 @@ def conflict_scores(articles_df: DataFrame, totals: DataFrame, method: str = "mi
     return scored.where(F.col("conflict_score").isNotNull())
 
 
+def conflict_features(scores: DataFrame, articles_df: DataFrame, citations_df: DataFrame) -> DataFrame:
+    """One row per scored article: its scores and how varied its categories, infoboxes and references are.
+
+    Counts are 0 for articles without such items; null and empty hosts are not counted.
+    """
+    references = citations_df.groupBy("entity_id").agg(
+        F.count(F.lit(1)).alias("citations"), F.count_if(F.col("url") != "").alias("links"),
+        F.count_distinct(F.when(F.col("host") != "", F.col("host"))).alias("hosts"),
+        F.count_distinct("template").alias("reference_types"))
+    kinds = articles_df.select("entity_id", *[F.array_size(F.array_distinct(c)).cast("long").alias(c)
+                                              for c in ("categories", "infoboxes")])
+    joined = scores.join(kinds, "entity_id", "left").join(references, "entity_id", "left")
+    counts = ("categories", "infoboxes", "citations", "links", "hosts", "reference_types")
+    return joined.select("entity_id", "nofedits", "reverts", "bots", F.col("len_text").cast("long").alias("len_text"),
+                         *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], "ratio", "conflict_score")
+
+
 def above_mean(df: DataFrame, col: str, k: float = 0.0) -> DataFrame:
     """Rows whose ``col`` is strictly above mean + k * sample sd over all rows.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from editwars.operators import scoring
+from editwars.operators import history, scoring
 from editwars.operators.ordering import desc_then_asc, top_n
 from editwars.plans import tables as t
 
@@ -70,3 +70,16 @@ def relevant_article_averages(spark: SparkSession, source_dir: str) -> DataFrame
     rel = scoring.relevant_articles(t.scores(t.warehouse(spark, source_dir)))
     return rel.agg(F.count(F.lit(1)).alias("n"), F.avg("nofedits").alias("nofedits_av"),
                    F.avg("reverts").alias("reverts_av"), F.avg("ratio").alias("ratio_av"))
+
+
+def editor_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Who takes part in edit conflicts: edits, pages, reverts and edits of relevant articles per editor."""
+    wh = t.warehouse(spark, source_dir)
+    return history.editor_activity(t.revisions(wh), scoring.relevant_articles(t.scores(wh)))
+
+
+def article_conflict_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and return one row of features per scored article, for studying or predicting conflict."""
+    wh = t.warehouse(spark, source_dir)
+    return wh.stored("article_conflict_features",
+                     lambda: scoring.conflict_features(t.scores(wh), t.articles(wh), t.citations(wh)), rebuild=True)
