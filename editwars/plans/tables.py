@@ -41,9 +41,10 @@ def page_rows(wh: Warehouse, rebuild: bool = False) -> DataFrame:
     Stored partitioned by status, so the article jobs read only readable
     pages and the quarantine only bad rows.
     """
-    folder = wh.ensure("page_rows", lambda path: art.page_rows(wh.raw("article_xml")).write.mode("overwrite")
-                       .partitionBy("status").parquet(path), rebuild)
-    return wh.spark.read.parquet(folder)
+    rows = art.page_rows(wh.raw("article_xml"))
+    folder = wh.ensure("page_rows", lambda path: rows.write.mode("overwrite").partitionBy("status").parquet(path), rebuild)
+    # Without rows there are no files to take the schema from.
+    return wh.spark.read.schema(rows.schema).parquet(folder)
 
 
 def content_pages(wh: Warehouse, rebuild: bool = False) -> DataFrame:

@@ -4,6 +4,7 @@ import shutil
 
 from editwars.operators.topics import fit_topics, topic_documents
 from editwars.plans import ingest
+from tests.builders import CURRENT, page_xml, write_source
 
 
 def test_new_rows_reach_stored_totals(spark, data_dir, tmp_path):
@@ -25,3 +26,12 @@ def test_empty_vocabulary_gives_no_topics(spark):
     bow = spark.createDataFrame([(1, 0, [])], "entity_id long, pos int, indices array<int>")
     docs = topic_documents(tokens, bow, spark.createDataFrame([], "term string, index int"))
     assert docs.count() == 0 and fit_topics(docs) is None
+
+
+def test_article_jobs_accept_a_dump_without_pages(spark, tmp_path):
+    empty = write_source(spark, str(tmp_path / "empty"))
+    for job in (ingest.article_dump_ingest, ingest.article_citations_ingest, ingest.page_xml_quarantine):
+        assert job(spark, empty).count() == 0
+    one = write_source(spark, str(tmp_path / "one"), articles=[(CURRENT, 0, page_xml(1, "A", "Some text")), (CURRENT, 0, "<page>")])
+    assert [r["entity_id"] for r in ingest.article_dump_ingest(spark, one).collect()] == [1]
+    assert ingest.page_xml_quarantine(spark, one).count() == 1
