@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+LINKS_PER_TASK = 250_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """Component of every linked node: ``node`` and ``component``, the smallest node it reaches.
@@ -14,7 +16,9 @@ def components(links: DataFrame) -> DataFrame:
     around its smallest node. The number of rounds grows with the logarithm of
     the longest chain. Links stay in tables throughout: minima are aggregated
     before the shuffle, and a node with very many links is only ever joined,
-    so adaptive execution can split it. Every round ends in a checkpoint.
+    so adaptive execution can split it. Every round ends in a checkpoint. The
+    number of tasks follows the number of links: what fits one task is not
+    shuffled, so a small graph does not leave thousands of tiny files.
     """
     edges = (links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
              .distinct().checkpoint())
@@ -24,7 +28,7 @@ def components(links: DataFrame) -> DataFrame:
         if summary == state or not summary[0]:
             break
         state = summary
-        both = edges.union(edges.select("v", "u"))
+        both = edges.union(edges.select("v", "u")).coalesce(1 + summary[0] // LINKS_PER_TASK)
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
