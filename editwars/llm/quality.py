@@ -9,7 +9,6 @@ probabilities, and judges documents by their words instead of the rules.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from operator import eq
 from zlib import crc32
@@ -33,6 +32,7 @@ PLAIN = bytes(c for c in range(128) if chr(c).isalnum() or chr(c) in SPACE + ".,
 MARKS = ".,;:!?#$%&*|~^=_<>()[]{}'\"-"
 GOOD, BAD, NONE = "+", "-", "0"
 LABELLERS = 9
+CACHED_WORDS = 200_000
 
 
 def vote(value: float, good: float, bad: float) -> str:
@@ -41,19 +41,20 @@ def vote(value: float, good: float, bad: float) -> str:
 
 
 class WordTraits(dict):
-    """What the labellers look for in a word, worked out once per word."""
+    """What the labellers look for in a word, as one bit per trait, worked out once per word."""
 
-    def __missing__(self, word: str) -> np.ndarray:
-        if len(self) > 30_000:
+    def __missing__(self, word: str) -> int:
+        if len(self) >= CACHED_WORDS:
             self.clear()
         bare = word.rstrip(MARKS)
-        traits = self[word] = np.array([
-            bare.lower() in FUNCTION_WORDS, word[-1] in ".!?", not any(map(str.isalnum, word)),
-            len(bare) > 1 and bare.isupper(), len(word) - len(bare) > 1], float)
+        traits = self[word] = ((bare.lower() in FUNCTION_WORDS) | (word[-1] in ".!?") << 1
+                               | (not any(map(str.isalnum, word))) << 2 | (len(bare) > 1 and bare.isupper()) << 3
+                               | (len(word) - len(bare) > 1) << 4)
         return traits
 
 
 TRAITS = WordTraits()
+TRAIT_BITS = np.arange(32)[:, None] >> np.arange(5) & 1  # traits of every combination
 
 
 def votes(text: str) -> str:
@@ -64,8 +65,8 @@ def votes(text: str) -> str:
         return BAD * LABELLERS
     raw = text.encode()
     lines = [line for line in text.split("\n") if line.strip()]
-    counts = Counter(words)
-    known, ends, bare, loud, doubled = np.array(list(counts.values())) @ np.stack([TRAITS[w] for w in counts]) / n
+    combinations = np.bincount(np.fromiter(map(TRAITS.__getitem__, words), np.int8, n), minlength=32)
+    known, ends, bare, loud, doubled = combinations @ TRAIT_BITS / n
     return "".join((
         vote(len(raw.translate(None, PLAIN)) / len(raw), 0.01, 0.05),
         vote(sum(map(eq, words, words[1:])) / n, 0.02, 0.2),
@@ -109,20 +110,24 @@ def estimate(patterns: dict[str, int], prior: float = 0.8, trust: float = 0.5, s
     return dict.fromkeys(patterns, 0.0) | dict(zip(names, good.tolist()))
 
 
-class WordFeatures(dict):
-    """Hashed features of every word met: the word itself, its letter case, and how it ends."""
+class PartBuckets(dict):
+    """Buckets of the few letter cases and endings that words have."""
 
-    def __missing__(self, word: str) -> tuple[int, int, int]:
-        if len(self) > 30_000:
+    def __missing__(self, part: str) -> int:
+        if len(self) >= CACHED_WORDS:
             self.clear()
-        case = "upper" if word.isupper() and len(word) > 2 else "letters" if word[:1].isalpha() else word[:2]
-        ending = "letter" if word[-1].isalpha() else word[-2:]
-        found = self[word] = tuple(1 + crc32((kind + part).encode()) % (BUCKETS - 1)
-                                   for kind, part in (("w", word.lower()), ("c", case), ("e", ending)))
+        found = self[part] = 1 + crc32(part.encode()) % (BUCKETS - 1)
         return found
 
 
-FEATURES = WordFeatures()
+PARTS = PartBuckets()
+
+
+def word_features(word: str) -> tuple[int, int, int]:
+    """Hashed features of a word: the word itself, its letter case, and how it ends."""
+    case = "cupper" if word.isupper() and len(word) > 2 else "cletters" if word[:1].isalpha() else "c" + word[:2]
+    ending = "eletter" if word[-1].isalpha() else "e" + word[-2:]
+    return 1 + crc32(("w" + word.lower()).encode()) % (BUCKETS - 1), PARTS[case], PARTS[ending]
 
 
 def featurised(text: Column) -> Column:
@@ -133,7 +138,7 @@ def featurised(text: Column) -> Column:
         rows = []
         for text in texts:
             words = (text.as_py() or "").split()
-            found = [f for w in words for f in FEATURES[w]] + [REPEATED] * sum(map(eq, words, words[1:]))
+            found = [f for w in words for f in word_features(w)] + [REPEATED] * sum(map(eq, words, words[1:]))
             at, count = np.unique(np.array(found, np.int32), return_counts=True)
             rows.append({"at": at.tolist(), "value": (count / (len(words) + PADDING)).tolist()})
         return pa.array(rows, pa.struct([("at", pa.list_(pa.int32())), ("value", pa.list_(pa.float32()))]))
@@ -163,12 +168,13 @@ class WordScores(dict):
 
     def __init__(self, weights: np.ndarray):
         super().__init__()
-        self.weights = weights
+        self.weights = weights.tolist()
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 100_000:
+        if len(self) >= CACHED_WORDS:
             self.clear()
-        score = self[word] = float(sum(self.weights[f] for f in FEATURES[word]))
+        whole, case, ending = word_features(word)
+        score = self[word] = self.weights[whole] + self.weights[case] + self.weights[ending]
         return score
 
 
