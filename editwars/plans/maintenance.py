@@ -65,7 +65,8 @@ def resumable_history_ingest(spark: SparkSession, source_dir: str, state_dir: st
             .write.mode("append").parquet(ledger_path)
         processed += 1
 
-    finished = [s for s in shards if s in recorded()]
+    done = recorded()
+    finished = [s for s in shards if s in done]
     if not finished:
         return spark.createDataFrame([], "entity_id bigint, entity_title string, reverts bigint, bots bigint, "
                                          "nofedits bigint")
@@ -107,8 +108,12 @@ def article_latest_upsert(spark: SparkSession, source_dir: str, table_path: str
     """
     wh = t.warehouse(spark, source_dir)
     table = VersionedTable(spark, table_path or wh.path("article_latest"))
-    versions = article_versions(wh.raw("article_xml"))
-    dates = sorted(r["dump_date"] for r in versions.select("dump_date").distinct().collect())
+    raw = wh.raw("article_xml")
+    versions = article_versions(raw)
+    # File names tell the dates, so no page is parsed to list them.
+    names = raw.where(dump_listing.is_shard_name(F.col("file_name"), dump_listing.ARTICLES))
+    dates = sorted(r["dump_date"] for r in names.select(
+        dump_listing.shard_dump_date(F.col("file_name")).alias("dump_date")).distinct().collect())
     current = table.current()
     for date in dates:
         batch = versions.where(F.col("dump_date") == F.lit(date))
