@@ -32,7 +32,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources by weight takes of every document."""
-    return mixing.mix(table(spark, folder, "documents")).drop("source")
+    return mixing.mix(table(spark, folder, "documents")).drop("source", "parts")
 
 
 def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
