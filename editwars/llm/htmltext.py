@@ -5,6 +5,10 @@ characters per tag, lowered by the share of its characters that are link text;
 the element whose children have the largest densities in sum holds the
 article. The lowest density on the path from the body down to it is the
 threshold for further parts of the article elsewhere on the page.
+
+Navigation, advertisements and the like are left out first. What only a class
+name or a form suggests to be such furniture stays if the page's text or the
+article's heading is in it.
 """
 
 from __future__ import annotations
@@ -26,12 +30,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr output q "
                    "ruby rp rt s samp small span strike strong sub sup time tt u var wbr img".split())
 # Elements that never hold article text.
-FURNITURE = frozenset("head nav footer aside form button select option menu dialog object canvas audio video map".split())
-# Words in class, id or role that mark page furniture.
+FURNITURE = frozenset("head nav footer aside button select option menu dialog object canvas audio video map".split())
+# Words in class, id or role that suggest page furniture, and those of them for what readers wrote below the article.
 MARKS = frozenset("ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment comments "
                   "consent contentinfo cookie cookies disqus footer form header masthead menu modal nav navbar navigation "
                   "newsletter notice notices pagination pager popup promo promoted promotion related replies search share "
                   "sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+REPLIES = frozenset("comment comments disqus replies".split())
 # Start tags that end an open element: tag -> the elements it ends, and where the search for them stops.
 BLOCKS = frozenset("address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 "
                    "h4 h5 h6 header hgroup hr main menu nav ol p pre section table ul".split())
@@ -41,22 +46,26 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "furniture", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "furniture", "chars", "tags", "link_chars", "link_tags", "density", "total",
+                 "marks", "own", "plain", "heading")
 
-    def __init__(self, tag: str, parent: Node | None, furniture: bool = False):
-        self.tag, self.parent, self.furniture = tag, parent, furniture
+    def __init__(self, tag: str, parent: Node | None, furniture: bool = False, marks: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.furniture, self.marks = tag, parent, furniture, marks
+        self.own = self.plain = 0
+        self.heading: Node | None = None
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in FURNITURE or tag == "header" and not inside_article:
-        return True
+def furniture_marks(tag: str, attributes: str, inside_article: bool) -> frozenset[str]:
+    """What suggests that an element is page furniture: its tag, or words in its attributes."""
+    if tag == "form" or tag == "header" and not inside_article:
+        return frozenset([tag])
     if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes.lower():
-        return False
-    words = (w for found in ATTRIBUTE.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower()))
-    return any(w in MARKS for w in words)
+        return frozenset()
+    words = {w for found in ATTRIBUTE.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
+    return MARKS & words - {"header"} if inside_article else MARKS & words
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
@@ -99,7 +108,7 @@ def parse(page: str) -> tuple[Node, list[Node]]:
                 opened = opened.parent
             if opened.tag in ended:
                 node = opened.parent
-        child = Node(tag, node, is_furniture(tag, found[3], articles > 0))
+        child = Node(tag, node, tag in FURNITURE, furniture_marks(tag, found[3], articles > 0))
         node.children.append(child)
         nodes.append(child)
         if tag not in VOID and not found[3].endswith("/"):
@@ -110,12 +119,62 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     return root, nodes
 
 
+def judge_marked(nodes: list[Node]) -> None:
+    """Decide which of the marked elements are furniture.
+
+    An element stays if it holds the article's heading or most of the page's
+    text outside links. The heading is the first one in the lowest element
+    with a heading and most of the text. An advertisement may be longer than a
+    short article, so text beside an ``article`` or ``main`` element does not
+    count; and readers' replies stay only if no other text would.
+    """
+    for node in reversed(nodes):
+        if node.furniture:
+            continue
+        node.own = sum(len(" ".join(c.split())) for c in node.children if isinstance(c, str))
+        node.plain = 0 if node.tag == "a" else node.plain + node.own
+        if node.tag == "h1" and node.plain:
+            node.heading = node
+        if node.parent:
+            node.parent.plain += node.plain
+            node.parent.heading = node.heading or node.parent.heading
+    page = core = nodes[0]
+    while inner := next((c for c in core.children if isinstance(c, Node) and c.heading and 2 * c.plain > page.plain), None):
+        core = inner
+    above, node = set(), core.heading
+    while node:
+        above.add(node)
+        node = node.parent
+    unclear = []
+    for node in nodes:
+        if node.marks and not node.furniture and node not in above:
+            node.furniture = True
+            if 2 * node.plain > page.plain:
+                unclear.append(node)
+    if not unclear:
+        return
+    gone, left, articles = set(), 0, set()
+    for node in nodes:
+        if node.furniture or node.parent in gone:
+            gone.add(node)
+        elif node.tag != "a":
+            left += node.own
+            if node.tag in ("article", "main") and node.plain:
+                articles.add(node)
+    for node in unclear:
+        around, up = set(), node
+        while up:
+            around.add(up)
+            up = up.parent
+        node.furniture = left > 0 if node.marks & REPLIES else not articles <= around
+
+
 def measure(nodes: list[Node]) -> None:
     """Composite density of every element, and the sum of its children's."""
     for node in reversed(nodes):
         if node.furniture:
             continue
-        node.chars += sum(len(" ".join(c.split())) for c in node.children if isinstance(c, str))
+        node.chars += node.own
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.tags + 1
         if node.parent:
@@ -187,6 +246,7 @@ def text_of(top: Node) -> str:
 def main_text(page: str | None) -> str:
     """Main text of one page; empty for a null or empty page or one without text."""
     root, nodes = parse(page or "")
+    judge_marked(nodes)
     measure(nodes)
     return text_of(article_root(root, nodes))
 

@@ -18,6 +18,23 @@ def test_main_text_leaves_furniture_out():
     assert main_text(PAGE) == "Head&line First boldly said. Second line. one two"
 
 
+def test_marked_elements_around_the_article_stay():
+    story = "<p>" + "A long story about rivers. " * 9 + "</p>"
+    text = " ".join(("A long story about rivers. " * 9).split())
+    menu = "<div class=menu><a href=/>Home</a></div>"
+    for page in (f'<div class="content has-sidebar">{menu}{story}<div class=sidebar>Links</div></div>',
+                 f'<form id="aspnetForm">{menu}<div>{story}</div><form>Search</form></form>',
+                 f'<body class="comments-open">{menu}{story}</body>'):
+        assert main_text(page) == text
+    for page in (f'{menu}<article><header class="entry-header"><h1>Rivers</h1></header>{story}</article>',
+                 f'<article><header class="entry-header"><h2><a href=/r>Rivers</a></h2></header>{story}</article>',
+                 f'<header><h1>Site</h1></header><main><div class="banner"><h1>Rivers</h1></div>{story}</main>'):
+        assert main_text(page) == "Rivers " + text
+    replies = f'<div id="comments">{"<p>I like rivers a lot more than you do.</p>" * 40}</div>'
+    assert main_text(f"<main>{story}{replies}</main>") == text
+    assert main_text(f"<div class=ad>{story}</div><article><h1>Rivers</h1><p>Short.</article>") == "Rivers Short."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>unclosed <b>tags", "<div>" * 3000 + "deep", "<!-- only a comment", "a < b"]
     rows = extract_pages(spark.createDataFrame([(i, None, p) for i, p in enumerate(pages)], "page_id long, url string, html string"))
