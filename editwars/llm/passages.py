@@ -64,13 +64,13 @@ def suffix_rows(docs: DataFrame, window: int, common: np.ndarray) -> DataFrame:
                 place = np.arange(len(group))
                 first = np.flatnonzero(np.r_[True, (group[1:] != group[:-1])] | (place == starts))
                 doc = np.repeat(ids.to_numpy(zero_copy_only=False), sizes)[first]
-                paths = pa.ListArray.from_arrays(pa.array(np.r_[first, len(group)].astype(np.int32)),
-                                                 pa.array((path >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+                # All 64 bits: one long document can put millions of different paths into one group.
+                paths = pa.ListArray.from_arrays(pa.array(np.r_[first, len(group)].astype(np.int32)), pa.array(path.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(group[first].view(np.int64)), pa.array(doc),
                                                   pa.array((first - starts[first]).astype(np.int32)), paths],
                                                  ["group", "doc_id", "first", "paths"])
 
-    return docs.select("doc_id", "text").mapInArrow(rows, "group long, doc_id long, first int, paths array<int>")
+    return docs.select("doc_id", "text").mapInArrow(rows, "group long, doc_id long, first int, paths array<long>")
 
 
 def repeated_spans(suffixes: DataFrame, window: int) -> DataFrame:
@@ -86,7 +86,7 @@ def repeated_spans(suffixes: DataFrame, window: int) -> DataFrame:
             group, sizes = group.to_numpy(), paths.value_lengths().to_numpy()
             if group[0] != open_group:
                 seen = [column[:0] for column in seen]
-            path = paths.flatten().to_numpy().view(np.uint32)
+            path = paths.flatten().to_numpy().view(np.uint64)
             place = np.arange(len(path)) + np.repeat(first.to_numpy() - np.cumsum(sizes) + sizes, sizes)
             node, doc, place, told = map(np.concatenate, zip(seen, (
                 scramble(np.repeat(group, sizes).view(np.uint64)) ^ path, np.repeat(ids.to_numpy(), sizes), place,
