@@ -24,6 +24,7 @@ WINDOW = 20
 # Character class of a candidate, and the entropy in bits from which a window looks random.
 CLASS_LIMITS = ((r"^[0-9a-f]+$|^[0-9A-F]+$", 3.0), (r"^[0-9a-z]+$|^[0-9A-Z]+$", 3.6), (r"", 3.8))
 # Strings that look random but are no secrets: ids, dates and numbers, placeholders, alphabets.
+# Patterns that begin with ^ are about a whole candidate, the others about its random part.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[0-9_/+-]+$",
            r"(?i)example|sample|dummy|placeholder|changeme|xxxx", r"(?i)abcdefgh|12345678")
 
@@ -51,11 +52,11 @@ def spans_of(text: Column, pattern: str, kind: int, keep=None) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda s: s["found"])).otherwise(none)
 
 
-def window_entropy(string: Column, window: int = WINDOW) -> Column:
-    """Highest Shannon entropy, in bits, of any ``window`` characters in a row."""
+def random_part(string: Column, limit: Column, window: int = WINDOW) -> Column:
+    """From the first to the last ``window`` characters in a row with a Shannon entropy of ``limit`` bits; null if none has."""
     weigh = F.array(*[F.lit(c * log2(c) if c else 0.0) for c in range(window + 1)])
     state = F.struct(F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("sum"),
-                     F.lit(0.0).alias("best"))
+                     limit.alias("limit"), F.lit(0).alias("first"), F.lit(0).alias("last"))
 
     def count(counts: Column, letter: Column) -> Column:
         return F.element_at(counts, letter + 1)
@@ -69,21 +70,39 @@ def window_entropy(string: Column, window: int = WINDOW) -> Column:
         total = without + F.get(weigh, held + 1) - F.get(weigh, held)
         counts = F.transform(s["counts"], lambda c, at: c + F.when(at == enters, 1).otherwise(0)
                              - F.when(at == leaves, 1).otherwise(0))
-        entropy = F.when(i >= window, F.lit(log2(window)) - total / window).otherwise(F.lit(0.0))
-        return F.struct(counts.alias("counts"), total.alias("sum"), F.greatest(s["best"], entropy).alias("best"))
+        high = (i >= window) & (F.lit(log2(window)) - total / window >= s["limit"])
+        return F.struct(counts.alias("counts"), total.alias("sum"), s["limit"].alias("limit"),
+                        F.when(high & (s["first"] == 0), i - window + 1).otherwise(s["first"]).alias("first"),
+                        F.when(high, i).otherwise(s["last"]).alias("last"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), state, step, lambda s: s["best"])
+    return F.aggregate(F.sequence(F.lit(1), F.length(string)), state, step, lambda s: F.when(
+        s["last"] > 0, F.substring(string, s["first"], s["last"] - s["first"] + 1)))
 
 
 def looks_random(string: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
-    """Whether a candidate is random enough for its character class and not allow-listed."""
-    limit = F.lit(CLASS_LIMITS[-1][1])
-    for pattern, bits in reversed(CLASS_LIMITS[:-1]):
-        limit = F.when(string.rlike(pattern), F.lit(bits)).otherwise(limit)
-    plain = string.rlike("[0-9]") & string.rlike("[A-Za-z]")
-    for pattern in allowed:
+    """Whether a candidate is random enough for its character class and not allow-listed.
+
+    A candidate can be a path with a key in it. So an allow-listed word counts
+    only within the random part, and not for a piece between separators that
+    is random by itself.
+    """
+    whole = [p for p in allowed if p.startswith("^")]
+    word = "|".join(f"(?:{p})" for p in allowed if not p.startswith("^")) or "(?!)"
+
+    def mixed(string: Column) -> Column:
+        return string.rlike("[0-9]") & string.rlike("[A-Za-z]")
+
+    def unlisted(string: Column) -> Column:
+        limit = F.lit(CLASS_LIMITS[-1][1])
+        for pattern, bits in reversed(CLASS_LIMITS[:-1]):
+            limit = F.when(string.rlike(pattern), F.lit(bits)).otherwise(limit)
+        return F.coalesce(~random_part(string, limit).rlike(word), F.lit(False))
+
+    plain = mixed(string)
+    for pattern in whole:
         plain = plain & ~string.rlike(pattern)
-    return F.when(plain, window_entropy(string) >= limit).otherwise(F.lit(False))
+    piece = F.exists(F.split(string, "[/_+-]"), lambda p: (F.length(p) >= WINDOW) & mixed(p) & ~p.rlike(word) & unlisted(p))
+    return F.when(plain, unlisted(string) | string.rlike(word) & piece).otherwise(F.lit(False))
 
 
 def scan(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
