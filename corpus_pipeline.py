@@ -2,7 +2,8 @@
 
 Each stage takes what the one before it kept. The result of every stage is
 written to shared storage and read back, so a lost executor never costs more
-than the stage at work.
+than the stage at work. The first stage numbers the rows it keeps, so later
+ones tell rows apart whose doc_id is null or repeated.
 """
 
 from __future__ import annotations
@@ -14,17 +15,29 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from editwars.llm import bpe, credentials, mixing, quality, shingles
 from editwars.llm.queries import VOCABULARY
+from editwars.llm.rows import ROW_ID, numbered
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
-    return quality.classify(docs).where("keep").select(*docs.columns)
+    return quality.classify(docs).where("keep").select(*docs.columns, F.monotonically_increasing_id().alias(ROW_ID))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the first document of every group whose five-word shingles agree to 80 per cent."""
-    groups = shingles.near_duplicate_groups(docs, words=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keeps the first document of every group whose five-word shingles agree to 80 per cent.
+
+    The first is the one with the smallest doc_id, null last. Documents without
+    words are in no group; of those that are equal in all columns one is kept.
+    """
+    columns = [c for c in docs.columns if c != ROW_ID]
+    rows = numbered(docs)
+    groups = (shingles.near_duplicate_groups(rows.select(F.col(ROW_ID).alias("doc_id"), "text"), words=5, percent=80)
+              .select(F.col("doc_id").alias(ROW_ID), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("_group")))
+    wordless = ~F.coalesce(F.col("text").rlike(mixing.WORD), F.lit(False))
+    ids = rows.select(ROW_ID, "doc_id", F.when(wordless, F.struct(*columns)).alias("_equal"))
+    first = (ids.join(groups, ROW_ID).groupBy("_group", "_equal")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW_ID)).alias("first")))
+    return rows.join(first.select(f"first.{ROW_ID}"), ROW_ID, "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
