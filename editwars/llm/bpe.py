@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,10 @@ import sentencepiece
 from pyspark.sql import Column, functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from editwars.llm.pieces import encoded_pieces, encoded_texts, portions
+
 # The split pattern published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 100_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -60,7 +62,7 @@ def packed(ids: list[int]) -> bytes:
 
 
 class Encoder:
-    """Encodes texts, remembering the ids of the pre-tokens it has met lately."""
+    """Encodes texts, remembering the ids of the pre-tokens of the texts before."""
 
     def __init__(self, tokens: list[bytes], model: bytes):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -68,28 +70,30 @@ class Encoder:
         # A pre-token that is itself a token is never split further.
         self.whole = {token: packed([rank]) for rank, token in enumerate(tokens)}
         self.known: dict[str, bytes] = {}
+        self.size = np.array(list(map(len, tokens)))
+
+    def __call__(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return encoded_pieces(pieces, self.encode, self.size)
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as packed 32-bit numbers."""
-        words = self.split(text)
-        new = list(set(words).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set(words))
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of every text."""
+        split = list(map(self.split, texts))
+        words = set(chain.from_iterable(split))
+        new = list(words.difference(self.known))
         raw = [word.encode() for word in new]
-        split = [i for i, word in enumerate(raw) if word not in self.whole]
         ids = [self.whole.get(word) for word in raw]
-        for i, pieces in zip(split, self.pieces.encode([as_characters(raw[i]) for i in split], num_threads=1)):
-            ids[i] = packed(pieces)
-        self.known.update(zip(new, ids))
-        return b"".join(map(self.known.__getitem__, words))
+        unknown = [i for i, found in enumerate(ids) if found is None]
+        for i, found in zip(unknown, self.pieces.encode([as_characters(raw[i]) for i in unknown], num_threads=1)):
+            ids[i] = packed(found)
+        self.known = {word: self.known[word] for word in words.intersection(self.known)} | dict(zip(new, ids))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, s)), np.int32) for s in split]
 
 
 def encoded(text: Column, tokens: list[bytes]) -> Column:
     """Token ids of a text, as array<int>; a null text gives no ids.
 
-    Works row by row in Arrow batches: a task holds one batch, the vocabulary
-    and a bounded cache, whatever the size of the table.
+    Works in Arrow batches, a few megabytes of text at a time, and encodes
+    every distinct word of those once.
     """
     model = sentencepiece_model(tokens)
 
@@ -97,9 +101,11 @@ def encoded(text: Column, tokens: list[bytes]) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(tokens, model)
         for texts in batches:
-            ids = [encoder.encode(text.as_py() or "") for text in texts]
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            parts = [encoded_texts(part.column("text"), encoder)
+                     for part in portions(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))]
+            sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(ends) for _, ends in parts)])
+            ids = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in parts)])
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(ids, pa.int32()))
 
     return encode(text)
 

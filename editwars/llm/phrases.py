@@ -11,49 +11,45 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from editwars.llm.words import POWERS
 from editwars.operators.skew import shuffle_partitions
 
 SIZE = 128
-BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+NODE = 1 << 21  # a node's number times this, plus a code point, is a step from it
 
 
-Parsed = tuple[np.ndarray, dict[int, int]]
+def parse(codes: np.ndarray, start: int = 0, steps: dict[int, int] | None = None) -> dict[int, int]:
+    """Dictionary phrases of a text given as code points, in order.
 
-
-def parse(codes: np.ndarray, like: Parsed | None = None, common: int = 0) -> Parsed:
-    """End positions of the dictionary phrases of a text given as code points, and the dictionary.
-
-    The dictionary is a trie of numbered nodes; a step takes constant time
-    whatever the length of the phrase. A phrase cut off by the end of the
-    text is left out: it has occurred before. When ``like`` is the result for
-    a text with the same first ``common`` code points, its phrases up to there
-    are taken over; the trie holds them in their order.
+    The dictionary is a trie of numbered nodes, and each phrase adds the step
+    from the longest known phrase to its last character; a step takes constant
+    time whatever the length of the phrase. A phrase cut off by the end of the
+    text is left out: it has occurred before. ``steps`` holds the phrases of
+    the text up to ``start``, if they are known; new ones are added to it.
     """
-    kept = int(np.searchsorted(like[0], common, "right")) if like else 0
-    ends = like[0][:kept].tolist() if like else []
-    children = dict(islice(like[1].items(), kept)) if like else {}
-    child = children.get
-    start = ends[-1] if ends else 0
-    node, nodes = 0, kept << 21
-    for end, code in enumerate(codes[start:].tolist(), start + 1):
-        step = node | code
-        node = child(step, 0)
-        if not node:
-            nodes += 1 << 21
-            children[step] = nodes
-            ends.append(end)
-    return np.array(ends, dtype=np.int64), children
-
-
-def powers(base: np.uint64, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))
+    steps = {} if steps is None else steps
+    known, node, new = steps.get, 0, len(steps) * NODE
+    for code in codes[start:].tolist():
+        if not (node := known(step := node | code, 0)):
+            steps[step] = new = new + NODE
+    return steps
+
+
+def phrase_ends(steps: dict[int, int]) -> np.ndarray:
+    """End positions of the phrases. A phrase is one longer than the one it extends, so lengths follow from the steps."""
+    shorter = np.zeros(len(steps) + 1, np.int64)
+    shorter[1:] = np.fromiter(steps, np.int64, len(steps)) // NODE
+    length = np.ones(len(shorter), np.int64)
+    length[0] = 0
+    while shorter.any():
+        length += length[shorter]
+        shorter = shorter[shorter]
+    return np.cumsum(length)[1:]
 
 
 def code_points(text: str) -> np.ndarray:
@@ -69,8 +65,9 @@ def signature(codes: np.ndarray, ends: np.ndarray, size: int = SIZE) -> np.ndarr
     if not len(ends):
         return np.zeros(0, np.uint32)
     starts = np.concatenate([[0], ends[:-1]])
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * powers(BASE, len(codes))[:-1])])
-    hashes = (sums[ends] - sums[starts]) * powers(INVERSE, len(codes))[starts]
+    up, down = POWERS.upto(len(codes))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * up[:len(codes)])])
+    hashes = (sums[ends] - sums[starts]) * down[starts]
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         hashes = (hashes ^ (hashes >> np.uint64(shift))) * np.uint64(factor)
     return np.unique((hashes >> np.uint64(32)).astype(np.uint32))[:size]
@@ -91,7 +88,7 @@ def spelled(sig: np.ndarray) -> str:
 def fingerprint(text: str | None, size: int = SIZE) -> str:
     """Fingerprint of one text as base64; empty for a null or empty text."""
     codes = code_points(text or "")
-    return spelled(signature(codes, parse(codes)[0], size))
+    return spelled(signature(codes, phrase_ends(parse(codes)), size))
 
 
 def neighbours(docs: DataFrame) -> DataFrame:
@@ -131,6 +128,14 @@ def edited(text: str, following: str) -> str:
     return text[:len(text) - half] + following[:half]
 
 
+def reparsed(codes: np.ndarray, steps: dict[int, int], ends: np.ndarray, common: int) -> np.ndarray:
+    """Phrase ends of a text that begins with the same ``common`` characters as a parsed one, whose phrases beyond them are undone."""
+    kept = int(np.searchsorted(ends, common, "right"))
+    while len(steps) > kept:
+        steps.popitem()
+    return phrase_ends(parse(codes, int(ends[kept - 1]) if kept else 0, steps))
+
+
 def fingerprint_documents(docs: DataFrame, size: int = SIZE) -> DataFrame:
     """Fingerprints of all documents and of their edited texts, and how alike they are.
 
@@ -155,16 +160,17 @@ def fingerprint_documents(docs: DataFrame, size: int = SIZE) -> DataFrame:
                         continue
                     before = None
                 codes = code_points(text)
-                parsed = parse(codes)
-                sig = signature(codes, parsed[0], size)
+                steps = parse(codes)
+                ends = phrase_ends(steps)
+                sig = signature(codes, ends, size)
                 if before:
                     other = edited(before[1], text)
                     codes = code_points(other)
-                    changed = signature(codes, parse(codes, before[5], len(before[1]) - len(before[1]) // 2)[0], size)
+                    changed = signature(codes, reparsed(codes, *before[5:], len(before[1]) - len(before[1]) // 2), size)
                     out.append((before[0], len(before[1]), hashlib.sha256(other.encode()).hexdigest(),
                                 spelled(before[4]), spelled(changed),
                                 likeness(before[4], changed, size), likeness(before[4], sig, size)))
-                before = (doc_id, text, lent, block, sig, parsed)
+                before = (doc_id, text, lent, block, sig, steps, ends)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)] if out
                                              else [pa.array([], f.type) for f in schema], schema=schema)
 

@@ -1,19 +1,23 @@
 """The corpus operators applied to the tables of a corpus folder.
 
 Every function takes the Spark session and the folder that holds the tables
-``documents``, ``embeddings`` and ``pages`` as Parquet, and returns one row
-per row of its table.
+``documents``, ``embeddings``, ``pages`` and ``benchmark`` as Parquet. Unless it
+says otherwise it returns one row per row of its table.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from editwars.llm import bpe, credentials, embeddings, htmltext, mixing, passages, phrases, quality, sharding, shingles
+from editwars.llm import (bpe, credentials, embeddings, htmltext, mixing, passages, phrases, quality, search, sharding, shingles,
+                          tokenfiles, whitening)
+from editwars.warehouse import shared_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +81,26 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Digest of every document without its repeated passages."""
     kept = passages.remove_repeats(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 16 whitened components of every embedding, one row for each."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def token_file_contents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Writes the token ids of all documents to token files and reads back where each document begins.
+
+    ``tokenizers`` is the folder of the tokenizer file, by default the one
+    named by the environment variable TOKENIZER_DIR. The files go to a new
+    folder in the cluster's shared one.
+    """
+    path = f"{shared_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        tokenfiles.write_token_files(table(spark, folder, "documents"), path, file.read())
+    return tokenfiles.read_token_files(spark, path, digest_only=True)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, up to ten rows per item."""
+    return search.search(search.build_index(table(spark, folder, "documents")), table(spark, folder, "benchmark"))
