@@ -28,6 +28,7 @@ PERCENT = 90
 ORDERS = tuple(map(np.uint64, (0x2545F4914F6CDD1D, 0xD1342543DE82EF95, 0xAF251AF3B0F025B5)))
 SKETCH = 4  # 64-bit numbers, of 16 counters each, in the sketch that travels with the index
 LATE = np.uint64(1 << 63)
+CROWD = 4096  # documents of one token that are compared with each other while candidates are sought
 TILE = 2_000_000  # tokens of the documents that are compared as one tile
 ROW_COST = 500  # what a document adds to its tile besides its tokens
 
@@ -142,16 +143,38 @@ def distances(sketches: list[np.ndarray]) -> Callable[[np.ndarray, np.ndarray],
     return apart
 
 
-def candidate_links(index: DataFrame, percent: int) -> DataFrame:
+def shared_tokens(index: DataFrame) -> DataFrame:
+    """Rows (token, doc_id) whose token occurs in more than one document. Most do not, and link nothing."""
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A row is kept if the one before or after it has its token; the last one waits for the next batch.
+        waiting = np.array([[-1, 0]])
+        for batch in batches:
+            rows = np.concatenate([waiting, np.stack([c.to_numpy() for c in batch.columns], 1)])
+            same = rows[1:, 0] == rows[:-1, 0]
+            kept, waiting = rows[1:-1][same[:-1] | same[1:]], rows[-2:]
+            yield pa.RecordBatch.from_arrays([pa.array(kept[:, 0]), pa.array(kept[:, 1])], ["token", "doc_id"])
+        last = waiting[1:] if waiting[0, 0] == waiting[-1, 0] else waiting[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(last[:, 0]), pa.array(last[:, 1])], ["token", "doc_id"])
+
+    return (index.repartition(shuffle_partitions(index), "token").sortWithinPartitions("token")
+            .mapInArrow(shared, "token long, doc_id long"))
+
+
+def candidate_links(firsts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join all documents whose pairs pass the filters.
 
-    ``index`` has one row per document and index token. Rows stream through a
-    task by token and size; it keeps those that later rows can still match,
-    and gives at most one link per row, not every pair.
+    ``firsts`` has one row per document with its index tokens. Documents with a
+    frequent token, which only those have that consist of little else, are all
+    linked to the first of them. For the others, rows stream through a task by
+    token and size; it keeps those that later rows can still match, and gives
+    at most one link per row, not every pair. Once more than CROWD documents of
+    a token are held, the rest of them are linked without a test. Such clusters
+    are compared in tiles later.
     """
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.zeros((0, 3 + SKETCH + 2), np.int64)
+        kept, crowded = np.zeros((0, 3 + SKETCH + 2), np.int64), -1
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -160,18 +183,29 @@ def candidate_links(index: DataFrame, percent: int) -> DataFrame:
             shared = token[1:] == token[:-1]
             multiple = np.flatnonzero(np.r_[False, shared] | np.r_[shared, False])
             size, sketch, masks = n[multiple], marks[multiple, :SKETCH], marks[multiple, SKETCH:]
+            _, group, members = np.unique(token[multiple], return_inverse=True, return_counts=True)
+            crowd = (members[group] > CROWD) | (token[multiple] == crowded)
 
             def near(i: np.ndarray, j: np.ndarray) -> np.ndarray:
-                return (least_apart(sketch[i], sketch[j]) <= most_apart(size[i] + size[j], percent)) & (masks[i] & masks[j]).all(1)
+                return crowd[i] | ((least_apart(sketch[i], sketch[j]) <= most_apart(size[i] + size[j], percent))
+                                   & (masks[i] & masks[j]).all(1))
 
             root = linked(token[multiple], size, percent, near)
             below = np.flatnonzero(root != np.arange(len(multiple)))
             yield pa.RecordBatch.from_arrays([pa.array(ids[multiple[below]]), pa.array(ids[multiple[root[below]]])], ["a", "b"])
             kept = rows[(token == token[-1]) & (100 * n >= percent * n[-1])]
+            crowded = token[-1] if len(multiple) and multiple[-1] == len(rows) - 1 and crowd[-1] else -1
+            if crowded >= 0:
+                kept = kept[-1:]
 
-    parts = shuffle_partitions(index)
-    return (index.repartition(parts, "token").sortWithinPartitions("token", "n", "doc_id")
-            .mapInArrow(links, "a long, b long").distinct())
+    parts = shuffle_partitions(firsts)
+    index = firsts.select(F.explode("first").alias("token"), "doc_id")
+    frequent = index.where("token < 0")
+    hubs = frequent.groupBy("token").agg(F.min("doc_id").alias("b"))
+    marks = firsts.select("doc_id", "n", *[F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH + 2)])
+    rare = shared_tokens(index.where("token >= 0")).join(marks, "doc_id").select("token", "n", "doc_id", *marks.columns[2:])
+    return (rare.repartition(parts, "token").sortWithinPartitions("token", "n", "doc_id").mapInArrow(links, "a long, b long")
+            .union(frequent.join(hubs, "token").select(F.col("doc_id").alias("a"), "b")).distinct())
 
 
 def tile_links(percent: int, words: int | None):
@@ -262,14 +296,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     found = profiles(docs, words, percent, frequent_tokens(docs, lambda text: shingle_set(text, words))).checkpoint()
     classes = found.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     firsts = found.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    marks = [F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH + 2)]
-    index = firsts.select(F.explode("first").alias("token"), "n", "doc_id", *marks)
     sizes = firsts.select(F.col("doc_id").alias("node"), "n")
 
     def clustered(groups: DataFrame) -> DataFrame:
         return groups.join(sizes, "node").select(F.col("component").alias("cluster"), F.col("node").alias("doc_id"), "n")
 
-    likely = split_clusters(clustered(components(candidate_links(index, percent))),
+    likely = split_clusters(clustered(components(candidate_links(firsts, percent))),
                             found.select("doc_id", F.col("full").alias("content")), percent)
     split = (split_clusters(clustered(likely), docs.select("doc_id", F.col("text").alias("content")), percent, words)
              .withColumnRenamed("node", "first_id"))
