@@ -19,6 +19,10 @@ SPACE = 0x20
 MAY_END_SPACE = np.zeros(256, bool)
 MAY_END_SPACE[[*range(0x21), 0x7F, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = True
 
+WORD, PUNCTUATION = np.zeros(256, bool), np.zeros(256, bool)
+WORD[[*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]] = True
+PUNCTUATION[[*b"""!"'(),-./:;?"""]] = True
+
 
 def contents(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in a row, and where each text begins and the last one ends. Null counts as empty."""
@@ -49,13 +53,16 @@ def gathered(values: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[n
 def encoded_texts(texts: pa.Array, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts one after another, and where the ids of each text begin and the last ones end.
 
-    A text is cut before every run of spaces that follows something visible.
-    Tokenizers of the byte-level kind never join characters across such a
-    place, so every distinct piece is encoded once: ``encode`` gives the ids of
-    an array of pieces in the same form.
+    A text is cut before every run of spaces that follows something visible,
+    and between a word and punctuation after it. Tokenizers of the byte-level
+    kind never join characters across such places, so every distinct piece is
+    encoded once: ``encode`` gives the ids of an array of pieces in the same
+    form.
     """
     raw, at = contents(texts)
-    cut = np.r_[False, (raw[1:] == SPACE) & ~MAY_END_SPACE[raw[:-1]], True][-len(raw) - 1:]
+    before, after = raw[:-1], raw[1:]
+    cut = np.zeros(len(raw) + 1, bool)
+    cut[1:-1] = (after == SPACE) & ~MAY_END_SPACE[before] | PUNCTUATION[after] & WORD[before]
     cut[at] = True
     cuts = np.flatnonzero(cut)
     pieces, which = stretches(raw, cuts)
@@ -82,7 +89,7 @@ def encoded_pieces(pieces: pa.Array, encode: Callable[[list[str]], list[np.ndarr
     return gathered(np.concatenate([*alone, joined]), np.r_[0, np.cumsum(sizes)], back)
 
 
-def portions(texts: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def portions(texts: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Record batches with a ``text`` column, cut so that each holds about ``size`` bytes of text, or one longer text."""
     for batch in texts:
         ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False))

@@ -27,9 +27,12 @@ def selectors(numbers: np.ndarray) -> np.ndarray:
     The widest number among the next 1, 2, 3, ... is the larger one of two
     shorter stretches, so each selector costs one pass over bytes.
     """
+    largest = int(numbers.max())
+    narrow = numbers.astype(np.min_scalar_type(largest))  # the fewer bytes, the faster the passes
     needs = np.ones(len(numbers) + COUNTS.max(), np.uint8)
-    for width in WIDTHS[1:-1]:
-        needs[:len(numbers)] += numbers >> np.uint64(width) > 0
+    for width in WIDTHS[1:-1].tolist():
+        if largest >> width:
+            needs[:len(numbers)] += narrow > (1 << width) - 1
     chosen = np.full(len(numbers), 14, np.uint8)
     for s in range(13, 0, -1):
         longer = COUNTS[s] - COUNTS[s + 1]
