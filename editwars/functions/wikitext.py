@@ -131,8 +131,3 @@ def revert_count(comment: Column, pattern: str = REVERT_PATTERN) -> Column:
 def bot_count(username: Column, pattern: str = BOT_PATTERN) -> Column:
     """Occurrences of 'bot' in a user name, ignoring case."""
     return pattern_count(username, pattern)
-
-
-def parse_timestamp(text: Column) -> Column:
-    """ISO-8601 text (for example '2019-08-01T00:00:00Z') as a timestamp; null when unreadable."""
-    return text.try_cast("timestamp")

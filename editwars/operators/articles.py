@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from editwars.functions import wikitext as wt
-from editwars.sources.page_xml import MALFORMED, page_fields, parse_pages
+from editwars.sources.page_xml import page_fields, parse_pages
 
 # The pages of the current article dump are those in files of this name part.
 CURRENT_DUMP = "-20190901-pages-articles-multistream"
@@ -24,21 +24,22 @@ def dump_rows(article_xml: DataFrame, name_part: str | None = CURRENT_DUMP) -> D
 class ExtractionRules:
     """Switches of the wikitext rules; the defaults define the articles and citations tables.
 
-    ``ignore_case`` accepts "[[category:" and "{{Infobox", ``strip_sort_key``
-    drops category sort keys and ``multiline_comments`` removes comments that
-    span lines before citations are searched. All three are advisable for
-    real dumps.
+    ``ignore_case`` accepts "[[category:" and "{{Infobox",
+    ``infobox_any_case`` only the latter, ``strip_sort_key`` drops category
+    sort keys and ``multiline_comments`` removes comments that span lines
+    before citations are searched. All are advisable for real dumps.
     """
     ignore_case: bool = False
     strip_sort_key: bool = False
     multiline_comments: bool = False
+    infobox_any_case: bool = False
 
 
 DEFAULT_RULES = ExtractionRules()
 
 
-def _fact_columns(rules: ExtractionRules) -> dict:
-    """Named expressions of the page facts kept after parsing."""
+def _fact_columns(rules: ExtractionRules, version: str = "page_xml") -> dict:
+    """Named expressions of the page facts kept after parsing; ``version`` tells versions of a page apart."""
     text = F.col("text")
     return {
         "entity_id": F.col("entity_id"), "entity_title": F.col("entity_title"), "ns": F.col("ns"),
@@ -48,9 +49,9 @@ def _fact_columns(rules: ExtractionRules) -> dict:
         "len_text": F.when(F.col("text_deleted"), F.lit(None).cast("long"))
                      .otherwise(F.coalesce(wt.article_length(text), F.lit(0).cast("long"))),
         "categories": wt.extract_categories(text, rules.ignore_case, rules.strip_sort_key),
-        "infoboxes": wt.extract_infoboxes(text, rules.ignore_case),
+        "infoboxes": wt.extract_infoboxes(text, rules.ignore_case or rules.infobox_any_case),
         "citation_bodies": wt.citation_bodies(text, rules.multiline_comments),
-        "_version_hash": F.xxhash64("page_xml"),
+        "_version_hash": F.xxhash64(version),
     }
 
 
@@ -134,6 +135,17 @@ def content_pages(article_xml: DataFrame, name_part: str | None = CURRENT_DUMP,
         "entity_id", "entity_title", "time_stamp", "len_text", "categories", "infoboxes", "citation_bodies")
 
 
+def content_from_revisions(revisions: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
+    """Current content articles from the revisions of raw article files, as ``content_pages``.
+
+    Deleted texts are null there, as empty ones are; neither makes a content article.
+    """
+    facts = _fact_columns(rules, "text")
+    versions = revisions.withColumn("text_deleted", F.lit(False)).select(*[c.alias(n) for n, c in facts.items()])
+    return latest_version(versions).where(is_content()).select(
+        "entity_id", "entity_title", "time_stamp", "len_text", "categories", "infoboxes", "citation_bodies")
+
+
 ARTICLE_COLUMNS = ["entity_id", "entity_title", "time_stamp", "len_text", "categories", "infoboxes"]
 
 
@@ -186,7 +198,3 @@ def wide_citation_facts(articles_df: DataFrame, citations_df: DataFrame) -> Data
 def distinct_articles(wide: DataFrame) -> DataFrame:
     """Collapse the wide table to one row per article with its page fields."""
     return wide.select("id", "entity_title", "len_text", "time_stamp", "categories").dropDuplicates(["id"])
-
-
-def is_malformed(reason: Column) -> Column:
-    return reason == F.lit(MALFORMED)

@@ -33,6 +33,22 @@ def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
+def sum_before(df: DataFrame, order: list[str], col: str, out: str) -> DataFrame:
+    """Add ``out``, the sum of ``col`` over all rows before each one in ``order`` (which must tell rows apart).
+
+    A running total over the whole table without a window over all of it:
+    rows are cut into ranges, each range adds up its own, and the totals of
+    the ranges, one row for each, give what comes before.
+    """
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy("_range").agg(F.sum(col).alias("_total"))
+    earlier = F.sum("_total").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("_range", F.coalesce(earlier, F.lit(0)).alias("_offset"))
+    within = F.sum(col).over(Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    return (ranged.withColumn(out, F.coalesce(within, F.lit(0))).join(F.broadcast(offsets), "_range")
+            .withColumn(out, F.col(out) + F.col("_offset")).drop("_range", "_offset"))
+
+
 def global_index(df: DataFrame, order: list[Column], index_col: str = "index") -> DataFrame:
     """Number all rows 0, 1, 2, ... in ``order`` (which must be a total order).
 

@@ -37,7 +37,7 @@ def dashboard_tables_build(spark: SparkSession, source_dir: str, folder: str | N
     stats = cit.host_stats(scored)
     ais = box.article_infobox_scores(scores, arts)
     rel_ais = ais.join(relevant.select("entity_id"), "entity_id", "left_semi")
-    monthly = rollups(wh)["month"]
+    monthly = rollups(wh)[0]["month"]
     hosted = scored.where(has_host(F.col("host")))
 
     def top_ratio_hosts(n: int) -> DataFrame:

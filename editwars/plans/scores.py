@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from editwars.operators import history, scoring
+from editwars.functions.wikitext import has_host
+from editwars.operators import comparison, history, infoboxes, scoring
 from editwars.operators.ordering import desc_then_asc, top_n
 from editwars.plans import tables as t
 
@@ -83,3 +84,28 @@ def article_conflict_features(spark: SparkSession, source_dir: str) -> DataFrame
     wh = t.warehouse(spark, source_dir)
     return wh.stored("article_conflict_features",
                      lambda: scoring.conflict_features(t.scores(wh), t.articles(wh), t.citations(wh)), rebuild=True)
+
+
+def conflict_distribution_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every cited host and infobox type, whether its articles' revert ratios are distributed unlike all others'.
+
+    A Kolmogorov-Smirnov test: ``ks`` is the largest difference between the two
+    cumulative distributions, ``differs`` whether it is significant at 5 %.
+    """
+    wh = t.warehouse(spark, source_dir)
+    hosts = t.scored_citations(wh).where(has_host(F.col("host"))).select(F.lit("host").alias("kind"), F.col("host").alias("value"), "ratio")
+    boxes = infoboxes.article_infobox_scores(t.scores(wh), t.articles(wh)).select(
+        F.lit("infobox").alias("kind"), F.col("infobox").alias("value"), F.col("ratio_av").alias("ratio"))
+    return comparison.distribution_tests(hosts.union(boxes), "ratio")
+
+
+CORRELATED = ["len_text", "categories", "infoboxes", "citations", "links", "hosts", "reference_types", "bots"]
+
+
+def conflict_feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank correlation of every article feature with the number of edits and with the conflict score."""
+    wh = t.warehouse(spark, source_dir)
+    features = scoring.conflict_features(t.scores(wh), t.articles(wh), t.citations(wh))
+    # Scores that differ by rounding alone count as equal.
+    rounded = features.withColumn("conflict_score", F.round("conflict_score", 12))
+    return comparison.rank_correlations(rounded, CORRELATED, {"edits_corr": "nofedits", "conflict_corr": "conflict_score"})

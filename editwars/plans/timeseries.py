@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from editwars.operators import scoring
 from editwars.operators import timeseries as ts
 from editwars.plans import tables as t
-from editwars.sources.sinks import read_time_partition, write_changed_periods
+from editwars.sources.period_table import PeriodTable
 from editwars.warehouse import Warehouse
 
 DEFAULT_MONTH = dt.datetime(2019, 8, 1, tzinfo=dt.timezone.utc)
@@ -61,7 +61,7 @@ def entity_history(spark: SparkSession, source_dir: str, ids: list[int] = (50438
     return ts.entity_history(_events(t.warehouse(spark, source_dir)), list(ids), after_year, before_year)
 
 
-def rollups(wh: Warehouse, rebuild: bool = False) -> dict[str, DataFrame]:
+def rollups(wh: Warehouse, rebuild: bool = False) -> tuple[dict[str, DataFrame], PeriodTable]:
     """Store the daily, monthly and yearly rollups and the month-partitioned copy.
 
     Months are summed from days and years from months, so edits are scanned
@@ -72,10 +72,9 @@ def rollups(wh: Warehouse, rebuild: bool = False) -> dict[str, DataFrame]:
     yearly = wh.stored("yearly_activity", lambda: ts.coarser_activity(monthly, "month", "year"), rebuild)
     # One fixed table, brought up to date once per application by rewriting
     # only the months whose rows changed.
-    by_month = wh.ensure("monthly_by_month",
-                         lambda path: write_changed_periods(monthly, path, ["entity_id", "month"], "month"),
-                         rebuild, versioned=False)
-    return {"day": daily, "month": monthly, "year": yearly, "by_month": by_month}
+    by_month = PeriodTable(wh.spark, wh.path("monthly_by_month"), monthly.schema)
+    wh.ensure("monthly_by_month", lambda path: by_month.update(monthly, ["entity_id", "month"]), rebuild, versioned=False)
+    return {"day": daily, "month": monthly, "year": yearly}, by_month
 
 
 def titled_monthly(wh: Warehouse, monthly: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def edit_timeseries_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Roll edits up by day, month and year, store them, and store the titled
     monthly activity of relevant articles, which is returned."""
     wh = t.warehouse(spark, source_dir)
-    r = rollups(wh, rebuild=True)
+    r, _ = rollups(wh, rebuild=True)
     return wh.stored("titled_monthly_activity", lambda: titled_monthly(wh, r["month"]), rebuild=True)
 
 
@@ -106,6 +105,4 @@ def top_articles_by_month(spark: SparkSession, source_dir: str, by: str = "rever
 def one_month_activity(spark: SparkSession, source_dir: str, month: dt.datetime = DEFAULT_MONTH) -> DataFrame:
     """Every page's edits and reverts in one month, read from that month's partition only."""
     wh = t.warehouse(spark, source_dir)
-    folder = rollups(wh)["by_month"]
-    return read_time_partition(spark, folder, month).select(
-        "entity_id", "month", "edits", "reverts")
+    return rollups(wh)[1].read(month).select("entity_id", "month", "edits", "reverts")

@@ -55,12 +55,21 @@ HOST_GROUPS = T.StructType([
 
 STOPWORD_LIST = T.StructType([T.StructField("word", T.StringType())])
 
+# One row per compressed stream of a raw dump file.
+DUMP_STREAMS = T.StructType([
+    T.StructField("stream_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("stream_offset", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 RAW_TABLES = {
     "history_stubs": HISTORY_STUBS,
     "article_xml": ARTICLE_XML,
     "dump_files": DUMP_FILES,
     "host_groups": HOST_GROUPS,
     "stopword_list": STOPWORD_LIST,
+    "dump_streams": DUMP_STREAMS,
 }
 
 # The <page> element of both dumps. Every leaf is read as a string and cast

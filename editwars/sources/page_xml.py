@@ -23,6 +23,15 @@ XML_OPTIONS = {
 MALFORMED, NO_ID = "malformed", "no_id"
 
 
+# Comments, and sections whose content is text even if it looks like tags; the latter are group 1.
+_COMMENT = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->"
+
+
+def without_comments(xml: Column, keep_sections: bool = True) -> Column:
+    """XML without its comments, and optionally without CDATA sections. Most pages have neither and are not searched."""
+    return F.when(xml.contains("<!"), F.regexp_replace(xml, _COMMENT, "$1" if keep_sections else "")).otherwise(xml)
+
+
 def page_element(page_xml: Column) -> Column:
     """The text from the first ``<page>`` to the end of the last ``</page>``.
 
@@ -41,13 +50,13 @@ def parse_pages(rows: DataFrame, xml_col: str = "page_xml") -> DataFrame:
     page element, 'no_id' when it is one but has no integer ``id`` child, and
     null for a readable page.
     """
-    body = page_element(F.col(xml_col))
+    body = page_element(without_comments(F.col(xml_col)))
     # The parse sits under a one-element explode so that filters on its result
     # cannot be pushed below it, which would parse every row a second time.
     parsed = rows.withColumn("_body", body).select(
         "*", F.explode(F.array(F.from_xml("_body", PAGE_XML, XML_OPTIONS))).alias("page"))
-    single = (F.regexp_count(F.col("_body"), F.lit(_OPEN)) == 1) & \
-             (F.regexp_count(F.col("_body"), F.lit(_CLOSE)) == 1)
+    tags = without_comments(F.col("_body"), keep_sections=False)
+    single = (F.regexp_count(tags, F.lit(_OPEN)) == 1) & (F.regexp_count(tags, F.lit(_CLOSE)) == 1)
     well_formed = F.col("_body").isNotNull() & single & F.col("page").isNotNull() & \
         F.col("page._corrupt_record").isNull()
     page_id = F.col("page.id").try_cast("bigint")

@@ -10,57 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 PARTITION_COL = "month_start"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as Parquet at ``path`` (replacing it) and return the stored table.
-
-    Reading the stored copy back cuts the lineage, so later jobs start from
-    the files instead of recomputing the plan.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def write_time_partitioned(df: DataFrame, path: str, col: str = "month", partition_col: str = PARTITION_COL) -> None:
     """Store a rollup partitioned by its period, rewriting only the periods present.
 
     Dynamic partition overwrite replaces exactly the partitions that ``df``
     holds rows for, so writing the rows of changed months leaves every other
-    month untouched. The partition value is the period's date.
+    month untouched. The partition value is the period's date. Rows are
+    gathered by period, and adaptive execution splits a large period over
+    several tasks.
     """
     out = df.withColumn(partition_col, F.to_date(F.col(col)))
-    (out.repartition(partition_col).write.mode("overwrite")
+    (out.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
-def write_changed_periods(df: DataFrame, path: str, keys: list[str], col: str = "month",
-                          partition_col: str = PARTITION_COL) -> list:
-    """Bring a period-partitioned table up to date, rewriting only changed periods.
-
-    Rows are compared with the stored table on ``keys`` (null-safe, every
-    column); the periods holding any difference are rewritten with dynamic
-    partition overwrite, all others keep their files. The changed periods are
-    few (one per calendar period at most), so they are collected. The rows to
-    write are checkpointed first, because the table being read is also the
-    one being written. Returns the rewritten period starts.
-    """
-    spark = df.sparkSession
-    if not path_exists(spark, path):
-        write_time_partitioned(df, path, col, partition_col)
-        return sorted(r[0] for r in df.select(col).distinct().collect())
-    old = spark.read.parquet(path).drop(partition_col)
-    values = [c for c in df.columns if c not in keys]
-    joined = df.alias("n").join(old.alias("o"), keys, "full_outer")
-    differs = None
-    for c in values:
-        cond = ~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
-        differs = cond if differs is None else differs | cond
-    changed = sorted(r[0] for r in joined.where(differs).select(col).distinct().collect())
-    if changed:
-        rows = df.where(F.col(col).isin(changed)).checkpoint(eager=True)
-        write_time_partitioned(rows, path, col, partition_col)
-    return changed
-
-
 def read_time_partition(spark: SparkSession, path: str, start: dt.date | dt.datetime,
                         partition_col: str = PARTITION_COL) -> DataFrame:
     """Rows of one period; the filter on the partition column prunes all other folders."""

@@ -143,27 +143,56 @@ def test_dashboard_tables_are_all_built(spark, data_dir):
 def test_only_changed_months_are_rewritten(spark, tmp_path):
     import datetime as dt
 
-    from editwars.sources.sinks import write_changed_periods
+    from editwars.sources.period_table import PeriodTable
     m = [dt.datetime(2019, k, 1, tzinfo=dt.timezone.utc) for k in (6, 7, 8)]
-    rows = [(1, m[0], 3, 1), (2, m[0], 1, 0), (1, m[1], 2, 2), (1, m[2], 5, 0)]
     schema = "entity_id long, month timestamp, edits long, reverts long"
-    path = str(tmp_path / "monthly")
-    assert len(write_changed_periods(spark.createDataFrame(rows, schema), path, ["entity_id", "month"])) == 3
-
-    def files():
-        return {p.name: sorted(f.name for f in p.iterdir() if f.suffix == ".parquet")
-                for p in (tmp_path / "monthly").iterdir() if p.is_dir()}
-
-    before = files()
-    changed = [(1, m[0], 3, 1), (2, m[0], 1, 0), (1, m[1], 4, 2), (1, m[2], 5, 0), (3, m[2], 1, 1)]
-    got = write_changed_periods(spark.createDataFrame(changed, schema), path, ["entity_id", "month"])
-    assert [g.month for g in got] == [7, 8]
-    after = files()
-    assert after["month_start=2019-06-01"] == before["month_start=2019-06-01"]
-    assert after["month_start=2019-07-01"] != before["month_start=2019-07-01"]
-    stored = spark.read.parquet(path).drop("month_start")
-    assert sorted(tuple(r) for r in stored.select("entity_id", "edits").collect()) == \
-        sorted((r[0], r[2]) for r in changed)
+
+    def frame(rows):
+        return spark.createDataFrame(rows, schema)
+
+    table = PeriodTable(spark, str(tmp_path / "monthly"), frame([]).schema)
+    assert table.read().count() == 0
+
+    def update(rows):
+        changed = [d.month for d in table.update(frame(rows), ["entity_id", "month"])]
+        assert rows_of(table.read()) == rows_of(frame(rows))
+        assert all(rows_of(table.read(k)) == rows_of(frame([r for r in rows if r[1] == k])) for k in m)
+        return changed
+
+    rows = [(1, m[0], 3, 1), (2, m[0], 1, 0), (1, m[1], 2, 2), (1, m[2], None, None)]
+    assert update(rows) == [6, 7, 8]
+    first = table.folders()
+    reader = table.read()
+    assert update([(1, m[0], 3, 1), (2, m[0], 1, 0), (1, m[1], 4, 2), (3, m[2], 1, 1)]) == [7, 8]
+    assert table.folders()[m[0].date()] == first[m[0].date()] and table.folders()[m[1].date()] != first[m[1].date()]
+    assert rows_of(reader) == rows_of(frame(rows))  # files of an earlier state stay readable
+    assert update([(2, m[0], 1, 0)]) == [6, 7, 8]
+    assert update([]) == [6] and update([]) == []
+    assert update(rows) == [6, 7, 8]
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, tmp_path):
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        rows = spark.range(300_000, numPartitions=8).select(F.col("id").alias("entity_id"), F.lit("2019-08-01").cast("timestamp").alias("month"), F.rand(1).alias("x"))
+        write_time_partitioned(rows, str(tmp_path / "m"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(list((tmp_path / "m" / "month_start=2019-08-01").glob("*.parquet"))) > 3
+
+
+def test_a_month_whose_edits_are_gone_has_no_rows(spark, tmp_path):
+    import datetime as dt
+    # Made-up edits; the source folder is exported again without those of August.
+    july, august = stub(1, 1, "2019-07-03", "Ann", "revert"), stub(2, 1, "2019-08-03", "Ann", "x")
+    source = write_source(spark, str(tmp_path / "s"), history=[july, august])
+    assert [r.edits for r in timeseries.one_month_activity(spark, source).collect()] == [1]
+    write_source(spark, source, history=[july])
+    assert timeseries.one_month_activity(spark, source).count() == 0
+    assert timeseries.one_month_activity(spark, source, dt.datetime(2019, 7, 1)).count() == 1
+    write_source(spark, source, history=[])
+    assert timeseries.one_month_activity(spark, source, dt.datetime(2019, 7, 1)).count() == 0
 
 
 def test_running_totals_same_with_and_without_hot_page_splitting(spark, data_dir):

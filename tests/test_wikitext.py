@@ -81,10 +81,14 @@ def test_page_parsing_classifies_rows(spark):
     truncated = page_xml(10, "T", "some text")[:120]
     bad_id = page_xml(11, "I", "t").replace("<id>11</id>", "<id>eleven</id>")
     two = page_xml(12, "A", "t") + page_xml(13, "B", "t")
-    rows = [("f", i, x) for i, x in enumerate([good, header, footer, truncated, bad_id, two])]
+    # Tags in an XML comment or a CDATA section are no elements.
+    noted = page_xml(14, "N", "t").replace("<revision>", "<!-- <page></page> --><revision>")
+    quoted = page_xml(15, "Q", "x").replace(">x<", "><![CDATA[<page> <!-- kept -->]]><")
+    rows = [("f", i, x) for i, x in enumerate([good, header, footer, truncated, bad_id, two, noted, quoted])]
     parsed = parse_pages(spark.createDataFrame(rows, "file_name string, stream_offset long, page_xml string"))
     reasons = [r.bad_reason for r in parsed.orderBy("stream_offset").collect()]
-    assert reasons == [None, None, None, "malformed", "no_id", "malformed"]
+    assert reasons == [None, None, None, "malformed", "no_id", "malformed", None, None]
+    assert parsed.where("stream_offset = 7").first().page.revision[0].text._VALUE == "<page> <!-- kept -->"
     versions = art.page_versions(spark.createDataFrame(rows[:3], "file_name string, stream_offset long, page_xml string"))
     first = versions.where("entity_id = 7").first()
     assert first.entity_title == "Alpha & Beta"
