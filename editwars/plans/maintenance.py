@@ -14,7 +14,8 @@ from editwars.sources import dump_listing, jdbc
 from editwars.sources.page_xml import page_fields, parse_pages
 from editwars.sources.sinks import VersionedTable, path_exists, upsert
 
-DEFAULT_JDBC_URL = "jdbc:derby:memory:editwars;create=true"
+# Session setting that names the database of exports.
+JDBC_URL_SETTING = "spark.editwars.jdbc.url"
 
 
 def _shard_partials(stubs: DataFrame) -> DataFrame:
@@ -38,19 +39,26 @@ def resumable_history_ingest(spark: SparkSession, source_dir: str, state_dir: st
     Each shard's partial totals are written to their own folder (overwriting
     any earlier attempt) and only then is the shard recorded in the ledger.
     A restart skips recorded shards and redoes at most the one in flight, so
-    no shard is counted twice or lost. ``max_shards`` stops the run after
-    that many new shards. The final table merges the recorded partials.
+    no shard is counted twice or lost. A shard that was exported again, as its
+    size or time in the dump listing tells, is counted anew. ``max_shards``
+    stops the run after that many shards. The final table merges the recorded
+    partials.
     """
     wh = t.warehouse(spark, source_dir)
     state = state_dir or wh.path("resumable_history")
-    ledger_path, partial_root = os.path.join(state, "ledger"), os.path.join(state, "partials")
-    shards = [r["file_name"] for r in dump_listing.select_shards(wh.raw("dump_files"), dump_date)
-              .where(F.col("kind") == dump_listing.HISTORY).orderBy("shard", "file_name").collect()]
-
-    def recorded() -> set[str]:
+    ledger_path, partial_root = os.path.join(state, "shards"), os.path.join(state, "partials")
+    listing = wh.raw("dump_files")
+    shards = [tuple(r) for r in dump_listing.select_shards(listing, dump_date).where(F.col("kind") == dump_listing.HISTORY)
+              .join(listing.select("file_name", "modified_at"), "file_name").distinct().orderBy("shard", "file_name")
+              .select("file_name", "size_bytes", "modified_at").collect()]
+
+    def recorded() -> set[tuple]:
+        """Name, size and time of each shard when it was last counted."""
         if not path_exists(spark, ledger_path):
             return set()
-        return {r["file_name"] for r in spark.read.parquet(ledger_path).select("file_name").distinct().collect()}
+        last = spark.read.parquet(ledger_path).groupBy("file_name").agg(
+            F.max_by(F.struct("file_name", "size_bytes", "modified_at"), "finished_at").alias("last"))
+        return {tuple(r["last"]) for r in last.collect()}
 
     done, processed = recorded(), 0
     stubs = wh.raw("history_stubs")
@@ -59,9 +67,10 @@ def resumable_history_ingest(spark: SparkSession, source_dir: str, state_dir: st
             continue
         if max_shards is not None and processed >= max_shards:
             break
-        target = os.path.join(partial_root, f"shard={shard}")
-        _shard_partials(stubs.where(F.col("file_name") == F.lit(shard))).write.mode("overwrite").parquet(target)
-        spark.createDataFrame([(shard, dt.datetime.now(dt.timezone.utc))], "file_name string, finished_at timestamp") \
+        target = os.path.join(partial_root, f"shard={shard[0]}")
+        _shard_partials(stubs.where(F.col("file_name") == F.lit(shard[0]))).write.mode("overwrite").parquet(target)
+        spark.createDataFrame([(*shard, dt.datetime.now(dt.timezone.utc))],
+                              "file_name string, size_bytes long, modified_at timestamp, finished_at timestamp") \
             .write.mode("append").parquet(ledger_path)
         processed += 1
 
@@ -70,7 +79,7 @@ def resumable_history_ingest(spark: SparkSession, source_dir: str, state_dir: st
     if not finished:
         return spark.createDataFrame([], "entity_id bigint, entity_title string, reverts bigint, bots bigint, "
                                          "nofedits bigint")
-    parts = spark.read.parquet(*[os.path.join(partial_root, f"shard={s}") for s in finished])
+    parts = spark.read.parquet(*[os.path.join(partial_root, f"shard={s[0]}") for s in finished])
     totals = parts.groupBy("entity_id").agg(
         F.max("latest").alias("latest"), F.sum("reverts").cast("long").alias("reverts"),
         F.sum("bots").cast("long").alias("bots"), F.sum("nofedits").cast("long").alias("nofedits"))
@@ -123,12 +132,17 @@ def article_latest_upsert(spark: SparkSession, source_dir: str, table_path: str
     return current
 
 
-def database_export(spark: SparkSession, source_dir: str, url: str = DEFAULT_JDBC_URL,
+def database_export(spark: SparkSession, source_dir: str, url: str | None = None,
                     table: str = "conflict_scores", num_partitions: int = 4) -> DataFrame:
     """Replace a database table's contents with the conflict scores and read it back.
 
-    The read-back is split into ``num_partitions`` ranges of entity_id.
+    ``url`` is the database's JDBC address, by default the one in the session
+    setting ``spark.editwars.jdbc.url``. The read-back is split into
+    ``num_partitions`` ranges of entity_id.
     """
+    url = url or spark.conf.get(JDBC_URL_SETTING, None)
+    if not url:
+        raise ValueError(f"no database given: pass url or set {JDBC_URL_SETTING}")
     scores = t.scores(t.warehouse(spark, source_dir))
     jdbc.write_jdbc(scores, url, table, mode="overwrite")
     lo, hi = jdbc.key_bounds(scores, "entity_id")

@@ -11,8 +11,8 @@ from editwars.operators.history import DEFAULT_SINCE, edits_since, main_namespac
 from editwars.schemas import HISTORY_STUBS
 from editwars.streaming.update_log import batch_writer, compact, read_log
 
-# Rows may arrive up to this long after the newest edit time already seen.
-ALLOWED_LATENESS = "45 days"
+# A day's counts are given out as final once edits this much later than its end have been seen.
+FINAL_AFTER = "45 DAYS"
 
 TOTALS_SCHEMA = "entity_id bigint, entity_title string, reverts bigint, bots bigint, nofedits bigint"
 DAILY_SCHEMA = "entity_id bigint, day timestamp, edits bigint, reverts bigint"
@@ -24,7 +24,7 @@ def history_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
             .parquet(landing))
 
 
-def distinct_edits(stream: DataFrame, lateness: str | None = ALLOWED_LATENESS) -> DataFrame:
+def distinct_edits(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Article edits after 2002 without exact repeats, with their counts.
 
     With a ``lateness`` bound, a repeat arriving while its original is still
@@ -45,8 +45,8 @@ def distinct_edits(stream: DataFrame, lateness: str | None = ALLOWED_LATENESS) -
         bot_count(F.col("contributor.username")).alias("bots_ind"))
 
 
-def _run(query_df: DataFrame, out: str, checkpoint: str, mode: str, available_now: bool):
-    writer = (query_df.writeStream.outputMode(mode).foreachBatch(batch_writer(out))
+def _run(query_df: DataFrame, write, checkpoint: str, mode: str, available_now: bool):
+    writer = (query_df.writeStream.outputMode(mode).foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
@@ -66,25 +66,55 @@ def start_page_totals(spark: SparkSession, landing: str, out: str, checkpoint: s
         F.count(F.lit(1)).alias("nofedits"))
     shaped = totals.select("entity_id", F.col("_latest.entity_title").alias("entity_title"),
                            "reverts", "bots", "nofedits")
-    return _run(shaped, out, checkpoint, "update", available_now)
+    return _run(shaped, batch_writer(out), checkpoint, "update", available_now)
 
 
 def current_page_totals(spark: SparkSession, out: str) -> DataFrame:
     return compact(read_log(spark, out, TOTALS_SCHEMA), ["entity_id"])
 
 
+def daily_writer(out: str):
+    """Logs each batch's changed days, and the days whose counts became final or were corrected.
+
+    A day is final once an edit more than FINAL_AFTER later than its end has
+    been seen. Every folder belongs to one batch, so a batch that is run again
+    after a failure writes the same rows again.
+    """
+    log, clock, final = batch_writer(f"{out}/days"), batch_writer(f"{out}/clock"), batch_writer(f"{out}/final")
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        log(df, batch_id)
+        days = read_log(spark, f"{out}/days", f"{DAILY_SCHEMA}, latest timestamp").where(F.col("batch") <= batch_id)
+        clock(days.where(F.col("batch") == batch_id).agg(F.max("latest").alias("latest")), batch_id)
+        seen = read_log(spark, f"{out}/clock", "latest timestamp")
+        before, now = (seen.where(until).agg(F.max("latest")).first()[0] for until in (F.col("batch") < batch_id, F.col("batch") <= batch_id))
+        over = F.col("day") + F.expr(f"INTERVAL 1 DAY + INTERVAL {FINAL_AFTER}")
+        became = (over < F.lit(now)) & ~F.coalesce(over < F.lit(before).cast("timestamp"), F.lit(False))
+        corrected = (F.col("batch") == batch_id) & (over < F.lit(now))
+        # Days that neither ended nor changed in this batch are not read again.
+        final(compact(days.where(became | corrected), ["entity_id", "day"]).drop("latest"), batch_id)
+
+    return write
+
+
 def start_daily_activity(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1,
-                         available_now: bool = True, lateness: str = ALLOWED_LATENESS):
-    """Start the daily-activity stream; a day's state is dropped once lateness has passed."""
-    edits = distinct_edits(history_stream(spark, landing, files_per_batch), lateness)
-    daily = edits.groupBy("entity_id", F.window("time_stamp", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("edits"), F.sum("reverts_ind").cast("long").alias("reverts"))
-    shaped = daily.select("entity_id", F.col("w.start").alias("day"), "edits", "reverts")
-    return _run(shaped, out, checkpoint, "update", available_now)
+                         available_now: bool = True):
+    """Start the daily-activity stream. Rows count however late they arrive, and exact repeats never do."""
+    edits = distinct_edits(history_stream(spark, landing, files_per_batch), lateness=None)
+    daily = edits.groupBy("entity_id", F.date_trunc("day", "time_stamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("edits"), F.sum("reverts_ind").cast("long").alias("reverts"), F.max("time_stamp").alias("latest"))
+    return _run(daily, daily_writer(out), checkpoint, "update", available_now)
 
 
 def current_daily_activity(spark: SparkSession, out: str) -> DataFrame:
-    return compact(read_log(spark, out, DAILY_SCHEMA), ["entity_id", "day"])
+    """Counts of all days so far."""
+    return compact(read_log(spark, f"{out}/days", f"{DAILY_SCHEMA}, latest timestamp"), ["entity_id", "day"]).drop("latest")
+
+
+def final_daily_activity(spark: SparkSession, out: str) -> DataFrame:
+    """Counts of the days that are final, with later corrections in place of what was given out first."""
+    return compact(read_log(spark, f"{out}/final", DAILY_SCHEMA), ["entity_id", "day"])
 
 
 def run_to_end(start, spark: SparkSession, landing: str, root: str, **kw) -> tuple[str, str]:

@@ -14,6 +14,7 @@ def spark():
     session = configure(SparkSession.builder.master("local[*]")
                         .config("spark.sql.shuffle.partitions", "8")
                         .config("spark.ui.enabled", "false")
+                        .config("spark.editwars.jdbc.url", "jdbc:derby:memory:editwars;create=true")
                         .config("spark.driver.memory", "8g")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -37,12 +37,22 @@ def test_resumable_ingest_stops_and_resumes(spark, sharded_source, tmp_path):
     final = maintenance.resumable_history_ingest(spark, sharded_source, state)
     assert rows_of(final) == [(1, "Renamed", 1, 1, 2), (2, "Page 2", 0, 0, 1)]
     # A crash after a shard's partial was written but before it was recorded: redone, not doubled.
-    ledger = spark.read.parquet(os.path.join(state, "ledger"))
+    ledger = spark.read.parquet(os.path.join(state, "shards"))
     assert ledger.count() == 2
     again = maintenance.resumable_history_ingest(spark, sharded_source, state)
     assert rows_of(again) == rows_of(final)
 
 
+def test_shard_exported_again_is_counted_anew(spark, tmp_path):
+    import datetime as dt
+    # One made-up shard that gains an edit when it is exported again.
+    name, state = "enwiki-20190901-stub-meta-history1.xml.gz", str(tmp_path / "state")
+    edits = [stub(1, 1, "2010-01-01", "A", file_name=name), stub(2, 1, "2011-01-01", "A", file_name=name)]
+    for n in (1, 2):
+        source = write_source(spark, str(tmp_path / "src"), history=edits[:n], dump_files=[(name, "20190901", n, dt.datetime(2019, 9, n))])
+        assert [r.nofedits for r in maintenance.resumable_history_ingest(spark, source, state).collect()] == [n]
+
+
 def test_upsert_in_steps_equals_one_pass(spark, tmp_path):
     a = [(OLDER, 0, page_xml(1, "Old", "aaa", rev_id=1, when="2019-07-01T00:00:00Z")),
          (OLDER, 1, page_xml(2, "Same", "bb", rev_id=5, when="2019-07-01T00:00:00Z")),

@@ -9,8 +9,10 @@ from editwars.operators import articles as art
 from editwars.operators import history as hist
 from editwars.operators import timeseries as ts
 from editwars.operators.ordering import global_index
+from editwars.schemas import HISTORY_STUBS
 from editwars.sources.tables import read_table
 from editwars.streaming import citation_stream, history_streams
+from tests.builders import stub
 
 
 def write_chunks(spark, source, table, folder, chunks):
@@ -95,3 +97,27 @@ def test_daily_stream_counts_late_rows_once(spark, tmp_path):
                     (2, "2019-08-01", 1, 0), (2, "2019-09-01", 1, 0)]
     totals = history_streams.streaming_page_totals(spark, str(tmp_path / "in/chunk_*"), str(tmp_path / "run2"))
     assert sorted(tuple(r)[2:] for r in totals.collect()) == [(0, 0, 2), (2, 0, 3)]
+
+
+def test_days_become_final_and_are_corrected(spark, tmp_path):
+    # Made-up edits in four arrivals: June, then August, then a very late one for June and an exact repeat, then one more day.
+    arrivals = [[stub(1, 1, "2019-06-01", "Ann", "revert"), stub(2, 1, "2019-06-20", "Ann")], [stub(3, 2, "2019-08-01", "Bob")],
+                [stub(4, 1, "2019-06-01", "Cy"), stub(1, 1, "2019-06-01", "Ann", "revert")], [stub(5, 2, "2019-08-20", "Bob")]]
+    landing, out = tmp_path / "in", str(tmp_path / "out")
+    seen = []
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, HISTORY_STUBS).coalesce(1).write.parquet(str(landing / f"chunk_{i}"))
+        history_streams.start_daily_activity(spark, str(landing / "chunk_*"), out, str(tmp_path / "checkpoint")).awaitTermination()
+        seen.append([(r.entity_id, f"{r.day:%m-%d}", r.edits, r.reverts) for r in
+                     history_streams.final_daily_activity(spark, out).orderBy("entity_id", "day").collect()])
+    assert seen == [[], [(1, "06-01", 1, 1)], [(1, "06-01", 2, 1)], [(1, "06-01", 2, 1), (1, "06-20", 1, 0)]]
+    assert history_streams.current_daily_activity(spark, out).count() == 4
+
+
+def test_daily_activity_of_rows_in_any_order(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "odd")
+    write_chunks(spark, source, "history_stubs", str(tmp_path / "in"), 3)
+    edits = hist.kept_edits(read_table(spark, source, "history_stubs"))
+    events = ts.edit_events(hist.edit_facts(edits, hist.page_totals(edits)))
+    got = history_streams.streaming_daily_activity(spark, str(tmp_path / "in" / "chunk_*"), str(tmp_path / "run"))
+    assert rows_of(got) == rows_of(ts.activity(events, "day"))
