@@ -55,15 +55,18 @@ def spans_of(text: Column, pattern: str, kind: int, keep=None) -> Column:
 def random_part(string: Column, limit: Column, window: int = WINDOW) -> Column:
     """From the first to the last ``window`` characters in a row with a Shannon entropy of ``limit`` bits; null if none has."""
     weigh = F.array(*[F.lit(c * log2(c) if c else 0.0) for c in range(window + 1)])
-    state = F.struct(F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("sum"),
-                     limit.alias("limit"), F.lit(0).alias("first"), F.lit(0).alias("last"))
+    state = F.struct(F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("sum"), limit.alias("limit"),
+                     F.lit(0).alias("at"), F.lit(0).alias("first"), F.lit(0).alias("last"))
+    # Each step gets the letter that enters the window and the one that leaves it, so none searches the string.
+    letters = F.transform(F.split(string, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    moves = F.zip_with(letters, F.slice(F.concat(F.array_repeat(F.lit(-1), window), letters), F.lit(1), F.length(string)),
+                       lambda enters, leaves: F.struct(enters.alias("enters"), leaves.alias("leaves")))
 
     def count(counts: Column, letter: Column) -> Column:
         return F.element_at(counts, letter + 1)
 
-    def step(s: Column, i: Column) -> Column:
-        enters = F.instr(F.lit(ALPHABET), F.substring(string, i, F.lit(1)))
-        leaves = F.when(i > window, F.instr(F.lit(ALPHABET), F.substring(string, i - window, F.lit(1)))).otherwise(F.lit(-1))
+    def step(s: Column, move: Column) -> Column:
+        enters, leaves, i = move["enters"], move["leaves"], s["at"] + 1
         before = F.when(leaves >= 0, count(s["counts"], F.greatest(leaves, F.lit(0)))).otherwise(F.lit(0))
         without = s["sum"] - F.when(leaves >= 0, F.get(weigh, before) - F.get(weigh, before - 1)).otherwise(F.lit(0.0))
         held = count(s["counts"], enters) - F.when(leaves == enters, 1).otherwise(0)
@@ -71,11 +74,11 @@ def random_part(string: Column, limit: Column, window: int = WINDOW) -> Column:
         counts = F.transform(s["counts"], lambda c, at: c + F.when(at == enters, 1).otherwise(0)
                              - F.when(at == leaves, 1).otherwise(0))
         high = (i >= window) & (F.lit(log2(window)) - total / window >= s["limit"])
-        return F.struct(counts.alias("counts"), total.alias("sum"), s["limit"].alias("limit"),
+        return F.struct(counts.alias("counts"), total.alias("sum"), s["limit"].alias("limit"), i.alias("at"),
                         F.when(high & (s["first"] == 0), i - window + 1).otherwise(s["first"]).alias("first"),
                         F.when(high, i).otherwise(s["last"]).alias("last"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), state, step, lambda s: F.when(
+    return F.aggregate(moves, state, step, lambda s: F.when(
         s["last"] > 0, F.substring(string, s["first"], s["last"] - s["first"] + 1)))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from collections.abc import Iterator
 from pyspark.sql import DataFrame, functions as F
 
@@ -29,7 +30,7 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def usable(vectors: DataFrame) -> DataFrame:
     """Labelled vectors that have a direction: vec_id, label, vector (as bytes), scaled to avoid overflow.
 
-    Leaves out null and zero vectors, and those with null or non-finite parts.
+    ``label`` stands for the label and the vector's length together. Leaves out null and zero vectors, and those with null or non-finite parts.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,35 +40,46 @@ def usable(vectors: DataFrame) -> DataFrame:
                 parts = np.array([np.nan if v is None else v for v in values or ()], np.float64) + 0.0
                 if len(parts) and np.isfinite(parts).all() and (top := np.abs(parts).max()) > 0:
                     scale = 2.0 ** -np.floor(np.log2(top)) if not 1e-100 < top < 1e100 else 1.0
-                    out.append((vec_id, label, (parts * scale).tobytes()))
+                    out.append((vec_id, (label << 32) + len(parts), (parts * scale).tobytes()))
             yield pa.RecordBatch.from_pylist([dict(zip(("vec_id", "label", "vector"), r)) for r in out],
-                                             pa.schema([("vec_id", pa.int64()), ("label", pa.int32()), ("vector", pa.binary())]))
+                                             pa.schema([("vec_id", pa.int64()), ("label", pa.int64()), ("vector", pa.binary())]))
 
     return (vectors.where("label is not null and embedding is not null")
             .select("vec_id", F.col("label").cast("int"), F.col("embedding").cast("array<double>"))
-            .mapInArrow(rows, "vec_id long, label int, vector binary"))
+            .mapInArrow(rows, "vec_id long, label long, vector binary"))
 
 
-def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
-    """Axes of the unit vectors by falling variance, as columns.
+def by_length(column: pa.ChunkedArray | pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of the vectors of each length, and those vectors as rows of unit length."""
+    length = pc.binary_length(column).to_numpy(zero_copy_only=False)
+    for n in np.unique(length):
+        at = np.flatnonzero(length == n)
+        yield at, matrix(column.take(pa.array(at)))
+
+
+def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """Axes of the unit vectors of every length, by falling variance, as columns.
 
     Every task adds up its products of coordinates; the sums are aggregated by
-    position, so the driver gets size * size numbers whatever the input.
+    position, so the driver gets length * length numbers for each length,
+    however many vectors there are.
     """
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            if batch.num_rows:
-                unit = matrix(batch.column(0))
-                total += unit.T @ unit
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(total.ravel())], ["at", "value"])
+            for _, unit in by_length(batch.column(0)):
+                totals[unit.shape[1]] = totals.get(unit.shape[1], 0) + unit.T @ unit
+        for size, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(total.size, size)), pa.array(np.arange(total.size)), pa.array(total.ravel())],
+                                             ["size", "at", "value"])
 
-    sums = vectors.select("vector").mapInArrow(products, "at long, value double").groupBy("at").agg(F.sum("value")).collect()
-    moments = np.zeros(size * size)
-    for at, value in sums:
-        moments[at] = value
-    return np.linalg.eigh(moments.reshape(size, size))[1][:, ::-1]
+    sums = (vectors.select("vector").mapInArrow(products, "size long, at long, value double")
+            .groupBy("size", "at").agg(F.sum("value")).collect())
+    moments = {size: np.zeros(size * size) for size in {s for s, _, _ in sums}}
+    for size, at, value in sums:
+        moments[size][at] = value
+    return {size: np.linalg.eigh(m.reshape(size, size))[1][:, ::-1] for size, m in moments.items()}
 
 
 def linked_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -81,11 +93,16 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshol
         strip = slice(at, at + STRIP)
         reach = x[strip, :lead] @ y[:, :lead].T + np.outer(rest_x[strip], rest_y)
         i, j = np.nonzero(reach >= threshold - 1e-9)
-        if len(i) > reach.size // 50:
-            i, j = np.nonzero(left[strip] @ right.T >= threshold)
-        elif len(i):
-            close = np.einsum("ij,ij->i", left[at + i], right[j]) >= threshold
-            i, j = i[close], j[close]
+        if len(i) > reach.size // 50:  # one product of matrices is then faster than many of vectors
+            cosine = left[strip] @ right.T
+            i, j = np.nonzero(cosine >= threshold - 1e-9)
+            unsure = cosine[i, j] < threshold + 1e-9
+        else:
+            unsure = np.ones(len(i), bool)
+        # Pairs at the threshold are always decided by their own product.
+        linked = ~unsure
+        linked[unsure] = np.einsum("ij,ij->i", left[at + i[unsure]], right[j[unsure]]) >= threshold
+        i, j = i[linked], j[linked]
         found.append((at + i, j))
     return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
 
@@ -104,7 +121,7 @@ def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def compare_tiles(axes: np.ndarray, threshold: float):
+def compare_tiles(axes: dict[int, np.ndarray], threshold: float):
     """Compares the two tiles of a group; gives each linked vector its links there and one link towards its component."""
 
     def compare(rows: pa.Table) -> pa.Table:
@@ -112,12 +129,12 @@ def compare_tiles(axes: np.ndarray, threshold: float):
         order = np.lexsort((rows["vec_id"].to_numpy(), side))
         ids, copies, side = rows["vec_id"].to_numpy()[order], rows["copies"].to_numpy()[order], side[order]
         unit = matrix(rows["vector"].take(pa.array(order)))
-        n = int((side == 0).sum())
+        turned, n = axes[unit.shape[1]], int((side == 0).sum())
         if n == len(ids):
-            a, b = linked_pairs(unit, unit, axes, threshold)
+            a, b = linked_pairs(unit, unit, turned, threshold)
             a, b = a[a < b], b[a < b]
         else:
-            a, b = linked_pairs(unit[:n], unit[n:], axes, threshold)
+            a, b = linked_pairs(unit[:n], unit[n:], turned, threshold)
             b = b + n
         links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
         root = smallest_reachable(len(ids), a, b)
@@ -131,8 +148,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, tile: int = TIL
     """Links and component of every vector (vec_id, label, embedding) under cosine similarity.
 
     Only vectors of equal, non-null labels and equal length are compared;
-    vectors without a direction, and those of another than the usual length,
-    link with nothing. Returns vec_id, ``n_links``, ``component_id`` (the
+    vectors without a direction link with nothing. Returns vec_id, ``n_links``, ``component_id`` (the
     smallest vec_id reachable by links) and ``kept`` (true for that vector).
 
     Exactly equal vectors are compared once and counted as often as they
@@ -141,15 +157,14 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, tile: int = TIL
     holds two tiles and returns at most one row per vector, not its pairs.
     """
     rows = usable(vectors).checkpoint()
-    lengths = rows.groupBy((F.octet_length("vector") / 8).cast("int").alias("size")).count()
-    usual = lengths.orderBy(F.desc("count"), "size").first()
-    size = usual["size"] if usual else 1
-    rows = rows.where(F.octet_length("vector") == 8 * size)
-    axes = principal_axes(rows, size)
+    axes = principal_axes(rows)
 
     @F.arrow_udf("double")
     def lead(column: pa.Array) -> pa.Array:
-        return pa.array(matrix(column) @ axes[:, 0] if len(column) else [], pa.float64())
+        out = np.zeros(len(column))
+        for at, unit in by_length(column):
+            out[at] = unit @ axes[unit.shape[1]][:, 0]
+        return pa.array(out)
 
     classes = rows.groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     places = global_index(classes.select("label", lead("vector").alias("lead"), "first_id", "copies", "vector"),

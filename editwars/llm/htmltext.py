@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from math import e, log
 
@@ -22,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StringType
 
+# A quote opens a value only right after "="; elsewhere it is a character like any other, and ">" ends the tag.
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?"
-                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')|=)*)(?:>|\Z)", re.S)
 RAW = re.compile(r"(?:script|style|noscript|template|textarea|title|iframe|svg|math|xmp|noembed|noframes)\Z")
 ATTRIBUTE = re.compile(r"\b(?:class|id|role|hidden|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -77,6 +79,7 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     """
     root = node = Node("#page", None)
     nodes, at, articles = [root], 0, 0
+    unended: Counter[str] = Counter()  # open elements by tag, so that none is sought in vain
     while found := TOKEN.search(page, at):
         if found.start() > at:
             node.children.append(page[at:found.start()])
@@ -87,12 +90,12 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             continue
         tag = found[2].lower()
         if found[1]:
-            opened = node
-            while opened is not root and opened.tag != tag:
-                opened = opened.parent
-            if opened is not root:
-                while node is not opened.parent:
-                    articles -= node.tag in ("article", "main")
+            if unended[tag]:
+                ended = None
+                while ended != tag:
+                    ended = node.tag
+                    unended[ended] -= 1
+                    articles -= ended in ("article", "main")
                     node = node.parent
             elif tag in ("p", "br"):
                 node.children.append(" ")
@@ -101,18 +104,22 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if tag in ENDS:
+        if tag in ENDS and any(unended[t] for t in ENDS[tag][0]):
             ended, stop = ENDS[tag]
             opened = node
             while opened is not root and opened.tag not in ended and opened.tag not in stop:
                 opened = opened.parent
             if opened.tag in ended:
-                node = opened.parent
+                while node is not opened.parent:
+                    unended[node.tag] -= 1
+                    articles -= node.tag in ("article", "main")
+                    node = node.parent
         child = Node(tag, node, tag in FURNITURE, furniture_marks(tag, found[3], articles > 0))
         node.children.append(child)
         nodes.append(child)
         if tag not in VOID and not found[3].endswith("/"):
             node = child
+            unended[tag] += 1
             articles += tag in ("article", "main")
     if at < len(page):
         node.children.append(page[at:])
@@ -161,12 +168,11 @@ def judge_marked(nodes: list[Node]) -> None:
             left += node.own
             if node.tag in ("article", "main") and node.plain:
                 articles.add(node)
+    around: dict[Node | None, int] = {None: 0}  # how many of the articles each element is or lies in
+    for node in nodes:
+        around[node] = around[node.parent] + (node in articles)
     for node in unclear:
-        around, up = set(), node
-        while up:
-            around.add(up)
-            up = up.parent
-        node.furniture = left > 0 if node.marks & REPLIES else not articles <= around
+        node.furniture = left > 0 if node.marks & REPLIES else around[node] < len(articles)
 
 
 def measure(nodes: list[Node]) -> None:
@@ -216,14 +222,15 @@ def article_root(root: Node, nodes: list[Node]) -> Node:
             return node
     inner = [n for n in path if n.tag not in ("#page", "html")] or path
     threshold = min(n.density for n in inner)
+    # Elements are in page order, so those below one follow it without a gap.
+    place = {node: i for i, node in enumerate(nodes)}
+    last = list(range(len(nodes)))
+    for node in reversed(nodes[1:]):
+        last[place[node.parent]] = max(last[place[node.parent]], last[place[node]])
     top = best
     for node in nodes:
         if node in alive and node.tag not in INLINE and node.tag not in ("#page", "html", "body") and node.density >= threshold:
-            above = set()
-            while node:
-                above.add(node)
-                node = node.parent
-            while top not in above:
+            while not place[top] <= place[node] <= last[place[top]]:
                 top = top.parent
     return top
 

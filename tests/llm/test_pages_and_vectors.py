@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 
 from editwars.llm.components import components
 from editwars.llm.embeddings import near_duplicates
@@ -35,6 +36,18 @@ def test_marked_elements_around_the_article_stay():
     assert main_text(f"<div class=ad>{story}</div><article><h1>Rivers</h1><p>Short.</article>") == "Rivers Short."
 
 
+def test_quotes_that_open_no_value():
+    assert main_text('<article><p class="a"">First one. <p title=Don\'t>Second one. <p>It\'s third.</article>') == "First one. Second one. It's third."
+    assert main_text('<article><p title="a > b" data-x = \'c > d\'>Kept</article>') == "Kept"
+
+
+def test_deep_pages_take_no_longer_per_element():
+    for tag in ("<div>", "<p>", "<div class=ad>", "<span>", "<ul><li>"):
+        start = time.monotonic()
+        assert main_text(tag * 20_000 + "deep" + "</div>" * 20_000) in ("deep", "")
+        assert time.monotonic() - start < 3
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>unclosed <b>tags", "<div>" * 3000 + "deep", "<!-- only a comment", "a < b"]
     rows = extract_pages(spark.createDataFrame([(i, None, p) for i, p in enumerate(pages)], "page_id long, url string, html string"))
@@ -63,6 +76,14 @@ def test_vectors_match_all_pairs(spark):
     assert near_duplicates(df.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (3, [0.0, 1.0], 0), (4, [1.0], 0), (5, [5.0], 0), (6, [-1.0], 0)]
+    rows += [(10 + i, [1.0, i / 100, 0.0, 0.5], 0) for i in range(9)]
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in
+           near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (0, 6), **{10 + i: (8, 10) for i in range(9)}}
+
+
 def test_components_of_a_chain_a_hub_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 200), (300, 299), (300, 299)]
     random.Random(1).shuffle(links)
