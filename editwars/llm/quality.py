@@ -58,7 +58,11 @@ TRAIT_BITS = np.arange(32)[:, None] >> np.arange(5) & 1  # traits of every combi
 
 
 def votes(text: str) -> str:
-    """One letter per labeller; texts without words are bad to all of them."""
+    """One letter per labeller; texts without words are bad to all of them.
+
+    The labellers that look for function words, sentence ends and words of usual
+    length know Latin script only, and have no opinion on texts in others.
+    """
     words = text.split()
     n = len(words)
     if not n:
@@ -67,15 +71,16 @@ def votes(text: str) -> str:
     lines = [line for line in text.split("\n") if line.strip()]
     combinations = np.bincount(np.fromiter(map(TRAITS.__getitem__, words), np.int8, n), minlength=32)
     known, ends, bare, loud, doubled = combinations @ TRAIT_BITS / n
+    latin = len(raw) < 1.3 * len(text)
     return "".join((
         vote(len(raw.translate(None, PLAIN)) / len(raw), 0.01, 0.05),
         vote(sum(map(eq, words, words[1:])) / n, 0.02, 0.2),
         vote(bare, 0.02, 0.15),
         vote(loud, 0.05, 0.3),
         vote(doubled, 0.05, 0.3),
-        vote(-known, -0.15, -0.03) if n >= 20 else NONE,
-        vote(-ends, -1 / 40, -1 / 150) if n >= 20 else NONE,
-        vote(len(text) / n, 12, 25),
+        vote(-known, -0.15, -0.03) if latin and n >= 20 else NONE,
+        vote(-ends, -1 / 40, -1 / 150) if latin and n >= 20 else NONE,
+        vote(len(text) / n, 12, 25) if latin else NONE,
         vote(1 - len(set(lines)) / len(lines), 0.1, 0.4) if len(lines) > 3 else NONE))
 
 
