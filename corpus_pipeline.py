@@ -3,7 +3,8 @@
 Each stage takes what the one before it kept. The result of every stage is
 written to shared storage and read back, so a lost executor never costs more
 than the stage at work. The first stage numbers the rows it keeps, so later
-ones tell rows apart whose doc_id is null or repeated.
+ones tell rows apart whose doc_id is null or repeated. Other columns of the
+documents pass through unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -11,16 +12,24 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from editwars.llm import bpe, credentials, mixing, quality, shingles
 from editwars.llm.queries import VOCABULARY
 from editwars.llm.rows import ROW_ID, numbered
 
 
+def set_aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but text and doc_id in one, so that none clashes with what an operator adds, and how to get them back."""
+    others = [F.col(c) for c in docs.columns if c != "text"]
+    return (docs.select("doc_id", "text", F.struct(*others).alias("_row")),
+            [F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
-    return quality.classify(docs).where("keep").select(*docs.columns, F.monotonically_increasing_id().alias(ROW_ID))
+    rows, columns = set_aside(docs)
+    return quality.classify(rows).where("keep").select(*columns, F.monotonically_increasing_id().alias(ROW_ID))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,11 +50,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replaces credentials in the text; no document goes."""
-    found = credentials.scan(docs)
-    return (found.withColumn("text", credentials.redact(F.col("text"), F.col("secrets")))
-            .withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-            .select(*docs.columns))
+    """Replaces credentials in the text, and brings ``n_chars`` up to date if there is such a column; no document goes."""
+    rows, columns = set_aside(docs)
+    found = credentials.scan(rows).withColumn("text", credentials.redact(F.col("text"), F.col("secrets")))
+    redacted = found.select(*columns, (F.size("secrets") > 0).alias("_changed"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        redacted = redacted.withColumn("n_chars", F.when(F.col("_changed"), length).otherwise(F.col("n_chars")))
+    return redacted.select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
