@@ -1,9 +1,13 @@
-"""Numbers that tell rows apart where ids are missing or repeated."""
+"""Numbers that tell rows apart where ids are missing or repeated, and intermediate tables."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, functions as F
 
+from editwars.warehouse import shared_dir
+
 ROW_ID = "_row_id"
 
 
@@ -14,3 +18,10 @@ def numbered(docs: DataFrame) -> DataFrame:
     before anything joins on them.
     """
     return docs if ROW_ID in docs.columns else docs.withColumn(ROW_ID, F.monotonically_increasing_id()).checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the cluster's shared folder and read back, so that plans know their size."""
+    path = f"{shared_dir(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from editwars.llm.components import components
 from editwars.llm.embeddings import smallest_reachable
+from editwars.llm.rows import stored
 from editwars.llm.words import contains, frequent_tokens, scramble, word_hashes
 from editwars.operators.skew import shuffle_partitions
 
@@ -30,6 +31,8 @@ SKETCH = 4  # 64-bit numbers, of 16 counters each, in the sketch that travels wi
 LATE = np.uint64(1 << 63)
 CROWD = 4096  # documents of one token that are compared with each other while candidates are sought
 TILE = 2_000_000  # tokens of the documents that are compared as one tile
+SKETCHES_PER_TEXT = 8  # tiles of sketches hold as many times more documents than tiles of texts
+OVERLAP = 0.05  # share of a tile that is also compared with the tile before
 ROW_COST = 500  # what a document adds to its tile besides its tokens
 
 
@@ -247,31 +250,34 @@ def split_clusters(clusters: DataFrame, contents: DataFrame, percent: int, words
 
     ``clusters`` has cluster, doc_id and n, ``contents`` doc_id and content: a
     sketch, or with ``words`` a text. A cluster is cut into tiles of bounded
-    size along n, and a task holds at most two of them. Each tile is compared
-    with itself and the next one first. That joins a large group of copies, so
-    later only tiles that still hold different components meet.
+    size along n. First each tile is compared with itself and the beginning of
+    the next one. That joins a large group of copies, so later only tiles that
+    still hold different components meet, two to a task.
     """
     order = ["cluster", "n", "doc_id"]
+    size = TILE if words else TILE * SKETCHES_PER_TEXT
     placed = (clusters.repartitionByRange(shuffle_partitions(clusters), *order)
               .withColumn("part", F.spark_partition_id().cast("long")).checkpoint())
-    filled = F.sum(F.col("n") + ROW_COST).over(Window.partitionBy("part", "cluster").orderBy("n", "doc_id"))
-    tiled = placed.select(*order, (F.col("part") * (1 << 32) + F.floor(filled / TILE)).alias("tile")).checkpoint()
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        sides = pairs.select("cluster", "one", "two", F.posexplode(F.array_distinct(F.array("one", "two"))).alias("side", "tile"))
-        return (tiled.join(sides, ["cluster", "tile"]).join(contents, "doc_id")
-                .select("cluster", "one", "two", "side", "n", "doc_id", "content").groupBy("cluster", "one", "two")
+    filled = F.sum(F.col("n") + ROW_COST).over(Window.partitionBy("part", "cluster").orderBy("n", "doc_id")) / size
+    tiled = placed.select(*order, (F.col("part") * (1 << 32) + F.floor(filled)).alias("tile"),
+                          (filled - F.floor(filled) < OVERLAP).alias("head")).checkpoint()
+
+    def compare(sides: DataFrame) -> DataFrame:
+        # Stored, so that Spark knows the size of the list and moves no other texts if it is small.
+        met = stored(tiled.join(sides, ["cluster", "tile"]).where("head or not only_head").select("cluster", "one", "two", "side", "n", "doc_id"))
+        return (met.join(contents, "doc_id").select(*met.columns, "content").groupBy("cluster", "one", "two")
                 .applyInArrow(tile_links(percent, words), "a long, b long").checkpoint())
 
     ranges = (tiled.groupBy("cluster", "tile").agg(F.min("n").alias("low"), F.max("n").alias("high"))
               .withColumn("next", F.lead("tile").over(Window.partitionBy("cluster").orderBy("tile"))))
-    a = ranges.select("cluster", F.col("tile").alias("one"), "high", "next")
-    b = ranges.select("cluster", F.col("tile").alias("two"), "low")
-    meets = a.join(b, "cluster").where((F.col("one") <= F.col("two")) & (percent * F.col("low") <= 100 * F.col("high")))
-    neighbours = (F.col("one") == F.col("two")) | F.coalesce(F.col("two") == F.col("next"), F.lit(False))
-    links = compare(meets.where(neighbours))
+    alone = ranges.select("cluster", F.col("tile").alias("one"), F.col("tile").alias("two"), F.lit(0).alias("side"),
+                          F.posexplode(F.array_compact(F.array("tile", "next"))).alias("only_head", "tile"))
+    links = compare(alone.withColumn("only_head", F.col("only_head") == 1))
     found = components(links)
-    later = meets.where(~neighbours).select("cluster", "one", "two").checkpoint()
+    a = ranges.select("cluster", F.col("tile").alias("one"), "high")
+    b = ranges.select("cluster", F.col("tile").alias("two"), "low")
+    later = (a.join(b, "cluster").where((F.col("one") < F.col("two")) & (percent * F.col("low") <= 100 * F.col("high")))
+             .select("cluster", "one", "two").checkpoint())
     if later.isEmpty():
         return found
     held = (tiled.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -280,8 +286,11 @@ def split_clusters(clusters: DataFrame, contents: DataFrame, percent: int, words
     one = held.select("cluster", F.col("tile").alias("one"), F.col("least").alias("l1"), F.col("most").alias("m1"))
     two = held.select("cluster", F.col("tile").alias("two"), F.col("least").alias("l2"), F.col("most").alias("m2"))
     still_apart = (later.join(one, ["cluster", "one"]).join(two, ["cluster", "two"])
-                   .where(F.least("l1", "l2") != F.greatest("m1", "m2")))
-    return components(links.union(compare(still_apart)))
+                   .where(F.least("l1", "l2") != F.greatest("m1", "m2")).select("cluster", "one", "two").checkpoint())
+    if still_apart.isEmpty():
+        return found
+    pairs = still_apart.select("cluster", "one", "two", F.posexplode(F.array("one", "two")).alias("side", "tile"), F.lit(False).alias("only_head"))
+    return components(links.union(compare(pairs)))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
