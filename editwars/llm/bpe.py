@@ -116,12 +116,16 @@ def decoded(ids: Column, tokens: list[bytes]) -> Column:
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = pa.array(tokens, pa.binary())
-        for lists in batches:
+
+        def texts(lists: pa.Array) -> pa.Array:
             # The bytes of all pieces lie one after another, so a text is a range of them.
             joined = pieces.take(lists.flatten())
             ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)])
             at = np.r_[0, np.cumsum(pc.binary_length(joined).to_numpy(zero_copy_only=False))][ends].astype(np.int32)
             raw = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(at), joined.buffers()[2]])
-            yield pc.if_else(lists.is_valid(), raw, None)
+            return pc.if_else(lists.is_valid(), raw, None)
+
+        for lists in batches:
+            yield pa.concat_arrays([pa.array([], pa.binary()), *(texts(lists[at:at + 500]) for at in range(0, len(lists), 500))])
 
     return decode(ids)

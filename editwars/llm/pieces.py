@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = 0x20
+TOGETHER = 10_000  # pieces that are encoded as one text
 # Bytes that may end a white-space character in UTF-8, control characters included.
 MAY_END_SPACE = np.zeros(256, bool)
 MAY_END_SPACE[[*range(0x21), 0x7F, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = True
@@ -76,20 +77,21 @@ def encoded_pieces(pieces: pa.Array, encode: Callable[[list[str]], list[np.ndarr
     """Token ids of distinct pieces one after another, and where those of each begin and the last ones end.
 
     ``encode`` gives the ids of whole texts, ``size`` how many bytes each id
-    stands for. Pieces that begin with a space are encoded as one text, and the
-    bytes seen so far show which id ends which piece.
+    stands for. Pieces that begin with a space are encoded together, some
+    thousand at a time, and the bytes seen so far show which id ends which piece.
     """
     spaced = pc.starts_with(pieces, b" ").to_numpy(zero_copy_only=False)
     alone = encode(pieces.filter(pa.array(~spaced)).cast(pa.large_string()).to_pylist())
     together, lengths = contents(pieces.filter(pa.array(spaced)).cast(pa.large_string()))
-    joined, = encode([together.tobytes().decode()])
+    cuts = np.unique(np.r_[np.arange(0, len(lengths) - 1, TOGETHER), len(lengths) - 1])
+    joined = np.concatenate([np.zeros(0, np.int32), *(encode([together[a:b].tobytes().decode()])[0] for a, b in zip(lengths[cuts], lengths[cuts[1:]]))])
     ends = np.searchsorted(np.cumsum(size[joined]), lengths[1:]) + 1
     sizes = np.r_[np.array(list(map(len, alone)), np.int64), np.diff(ends, prepend=0)]
     back = np.argsort(np.r_[np.flatnonzero(~spaced), np.flatnonzero(spaced)])
     return gathered(np.concatenate([*alone, joined]), np.r_[0, np.cumsum(sizes)], back)
 
 
-def portions(texts: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def portions(texts: Iterator[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Record batches with a ``text`` column, cut so that each holds about ``size`` bytes of text, or one longer text."""
     for batch in texts:
         ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False))

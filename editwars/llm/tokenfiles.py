@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 from editwars.llm import simple8b
 from editwars.llm.pieces import encoded_pieces, encoded_texts, portions
 
+RUN = 1 << 18  # ids in a row, to the end of their last document
 FORMAT = ("shard int, start long, n_ids long, doc_ids array<long>, begins array<long>, "
           "words binary, offsets binary, escapes binary")
 ARROW_FORMAT = pa.schema([
@@ -67,12 +68,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, shard, start = PieceEncoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in portions(batches):
-            ids, begins = with_end(*encoded_texts(batch.column("text"), pieces), end_id)
-            words, offsets, escapes = simple8b.pack(ids, simple8b.block_starts(len(ids)))
-            row = [shard, start, len(ids), batch.column("doc_id").to_pylist(), begins[:-1],
-                   words.tobytes(), offsets.tobytes(), escapes.tobytes()]
-            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, ARROW_FORMAT)], schema=ARROW_FORMAT)
-            start += len(ids)
+            every, begins = with_end(*encoded_texts(batch.column("text"), pieces), end_id)
+            cuts = np.unique(np.r_[0, np.searchsorted(begins, np.arange(RUN, len(every), RUN)), batch.num_rows])
+            for first, last in zip(cuts, cuts[1:]):
+                ids = every[begins[first]:begins[last]]
+                words, offsets, escapes = simple8b.pack(ids, simple8b.block_starts(len(ids)))
+                row = [shard, start, len(ids), batch.column("doc_id")[first:last].to_pylist(), begins[first:last] - begins[first],
+                       words.tobytes(), offsets.tobytes(), escapes.tobytes()]
+                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, ARROW_FORMAT)], schema=ARROW_FORMAT)
+                start += len(ids)
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(encode, FORMAT).write.parquet(path))
