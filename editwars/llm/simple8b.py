@@ -59,14 +59,16 @@ def pack(numbers: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
         inside = at < ends
         at, ends = at[inside], ends[inside]
     first = np.flatnonzero(begins)
-    escaped = numbers >> np.uint64(60) > 0
-    selector = np.where(escaped[first] & (chosen[first] == 14), 0, chosen[first])
-    words = selector.astype(np.uint64) << np.uint64(60)
-    values = np.where(escaped, np.cumsum(escaped).astype(np.uint64) - np.uint64(1), numbers)
+    selector, values, escapes = chosen[first], numbers, numbers[:0]
+    if int(numbers.max()) >> 60:
+        escaped = numbers >> np.uint64(60) > 0
+        escapes, selector = numbers[escaped], np.where(escaped[first], 0, selector)
+        values = np.where(escaped, np.cumsum(escaped).astype(np.uint64) - np.uint64(1), numbers)
     sizes = np.diff(np.r_[first, len(numbers)])
-    lane = np.arange(len(numbers)) - np.repeat(first, sizes)
-    words += np.add.reduceat(values << (lane * np.repeat(WIDTHS[selector], sizes)).astype(np.uint64), first)
-    return words, np.searchsorted(first, starts), numbers[escaped]
+    lane = (np.arange(len(numbers)) - np.repeat(first, sizes)).astype(np.uint8)
+    words = selector.astype(np.uint64) << np.uint64(60)
+    words += np.add.reduceat(values << lane * np.repeat(WIDTHS.astype(np.uint8)[selector], sizes), first)
+    return words, np.searchsorted(first, starts), escapes
 
 
 def unpack(words: np.ndarray, sizes: np.ndarray, first_words: np.ndarray, escapes: np.ndarray) -> np.ndarray:

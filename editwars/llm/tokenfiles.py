@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,13 @@ class PieceEncoder:
         return encoded_pieces(pieces, self.encode, self.size)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int64) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+@lru_cache(1)
+def piece_encoder(tokenizer: str) -> PieceEncoder:
+    """The encoder of a tokenizer file's content, kept for the next task of the same worker."""
+    return PieceEncoder(tokenizer)
 
 
 def with_end(ids: np.ndarray, ends: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +73,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, shard, start = PieceEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        pieces, shard, start = piece_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in portions(batches):
             every, begins = with_end(*encoded_texts(batch.column("text"), pieces), end_id)
             cuts = np.unique(np.r_[0, np.searchsorted(begins, np.arange(RUN, len(every), RUN)), batch.num_rows])
