@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from editwars.operators.ordering import sum_before
 from editwars.operators.skew import stats_of
+from editwars.operators.stats import group_quantiles
 
 KS_5_PERCENT = 1.358
 
@@ -41,6 +42,32 @@ def distribution_tests(rows: DataFrame, col: str) -> DataFrame:
             .withColumn("differs", F.col("ks") > limit))
 
 
+def factor_comparison(rows: DataFrame, col: str, min_count: int = 5) -> DataFrame:
+    """How far the numbers in ``col`` differ between the values of each kind (rows of kind, value and a number).
+
+    Returns kind, ``groups`` (values with at least ``min_count`` rows), ``n``
+    (their rows), ``mean_variance`` and ``upper_quartile_variance`` (over the
+    values), and ``explained``, the share of the variance between rows that
+    lies between values, corrected for their number. These are null for a
+    single value; ``explained`` also where every value has one row or all
+    numbers are equal.
+    """
+    x = F.col(col)
+    values = rows.groupBy("kind", "value").agg(
+        F.count(x).alias("m"), F.avg(x).alias("mean"), (F.var_pop(x) * F.count(x)).alias("within"),
+        F.min(x).alias("lo"), F.max(x).alias("hi")).where(F.col("m") >= min_count)
+    quartiles = group_quantiles(rows, ["kind", "value"], col, [0.75]).select("kind", "value", F.col("quantiles")[0].alias("upper"))
+    kinds = values.join(quartiles, ["kind", "value"]).groupBy("kind").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("m").alias("n"), F.var_samp("mean").alias("mean_variance"),
+        F.var_samp("upper").alias("upper_quartile_variance"), F.sum("within").alias("within"),
+        (F.sum(F.col("m") * F.col("mean") * F.col("mean")) - F.sum(F.col("m") * F.col("mean")) ** 2 / F.sum("m")).alias("between"),
+        (F.min("lo") < F.max("hi")).alias("varied"))
+    unexplained = (F.col("within") / (F.col("n") - F.col("groups"))) / ((F.col("within") + F.col("between")) / (F.col("n") - 1))
+    defined = (F.col("groups") > 1) & (F.col("n") > F.col("groups")) & F.col("varied")
+    return kinds.select("kind", "groups", "n", "mean_variance", "upper_quartile_variance",
+                        F.when(defined, 1 - unexplained).alias("explained"))
+
+
 def rank_correlations(rows: DataFrame, features: list[str], targets: dict[str, str]) -> DataFrame:
     """Spearman's rank correlation of every feature with every target, over all rows.
 

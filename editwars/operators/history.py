@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from editwars.functions.wikitext import BOT_PATTERN, REVERT_PATTERN, bot_count, revert_count
 from editwars.operators.skew import join_key_totals
@@ -37,13 +37,18 @@ def edits_since(df: DataFrame, since: dt.datetime | str | None = DEFAULT_SINCE,
     return df.where(F.col(ts_col) > F.lit(since).cast("timestamp"))
 
 
+def editor() -> Column:
+    """Who made an edit: the user name, or the address of an anonymous editor; null if neither is known."""
+    return F.coalesce("contributor.username", "contributor.ip")
+
+
 def kept_edits(stubs: DataFrame, since=DEFAULT_SINCE, revert_pattern: str = REVERT_PATTERN,
                bot_pattern: str = BOT_PATTERN) -> DataFrame:
     """One row per distinct article edit after ``since``, with its counts.
 
     Filters run before deduplication (they depend on the row alone, so the
     result is the same) to shrink the shuffle. Columns: rev_id, entity_id,
-    entity_title, time_stamp, username, reverts_ind, bots_ind.
+    entity_title, time_stamp, username, editor, parent_id, reverts_ind, bots_ind.
     """
     rows = dedup_rows(edits_since(main_namespace(stubs), since))
     return rows.select(
@@ -52,6 +57,8 @@ def kept_edits(stubs: DataFrame, since=DEFAULT_SINCE, revert_pattern: str = REVE
         F.col("page_title").alias("entity_title"),
         F.col("rev_timestamp").alias("time_stamp"),
         F.col("contributor.username").alias("username"),
+        editor().alias("editor"),
+        F.col("parent_id"),
         revert_count(F.col("comment._VALUE"), revert_pattern).alias("reverts_ind"),
         bot_count(F.col("contributor.username"), bot_pattern).alias("bots_ind"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from editwars.operators.ordering import desc_then_asc, top_n_per_group
 from editwars.operators.skew import shuffle_partitions, with_stats
@@ -43,6 +43,12 @@ def revision_frequency(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("count_u"))
 
 
+def bounds_below(bounds: Column, value: Column, most: int) -> Column:
+    """How many of the sorted ``bounds`` (fewer than ``most``) lie below ``value``, by halving the search range."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(most.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(F.get(bounds, found + step - 1) < value, found + step).otherwise(found))
+
+
 def cumulative_activity(events: DataFrame, partitions: int | None = None) -> DataFrame:
     """Running reverts, bot hits and edits per page, in (date_holder, rev_id) order.
 
@@ -69,7 +75,7 @@ def cumulative_activity(events: DataFrame, partitions: int | None = None) -> Dat
                                         F.max("_ranges").alias("_ranges")))
     e = events.join(F.broadcast(bounds), "entity_id", "left").withColumn(
         "_chunk", F.when(F.col("_bounds").isNull(), 0).otherwise(
-            F.floor(F.size(F.filter("_bounds", lambda b: b < t)) * F.col("_ranges") / chunks))).drop("_bounds", "_ranges")
+            F.floor(bounds_below(F.col("_bounds"), t, chunks) * F.col("_ranges") / chunks))).drop("_bounds", "_ranges")
     per_chunk = e.groupBy("entity_id", "_chunk").agg(
         F.sum("reverts_ind").alias("_dr"), F.sum("bots_ind").alias("_db"), F.count(F.lit(1)).alias("_de"))
     before = Window.partitionBy("entity_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -32,9 +32,14 @@ def topic_documents(tokens: DataFrame, bow: DataFrame, vocabulary: DataFrame) ->
     return model.transform(docs)
 
 
+def enough_documents(docs: DataFrame) -> bool:
+    """Whether a corpus is large enough for a topic model."""
+    return docs.limit(MIN_DOCUMENTS + 1).count() > MIN_DOCUMENTS
+
+
 def fit_topics(docs: DataFrame, k: int = 5, passes: int = 10, seed: int = 1) -> LDAModel | None:
     """Online LDA over all documents, ``passes`` full passes; None for tiny corpora."""
-    if docs.limit(MIN_DOCUMENTS + 1).count() <= MIN_DOCUMENTS:
+    if not enough_documents(docs):
         return None
     lda = LDA(k=k, maxIter=passes, optimizer="online", subsamplingRate=1.0, seed=seed,
               featuresCol="features", topicDistributionCol="topic_weights")

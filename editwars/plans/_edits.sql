@@ -3,7 +3,7 @@
 kept_edits AS (
     SELECT page_id AS entity_id, page_title AS entity_title, rev_id,
            rev_timestamp AT TIME ZONE 'UTC' AS time_stamp,
-           contributor.username AS username,
+           contributor.username AS username, coalesce(contributor.username, contributor.ip) AS editor, parent_id,
            CAST(coalesce((length(lower(comment._VALUE)) - length(replace(lower(comment._VALUE), 'revert', ''))) // 6, 0) AS BIGINT) AS reverts_ind,
            CAST(coalesce((length(lower(contributor.username)) - length(replace(lower(contributor.username), 'bot', ''))) // 3, 0) AS BIGINT) AS bots_ind,
            file_name

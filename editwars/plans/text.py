@@ -3,6 +3,7 @@ the topic model with its keywords, dominant topics and map."""
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import LDAModel, LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession
 
 from editwars.operators import citations as cit
@@ -56,7 +57,7 @@ def word_cloud_counts(spark: SparkSession, source_dir: str, host: str = "www.led
 
 
 def _vocabulary(wh: Warehouse, tokens: DataFrame, min_df: int, max_df: float, size: int) -> DataFrame:
-    return wh.stored("title_vocabulary", lambda: tx.build_vocabulary(tokens, min_df, max_df, size), rebuild=True)
+    return wh.stored(f"title_vocabulary-{min_df}-{max_df}-{size}", lambda: tx.build_vocabulary(tokens, min_df, max_df, size))
 
 
 def title_vocabulary(spark: SparkSession, source_dir: str, min_df: int = 10, max_df: float = 0.95,
@@ -73,18 +74,26 @@ def title_bag_of_words(spark: SparkSession, source_dir: str) -> DataFrame:
     return tx.bag_of_words(tokens, _vocabulary(wh, tokens, 10, 0.95, 100_000))
 
 
+def _topic_model(wh: Warehouse, docs: DataFrame, k: int, passes: int, seed: int) -> LDAModel | None:
+    """The model for these parameters, fitted once for each state of the source folder and stored; None for tiny corpora."""
+    if not tp.enough_documents(docs):
+        return None
+    folder = wh.ensure(f"topic_model-{k}-{passes}-{seed}",
+                       lambda path: tp.fit_topics(docs, k, passes, seed).write().overwrite().save(path))
+    return LocalLDAModel.load(folder)
+
+
 class TopicModelRun:
-    """One fitted topic model with the tables every topic report needs."""
+    """A topic model with the tables every topic report needs; reports with the same parameters share them."""
 
     def __init__(self, spark: SparkSession, source_dir: str, k: int = 5, passes: int = 10, seed: int = 1):
         wh = t.warehouse(spark, source_dir)
         self.tokens = _clean_tokens(wh)
         self.vocabulary = _vocabulary(wh, self.tokens, 10, 0.95, 100_000)
-        self.bow = wh.stored("title_bag_of_words", lambda: tx.bag_of_words(self.tokens, self.vocabulary),
-                             rebuild=True)
+        self.bow = wh.stored("title_bag_of_words", lambda: tx.bag_of_words(self.tokens, self.vocabulary))
         self.docs = wh.stored("topic_documents",
-                              lambda: tp.topic_documents(self.tokens, self.bow, self.vocabulary), rebuild=True)
-        self.model = tp.fit_topics(self.docs, k, passes, seed)
+                              lambda: tp.topic_documents(self.tokens, self.bow, self.vocabulary))
+        self.model = _topic_model(wh, self.docs, k, passes, seed)
         self.terms = tp.topic_terms(self.model, self.vocabulary)
         self.titles = t.scored_citations(wh)
         self.spark = spark

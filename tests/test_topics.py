@@ -79,3 +79,14 @@ def test_topic_queries_on_sample(spark, data_dir):
     assert terms.count() == 5 * v
     dom = text_plans.dominant_topics(spark, source)
     assert dom.where(F.col("topic_perc_contrib") < 0.2 - 1e-4).count() == 0
+
+
+def test_topic_reports_share_one_fit(spark, data_dir, monkeypatch):
+    fits, fit = [], tp.fit_topics
+    monkeypatch.setattr(tp, "fit_topics", lambda *a: fits.append(a) or fit(*a))
+    source = f"{data_dir}/sf0.001"
+    terms = text_plans.title_topic_model(spark, source, k=3, passes=2)
+    again = text_plans.title_topic_model(spark, source, k=3, passes=2)
+    assert len(fits) == 1 and terms.count() > 0 and sorted(terms.collect()) == sorted(again.collect())
+    text_plans.title_topic_model(spark, source, k=2, passes=2)
+    assert len(fits) == 2
