@@ -136,11 +136,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     anywhere else in the input, in the same document or another; every copy
     goes. Returns doc_id, ``n_words``, ``n_removed`` and the remaining
     ``text``, its words joined by single spaces. Null texts have no words;
-    texts shorter than the window lose nothing.
+    texts shorter than the window lose nothing. Ids may be null, repeated or
+    of any type: passages find their way back by a 64-bit hash of id and text,
+    which only equal rows share (among a billion documents, two others do with
+    a chance of 3 %, and would lose each other's stretches).
     """
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_row"))
     common = frequent_tokens(docs, lambda text: np.unique(suffix_groups(text, window)[0]))
-    spans = repeated_spans(suffix_rows(docs, window, common), window)
-    per_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    cut = (docs.select("doc_id", "text").join(per_doc, "doc_id", "left")
+    spans = repeated_spans(suffix_rows(docs.select(F.col("_row").alias("doc_id"), "text"), window, common), window)
+    per_doc = spans.groupBy(F.col("doc_id").alias("_row")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    cut = (docs.join(per_doc, "_row", "left")
            .select("doc_id", without_spans(F.col("text"), F.col("spans")).alias("cut")))
     return cut.select("doc_id", "cut.n_words", "cut.n_removed", "cut.text")
