@@ -46,7 +46,9 @@ def raw_page_totals(revisions: DataFrame, since: dt.datetime | str | None = hist
     """Page totals from revisions of raw history files, with the filters and counts of the tabular route."""
     stubs = revisions.select(
         "rev_id", F.col("entity_id").alias("page_id"), F.col("entity_title").alias("page_title"), F.col("ns").alias("page_ns"),
-        F.col("time_stamp").alias("rev_timestamp"), F.struct("username").alias("contributor"),
+        F.col("time_stamp").alias("rev_timestamp"),
+        # Totals ask neither for addresses nor for parents.
+        F.struct("username", F.lit(None).cast("string").alias("ip")).alias("contributor"), F.lit(None).cast("long").alias("parent_id"),
         F.struct(F.col("comment").alias("_VALUE")).alias("comment"), "file_name")
     return hist.page_totals(hist.kept_edits(stubs, since, revert_pattern))
 
