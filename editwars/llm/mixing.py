@@ -14,7 +14,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from editwars.llm.rows import ROW_ID, numbered
+from editwars.llm.rows import ROW_ID, numbered, stored
 from editwars.operators.skew import shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -74,6 +74,11 @@ def block_quotas(targets: DataFrame, blocks: int = 8192, repeat: float = 2.0, sh
                        F.pmod(F.row_number().over(by_quotient) - 1, F.lit(shards)).cast("int").alias("shard"))
 
 
+def stream_draw(seed: int, doc_id: Column) -> Column:
+    """Number that places a document in its source's seeded random order; equal ones follow by doc_id."""
+    return F.xxhash64(F.lit(seed), doc_id)
+
+
 def stream_starts(sized: DataFrame, seed: int) -> DataFrame:
     """Add ``start``: the words before each document in its source's seeded order.
 
@@ -81,8 +86,7 @@ def stream_starts(sized: DataFrame, seed: int) -> DataFrame:
     of the rows is spread over many tasks; running sums within the partitions
     are joined up by the totals of the earlier partitions of the source.
     """
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    parts = (sized.withColumn("_draw", draw)
+    parts = (sized.withColumn("_draw", stream_draw(seed, F.col("doc_id")))
              .repartitionByRange(shuffle_partitions(sized), "source", "_draw", "doc_id")
              .withColumn("_part", F.spark_partition_id()).checkpoint())
     earlier = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -149,11 +153,20 @@ def repeat_documents(docs: DataFrame, **parameters) -> DataFrame:
     whole. Documents without words cost nothing and stay once. Rows count one by
     one, also those with a null or repeated doc_id. See ``mix`` for the
     parameters.
+
+    What a source's stream takes once more is its head, so the last document of
+    the head tells for every other one how often it comes, and texts stay
+    where they are.
     """
     columns = [c for c in docs.columns if c != ROW_ID]
     docs = numbered(docs)
     taken = mix(docs.withColumn("doc_id", F.col(ROW_ID)), **parameters)
-    times = F.when(F.col("size") == 0, 1).otherwise(F.ceil(F.col("taken") / F.col("size"))).cast("int")
-    copies = taken.select(F.col("doc_id").alias(ROW_ID), times.alias("_times")).where("_times > 0")
-    return (docs.join(copies, ROW_ID).select(*columns, F.explode(F.sequence(F.lit(1), "_times")).alias("_copy"))
-            .drop("_copy"))
+    place = lambda row: F.struct(stream_draw(parameters.get("seed", 0), row).alias("draw"), row.alias("row"))
+    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    heads = stored(taken.where("size > 0").select(F.col("source").alias("_source"), times.alias("times"), place(F.col("doc_id")).alias("place"))
+                   .groupBy("_source").agg(F.min("times").alias("_fewest"), F.max(F.struct("times", "place")).alias("_last")))
+    in_head = place(F.col(ROW_ID)) <= F.col("_last.place")
+    copies = (F.when(~F.coalesce(F.col("text").rlike(WORD), F.lit(False)), 1)
+              .when(in_head, F.col("_last.times")).otherwise(F.col("_fewest")))
+    return (docs.join(heads, docs["source"].eqNullSafe(heads["_source"]), "left").withColumn("_times", copies).where("_times > 0")
+            .select(*columns, F.explode(F.sequence(F.lit(1), "_times")).alias("_copy")).drop("_copy"))

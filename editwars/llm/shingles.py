@@ -22,17 +22,19 @@ from editwars.llm.components import components
 from editwars.llm.embeddings import smallest_reachable
 from editwars.llm.rows import stored
 from editwars.llm.words import contains, frequent_tokens, scramble, word_hashes
+from editwars.operators.ordering import sum_before
 from editwars.operators.skew import shuffle_partitions
 
 WORDS = 3
 PERCENT = 90
 ORDERS = tuple(map(np.uint64, (0x2545F4914F6CDD1D, 0xD1342543DE82EF95, 0xAF251AF3B0F025B5)))
-SKETCH = 4  # 64-bit numbers, of 16 counters each, in the sketch that travels with the index
+SKETCH = 4  # 64-bit numbers, of 16 counters each, in the smallest sketch
 LATE = np.uint64(1 << 63)
 CROWD = 4096  # documents of one token that are compared with each other while candidates are sought
 TILE = 2_000_000  # tokens of the documents that are compared as one tile
 SKETCHES_PER_TEXT = 8  # tiles of sketches hold as many times more documents than tiles of texts
 OVERLAP = 0.05  # share of a tile that is also compared with the tile before
+SENT_ROWS = 200_000  # a list of documents to compare is sent to all tasks up to this length
 ROW_COST = 500  # what a document adds to its tile besides its tokens
 
 
@@ -89,7 +91,7 @@ def profiles(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) ->
                                   for order in ORDERS)
                 masks = [np.bitwise_or.reduce(np.uint64(1) << (o & np.uint64(63))) for o in others]
                 out.append((doc_id, n, hashlib.blake2b(s.tobytes(), digest_size=16).digest(), first.view(np.int64),
-                            np.r_[counters(s, SKETCH), np.array(masks, np.uint64)].view(np.int64),
+                            np.r_[counters(s, index_width(percent)), np.array(masks, np.uint64)].view(np.int64),
                             counters(s, sketch_width(n)).tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)] if out
                                              else [pa.array([], f.type) for f in schema], schema=schema)
@@ -118,9 +120,22 @@ def linked(token: np.ndarray, n: np.ndarray, percent: int, near: Callable[[np.nd
     return root
 
 
+def index_width(percent: int) -> int:
+    """Numbers in the sketch that travels with the index.
+
+    The distance of unrelated sets grows with the root of the counters, so
+    these grow with the square of the distance that the similarity allows.
+    """
+    return SKETCH * min(16, max(1, (100 - percent) // 10) ** 2)
+
+
 def sketch_width(n: int) -> int:
-    """Numbers in the full sketch of ``n`` tokens: a power of two, so that sketches can be folded to the same width."""
-    return max(SKETCH, 1 << (max(1, n - 1) // 256).bit_length())
+    """Numbers in the full sketch of ``n`` tokens: a power of two, so that sketches can be folded to the same width.
+
+    With a counter for every two to four tokens, unrelated sets differ by more
+    than twice what an 80 per cent similarity allows.
+    """
+    return max(SKETCH, 1 << (max(1, n - 1) // 64).bit_length())
 
 
 def folded(sketch: np.ndarray, width: int) -> np.ndarray:
@@ -176,8 +191,10 @@ def candidate_links(firsts: DataFrame, percent: int) -> DataFrame:
     are compared in tiles later.
     """
 
+    width = index_width(percent)
+
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, crowded = np.zeros((0, 3 + SKETCH + 2), np.int64), -1
+        kept, crowded = np.zeros((0, 3 + width + 2), np.int64), -1
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -185,7 +202,7 @@ def candidate_links(firsts: DataFrame, percent: int) -> DataFrame:
             token, n, ids, marks = rows[:, 0], rows[:, 1], rows[:, 2], rows[:, 3:].view(np.uint64)
             shared = token[1:] == token[:-1]
             multiple = np.flatnonzero(np.r_[False, shared] | np.r_[shared, False])
-            size, sketch, masks = n[multiple], marks[multiple, :SKETCH], marks[multiple, SKETCH:]
+            size, sketch, masks = n[multiple], marks[multiple, :width], marks[multiple, width:]
             _, group, members = np.unique(token[multiple], return_inverse=True, return_counts=True)
             crowd = (members[group] > CROWD) | (token[multiple] == crowded)
 
@@ -205,7 +222,7 @@ def candidate_links(firsts: DataFrame, percent: int) -> DataFrame:
     index = firsts.select(F.explode("first").alias("token"), "doc_id")
     frequent = index.where("token < 0")
     hubs = frequent.groupBy("token").agg(F.min("doc_id").alias("b"))
-    marks = firsts.select("doc_id", "n", *[F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH + 2)])
+    marks = firsts.select("doc_id", "n", *[F.col("sketch")[k].alias(f"s{k}") for k in range(width + 2)])
     rare = shared_tokens(index.where("token >= 0")).join(marks, "doc_id").select("token", "n", "doc_id", *marks.columns[2:])
     return (rare.repartition(parts, "token").sortWithinPartitions("token", "n", "doc_id").mapInArrow(links, "a long, b long")
             .union(frequent.join(hubs, "token").select(F.col("doc_id").alias("a"), "b")).distinct())
@@ -249,23 +266,23 @@ def split_clusters(clusters: DataFrame, contents: DataFrame, percent: int, words
     """Components (node, component) inside clusters, compared tile by tile.
 
     ``clusters`` has cluster, doc_id and n, ``contents`` doc_id and content: a
-    sketch, or with ``words`` a text. A cluster is cut into tiles of bounded
-    size along n. First each tile is compared with itself and the beginning of
+    sketch, or with ``words`` a text. All clusters in a row are cut into tiles of
+    equal size, a cluster's documents along n, so the number of tiles follows
+    the amount of data and not the number of tasks. First each tile is compared with itself and the beginning of
     the next one. That joins a large group of copies, so later only tiles that
     still hold different components meet, two to a task.
     """
     order = ["cluster", "n", "doc_id"]
     size = TILE if words else TILE * SKETCHES_PER_TEXT
-    placed = (clusters.repartitionByRange(shuffle_partitions(clusters), *order)
-              .withColumn("part", F.spark_partition_id().cast("long")).checkpoint())
-    filled = F.sum(F.col("n") + ROW_COST).over(Window.partitionBy("part", "cluster").orderBy("n", "doc_id")) / size
-    tiled = placed.select(*order, (F.col("part") * (1 << 32) + F.floor(filled)).alias("tile"),
-                          (filled - F.floor(filled) < OVERLAP).alias("head")).checkpoint()
+    placed = sum_before(clusters.withColumn("weight", F.col("n") + ROW_COST), order, "weight", "before")
+    filled = F.col("before") / size
+    tiled = placed.select(*order, F.floor(filled).alias("tile"), (filled - F.floor(filled) < OVERLAP).alias("head")).checkpoint()
 
     def compare(sides: DataFrame) -> DataFrame:
-        # Stored, so that Spark knows the size of the list and moves no other texts if it is small.
+        # A short list goes to the texts, so that no other texts move; a long one would fill the driver.
         met = stored(tiled.join(sides, ["cluster", "tile"]).where("head or not only_head").select("cluster", "one", "two", "side", "n", "doc_id"))
-        return (met.join(contents, "doc_id").select(*met.columns, "content").groupBy("cluster", "one", "two")
+        sent = met.hint("broadcast" if met.count() <= SENT_ROWS else "merge")
+        return (sent.join(contents, "doc_id").select(*met.columns, "content").groupBy("cluster", "one", "two")
                 .applyInArrow(tile_links(percent, words), "a long, b long").checkpoint())
 
     ranges = (tiled.groupBy("cluster", "tile").agg(F.min("n").alias("low"), F.max("n").alias("high"))
