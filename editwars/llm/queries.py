@@ -35,8 +35,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a mix of all sources by weight takes of every document."""
-    return mixing.mix(table(spark, folder, "documents")).drop("source", "parts")
+    """Words that a mix of all sources by weight takes of every document, and the shards they are dealt to."""
+    return mixing.mix(table(spark, folder, "documents")).drop("source")
 
 
 def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
