@@ -44,6 +44,18 @@ def test_kept_edits_and_totals(spark, stubs):
     assert (plain.reverts, plain.bots, plain.nofedits) == (3, 4, 5)
 
 
+def test_repeats_are_found_without_moving_comments(spark):
+    # Made-up revisions: one repeated exactly, one that differs only in which of two null-able fields holds the text.
+    row = stub(1, 1, "2019-01-01T00:00:00Z", "a", "same words")
+    names = HISTORY_STUBS.fieldNames()
+    other = list(row)
+    other[names.index("comment")] = (None, "same words")
+    edits = hist.kept_edits(spark.createDataFrame([row, row, tuple(other)], HISTORY_STUBS))
+    assert edits.count() == 2
+    moved = [line for line in edits._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("comment" in line for line in moved)
+
+
 def test_monthly_rollup_and_change(spark):
     events = ts.edit_events(hist.edit_facts(*(lambda e: (e, hist.page_totals(e)))(
         hist.kept_edits(spark.createDataFrame(EDITS, HISTORY_STUBS)))))
