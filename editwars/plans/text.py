@@ -14,7 +14,11 @@ from editwars.warehouse import Warehouse
 
 
 def _clean_tokens(wh: Warehouse, extra: tuple = ()) -> DataFrame:
-    return tx.remove_stopwords(tx.tokenize_titles(t.scored_citations(wh)), wh.raw("stopword_list"), extra)
+    """Title tokens without stop words; stored unless there are ``extra`` ones, as most text reports read them more than once."""
+    def build() -> DataFrame:
+        return tx.remove_stopwords(tx.tokenize_titles(t.scored_citations(wh)), wh.raw("stopword_list"), extra)
+
+    return build() if extra else wh.stored("title_tokens", build)
 
 
 def tokenize_titles(spark: SparkSession, source_dir: str) -> DataFrame:
