@@ -99,6 +99,13 @@ def test_daily_stream_counts_late_rows_once(spark, tmp_path):
     assert sorted(tuple(r)[2:] for r in totals.collect()) == [(0, 0, 2), (2, 0, 3)]
 
 
+def test_state_of_distinct_edits_holds_no_comments(spark, tmp_path):
+    edits = history_streams.distinct_edits(history_streams.history_stream(spark, str(tmp_path)))
+    plan = edits._jdf.queryExecution().analyzed().toString()
+    keys = [line for line in plan.splitlines() if "Deduplicate" in line]
+    assert keys and not any("comment" in line for line in keys)
+
+
 def test_days_become_final_and_are_corrected(spark, tmp_path):
     # Made-up edits in four arrivals: June, then August, then a very late one for June and an exact repeat, then one more day.
     arrivals = [[stub(1, 1, "2019-06-01", "Ann", "revert"), stub(2, 1, "2019-06-20", "Ann")], [stub(3, 2, "2019-08-01", "Bob")],
