@@ -9,8 +9,9 @@ from editwars.operators import history as hist
 from editwars.operators import scoring
 from editwars.operators import timeseries as ts
 from editwars.operators.skew import join_key_totals
+from editwars.plans import tables
 from editwars.schemas import HISTORY_STUBS
-from tests.builders import stub
+from tests.builders import stub, write_source
 
 UTC = dt.timezone.utc
 
@@ -44,6 +45,16 @@ def test_kept_edits_and_totals(spark, stubs):
     assert (plain.reverts, plain.bots, plain.nofedits) == (3, 4, 5)
 
 
+def test_scores_count_edits_without_storing_them(spark, stubs, tmp_path):
+    renamed = spark.createDataFrame([stub(9, 1, "2019-10-05T10:00:00", "Ann", "x", title="New name")], HISTORY_STUBS)
+    rows = stubs.union(renamed).collect()
+    wh = tables.warehouse(spark, write_source(spark, str(tmp_path / "in"), history=rows))
+    totals = tables.page_totals(wh)
+    assert not wh.holds("revisions")
+    assert [tuple(r) for r in totals.collect()] == [(1, "New name", 4, 5, 7)]
+    assert totals.collect() == hist.page_totals(tables.revisions(wh)).collect()
+
+
 def test_repeats_are_found_without_moving_comments(spark):
     # Made-up revisions: one repeated exactly, one that differs only in which of two null-able fields holds the text.
     row = stub(1, 1, "2019-01-01T00:00:00Z", "a", "same words")
