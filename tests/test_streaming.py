@@ -106,6 +106,21 @@ def test_state_of_distinct_edits_holds_no_comments(spark, tmp_path):
     assert keys and not any("comment" in line for line in keys)
 
 
+def test_page_totals_keep_only_distinct_edits_as_state_and_on_disk(spark, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.createDataFrame([stub(1, 1, "2019-06-01", "Ann", "revert")], HISTORY_STUBS).write.parquet(str(tmp_path / "in/chunk_0"))
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        query = history_streams.start_page_totals(spark, str(tmp_path / "in/chunk_*"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        assert spark.conf.get(key).endswith("HDFSBackedStateStoreProvider")
+        query.awaitTermination()
+    finally:
+        spark.conf.set(key, before)
+    states = [s for p in query.recentProgress for s in p["stateOperators"]]
+    assert {s["operatorName"] for s in states} == {"dedupe"} and all("rocksdbPutCount" in s["customMetrics"] for s in states)
+
+
 def test_days_become_final_and_are_corrected(spark, tmp_path):
     # Made-up edits in four arrivals: June, then August, then a very late one for June and an exact repeat, then one more day.
     arrivals = [[stub(1, 1, "2019-06-01", "Ann", "revert"), stub(2, 1, "2019-06-20", "Ann")], [stub(3, 2, "2019-08-01", "Bob")],
