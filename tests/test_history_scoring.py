@@ -9,9 +9,9 @@ from editwars.operators import history as hist
 from editwars.operators import scoring
 from editwars.operators import timeseries as ts
 from editwars.operators.skew import join_key_totals
-from editwars.plans import tables
+from editwars.plans import infoboxes, tables
 from editwars.schemas import HISTORY_STUBS
-from tests.builders import stub, write_source
+from tests.builders import CURRENT, page_xml, stub, write_source
 
 UTC = dt.timezone.utc
 
@@ -55,6 +55,14 @@ def test_scores_count_edits_without_storing_them(spark, stubs, tmp_path):
     assert totals.collect() == hist.page_totals(tables.revisions(wh)).collect()
 
 
+def test_infobox_ranking_stores_no_edits(spark, tmp_path):
+    page = (CURRENT, 0, page_xml(1, "Page 1", "{{infobox town\n}} A town."))
+    source = write_source(spark, str(tmp_path / "in"), history=EDITS, articles=[page])
+    top = infoboxes.top_infoboxes(spark, source).collect()
+    assert [(r["rank"], r["infobox"], r["count"], r["reverts_av"]) for r in top] == [(1, "town", 1, 3.0)]
+    assert not tables.warehouse(spark, source).holds("revisions")
+
+
 def test_repeats_are_found_without_moving_comments(spark):
     # Made-up revisions: one repeated exactly, one that differs only in which of two null-able fields holds the text.
     row = stub(1, 1, "2019-01-01T00:00:00Z", "a", "same words")
