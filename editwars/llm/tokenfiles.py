@@ -16,14 +16,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
 from editwars.llm import simple8b
-from editwars.llm.pieces import encoded_pieces, encoded_texts, portions
+from editwars.llm.pieces import encoded_pieces, encoded_texts, gathered, portions
 
 RUN = 1 << 18  # ids in a row, to the end of their last document
+REMEMBERED = 16 << 20  # bytes of pieces and their ids that an encoder keeps
+NOTHING = pa.array([], pa.large_binary()), np.zeros(0, np.int32), np.zeros(1, np.int64)  # pieces, their ids, where those of each end
 FORMAT = ("shard int, start long, n_ids long, doc_ids array<long>, begins array<long>, "
           "words binary, offsets binary, escapes binary")
 ARROW_FORMAT = pa.schema([
@@ -32,17 +35,33 @@ ARROW_FORMAT = pa.schema([
 
 
 class PieceEncoder:
-    """Encodes arrays of distinct pieces with a byte-level tokenizer file of the ``tokenizers`` library."""
+    """Encodes arrays of distinct pieces with a byte-level tokenizer file of the ``tokenizers`` library.
 
-    def __init__(self, tokenizer: str):
+    Words return from text to text, so pieces are remembered with their ids
+    and only new ones go through the library. When they take more than
+    ``remembered`` bytes, those of the latest array alone are kept.
+    """
+
+    def __init__(self, tokenizer: str, remembered: int = REMEMBERED):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         vocabulary = self.tokenizer.get_vocab()
         self.size = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.size[list(vocabulary.values())] = list(map(len, vocabulary))  # one character for each byte
+        self.remembered = remembered
+        self.known = NOTHING
 
     def __call__(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return encoded_pieces(pieces, self.encode, self.size)
+        known, ids, ends = self.known
+        which = pc.index_in(pieces, value_set=known).fill_null(-1).to_numpy().astype(np.int64)
+        new = pieces.filter(pa.array(which < 0))
+        which[which < 0] = len(known) + np.arange(len(new))
+        new_ids, new_ends = encoded_pieces(new, self.encode, self.size)
+        every = pa.concat_arrays([known, new]), np.r_[ids, new_ids], np.r_[ends, ends[-1] + new_ends[1:]]
+        found = gathered(*every[1:], which)
+        fitting = (k for k in (every, (pieces, *found)) if sum(part.nbytes for part in k) <= self.remembered)
+        self.known = next(fitting, NOTHING)
+        return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -6,6 +6,7 @@ import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -48,8 +49,22 @@ def test_empty_corpus(spark, tmp_path):
     assert tokenfiles.read_token_files(spark, str(tmp_path / "t")).collect() == []
 
 
+@pytest.mark.parametrize("remembered", [0, 2_000, 1 << 20])
+def test_known_pieces_are_not_encoded_again(texts, remembered):
+    with open(FILE, encoding="utf-8") as file:
+        encoder = tokenfiles.PieceEncoder(file.read(), remembered)
+    plain, seen = encoder.encode, []
+    encoder.encode = lambda some: seen.extend(some) or plain(some)
+    library = encoder.tokenizer
+    for some in (texts[:40], texts[30:], texts[:40], texts):
+        seen.clear()
+        ids, ends = pieces.encoded_texts(pa.array(some), encoder)
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [library.encode(t or "", add_special_tokens=False).ids for t in some]
+        assert sum(part.nbytes for part in encoder.known) <= max(remembered, 8)
+    assert (not "".join(seen)) == (remembered == 1 << 20)
+
+
 def test_portions_keep_whole_texts():
-    import pyarrow as pa
     batch = pa.RecordBatch.from_pydict({"text": ["a" * 10, None, "b" * 95, "c", "", "d" * 300, "e"]})
     parts = list(pieces.portions(iter([batch]), 100))
     assert [p.column("text").to_pylist() for p in parts] == [["a" * 10, None], ["b" * 95, "c", ""], ["d" * 300], ["e"]]
