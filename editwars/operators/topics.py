@@ -18,6 +18,9 @@ from editwars.operators.skew import stats_of
 
 # Topic models are not fitted to corpora of this many documents or fewer.
 MIN_DOCUMENTS = 10
+# Parts of a large corpus for each core during a fit, and the documents that a part should have at least.
+SHARES_PER_CORE = 3
+SMALLEST_SHARE = 1_000
 
 TOPIC_TERMS_SCHEMA = "topic int, term string, weight double"
 
@@ -44,8 +47,14 @@ def fit_topics(docs: DataFrame, k: int = 5, passes: int = 10, seed: int = 1) ->
     lda = LDA(k=k, maxIter=passes, optimizer="online", subsamplingRate=1.0, seed=seed,
               featuresCol="features", topicDistributionCol="topic_weights")
     # Every pass reads all documents; keep their vectors (memory, then disk)
-    # for the duration of the fit instead of re-reading them per pass.
-    cached = docs.select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    # for the duration of the fit instead of re-reading them per pass. Equal
+    # shares for all cores keep a pass from waiting for one last, large part;
+    # small corpora gain nothing from more tasks.
+    vectors = docs.select("features")
+    shares = SHARES_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
+    if vectors.count() >= shares * SMALLEST_SHARE:
+        vectors = vectors.repartition(shares)
+    cached = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return lda.fit(cached)
     finally:

@@ -90,3 +90,13 @@ def test_topic_reports_share_one_fit(spark, data_dir, monkeypatch):
     assert len(fits) == 1 and terms.count() > 0 and sorted(terms.collect()) == sorted(again.collect())
     text_plans.title_topic_model(spark, source, k=2, passes=2)
     assert len(fits) == 2
+
+
+def test_fit_gives_all_cores_equal_shares(spark, run, monkeypatch):
+    uneven = run["docs"].coalesce(1).union(run["docs"].limit(1))
+    shares = []
+    monkeypatch.setattr(tp, "SMALLEST_SHARE", 1)
+    monkeypatch.setattr(tp.LDA, "fit", lambda self, docs: shares.extend(docs.rdd.glom().map(len).collect()))
+    tp.fit_topics(uneven)
+    assert sum(shares) == uneven.count() and len(shares) >= spark.sparkContext.defaultParallelism
+    assert max(shares) <= 2 * sum(shares) / len(shares)
