@@ -63,6 +63,20 @@ def test_infobox_ranking_stores_no_edits(spark, tmp_path):
     assert not tables.warehouse(spark, source).holds("revisions")
 
 
+def test_infobox_ranking_stores_no_citations(spark, tmp_path):
+    # Made-up pages: two versions of one article, the later one with another infobox.
+    cited = "{{infobox %s\n}} A town.<ref>{{cite web |url=http://example.org/a |title=A}}</ref>"
+    pages = [(CURRENT, n, page_xml(1, "Page 1", cited % box, rev_id=n + 1, when=f"2019-08-0{n + 1}T00:00:00Z"))
+             for n, box in enumerate(["village", "town"])]
+    source = write_source(spark, str(tmp_path / "in"), history=EDITS, articles=pages)
+    assert [r["infobox"] for r in infoboxes.top_infoboxes(spark, source).collect()] == ["town"]
+    wh = tables.warehouse(spark, source)
+    assert not wh.holds("content_pages")
+    found = tables.articles(wh).collect()
+    assert [r["url"] for r in tables.citations(wh).collect()] == ["http://example.org/a"]
+    assert tables.articles(wh, rebuild=True).collect() == found
+
+
 def test_repeats_are_found_without_moving_comments(spark):
     # Made-up revisions: one repeated exactly, one that differs only in which of two null-able fields holds the text.
     row = stub(1, 1, "2019-01-01T00:00:00Z", "a", "same words")
